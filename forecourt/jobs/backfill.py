@@ -16,7 +16,7 @@ from forecourt.plans.admission import classify_addresses
 from forecourt.schemas import LOAD_ID, Field, Table
 from forecourt.session import materialize, run_all
 from forecourt.sources.landing import AddressFeed, file_date
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,26 +55,19 @@ def load_rows(
     """
     quarantine = address_quarantine(table)
     warehouse.create(table, quarantine)
-    numbered = prepared.withColumns(
-        {"file_date": file_date(F.col("file_name")), "row_no": F.monotonically_increasing_id()}
-    )
-    # Writing the rows fixes their numbers, and spares the later steps from parsing CSV again.
-    rows = materialize(numbered.drop("file_name"), "incoming")
-    outcomes = materialize(classify_addresses(rows, warehouse.read(table)), "outcomes")
+    # The steps that follow read this copy several times, instead of parsing CSV again.
+    rows = materialize(prepared.withColumn("file_date", file_date(F.col("file_name"))), "incoming")
     if loads is None:
         loads = sorted(row[LOAD_ID] for row in rows.select(LOAD_ID).distinct().collect())
+    outcomes = classify_addresses(rows, warehouse.read(table))
+
+    def stage(target: Table) -> Staged:
+        taken = ("loaded",) if target == table else ("invalid", "conflict")
+        share = outcomes.where(F.col("outcome").isin(*taken))
+        return warehouse.stage(target, share.select(*target.columns, LOAD_ID))
 
-    takes = {quarantine: ("invalid", "conflict"), table: ("loaded",)}
-    staged = run_all(
-        warehouse.spark,
-        lambda target: warehouse.stage(
-            target,
-            outcomes.where(F.col("outcome").isin(*takes[target])).select(*target.columns, LOAD_ID),
-        ),
-        takes,
-    )
     # A file counts as done once the address table has it, so the quarantine goes first.
-    for target in (quarantine, table):
-        warehouse.publish(staged[target], *loads)
-        log.info("%s: %d rows from %d files", target.name, staged[target].counts["rows"], len(loads))
+    for target, staged in run_all(warehouse.spark, stage, (quarantine, table)).items():
+        warehouse.publish(staged, *loads)
+        log.info("%s: %d rows from %d files", target.name, staged.counts["rows"], len(loads))
     return RowLoad(loads, outcomes)

@@ -21,9 +21,9 @@ from forecourt.operators.constraints import Rule, column_rules, key_problems
 from forecourt.operators.conversion import FAULT
 from forecourt.operators.frames import union_all
 from forecourt.operators.skew import repeat_rows
-from forecourt.plans.admission import classify_export, export_versions
+from forecourt.plans.admission import classify_export
 from forecourt.schemas import EXPORTS, LOAD_ID, Field, Table
-from forecourt.session import materialize, run_all, small_table
+from forecourt.session import run_all, small_table
 from forecourt.sources.csv_files import list_datasets, read_header, read_text, read_typed
 from forecourt.sources.files import FileInfo
 from forecourt.sources.warehouse import Staged, Warehouse
@@ -162,15 +162,15 @@ def _stage_sorted(
 ) -> tuple[Staged, Staged]:
     """Stage an export's sound rows for its table, and all others for its quarantine."""
     text_rows = read_text(warehouse.spark, files, table.columns)
-    versions = materialize(export_versions(text_rows, table), "versions")
-    outcomes = materialize(classify_export(versions, table, warehouse.read(table)), "outcomes")
-    is_loaded = F.col("outcome") == "loaded"
-    sound = outcomes.where(is_loaded).select(*table.columns)
-    others = repeat_rows(outcomes.where(~is_loaded).select("raw.*", "outcome", "copies"), "copies")
-    return (
-        warehouse.stage(table, sound.withColumn(LOAD_ID, F.lit(load))),
-        warehouse.stage(export_quarantine(table), others.withColumn(LOAD_ID, F.lit(load))),
+    outcomes = classify_export(text_rows, table, warehouse.read(table))
+    sound, rest = warehouse.stage_split(
+        table,
+        outcomes.withColumn(LOAD_ID, F.lit(load)),
+        keep=F.col("outcome") == "loaded",
+        others=["raw", "outcome", "copies", LOAD_ID],
     )
+    others = repeat_rows(rest, "copies").select("raw.*", "outcome", LOAD_ID)
+    return sound, warehouse.stage(export_quarantine(table), others)
 
 
 def _begin(warehouse: Warehouse, datasets: Datasets) -> str | None:

@@ -8,7 +8,7 @@ archiving it is finished by the next one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from forecourt.plans.admission import FileVerdict, judge_files, mark_invalid
 from forecourt.schemas import LOAD_ID, Field, Table
 from forecourt.session import small_table
 from forecourt.sources.csv_files import read_typed
-from forecourt.sources.dictionary import RegionDictionary
+from forecourt.sources.dictionary import load_dictionary
 from forecourt.sources.files import FileInfo
 from forecourt.sources.landing import AddressFeed, daily_file_name, day_of_load
 from forecourt.sources.warehouse import Warehouse
@@ -102,10 +102,14 @@ def ingest_files(
 
 
 def read_prepared(warehouse: Warehouse, feed: AddressFeed, files: Sequence[FileInfo]) -> DataFrame:
-    """The files' rows, typed, cleaned, standardised and marked ``invalid`` where they are."""
-    dictionary = RegionDictionary.from_json(warehouse.spark, feed.dictionary_path)
-    typed = read_typed(warehouse.spark, files, feed.table, fractions=True)
-    return mark_invalid(prepare_addresses(typed, dictionary), feed.table)
+    """The rows of some of the feed's files, typed and passed through :func:`prepare_rows`."""
+    return prepare_rows(read_typed(warehouse.spark, files, feed.table, fractions=True), feed)
+
+
+def prepare_rows(typed: DataFrame, feed: AddressFeed) -> DataFrame:
+    """Clean and standardise a feed's rows, and mark those that are ``invalid``."""
+    dictionary = load_dictionary(typed.sparkSession, feed.dictionary_path)
+    return mark_invalid(prepare_addresses(typed, dictionary, feed.abbreviations), feed.table)
 
 
 def archive_loaded(
@@ -120,7 +124,7 @@ def archive_loaded(
 
 
 def record_verdicts(
-    warehouse: Warehouse, verdicts: Mapping[Hashable, FileVerdict], table_rows: int
+    warehouse: Warehouse, verdicts: Mapping[str, FileVerdict], table_rows: int
 ) -> None:
     """Upsert one log line per delivery. ``table_rows`` is the table's size before the first."""
     lines = []

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.session import materialize
@@ -35,14 +35,16 @@ def segment_customers(visits: DataFrame, as_of: date, segments: int = 5) -> Data
     Many customers have equal measures, so k-means runs on the distinct ones with weights.
     """
     customers = materialize(customer_measures(visits, as_of), "measures")
+    points = materialize(customers.groupBy(*MEASURES).count(), "points")
+    if points.count() <= segments:
+        rank = F.row_number().over(Window.orderBy("visits", *MEASURES)) - 1
+        own_segments = F.broadcast(points.select(*MEASURES, rank.alias("segment")))
+        return customers.join(own_segments, list(MEASURES)).select(*customers.columns, "segment")
+
     logs = [F.log1p(name) for name in MEASURES]
-    size, *spreads = customers.agg(F.count("*"), *map(F.stddev_pop, logs)).first()
-    if not size:
-        return customers.withColumn("segment", F.lit(0))
+    spreads = customers.agg(*map(F.stddev_pop, logs)).first()
     scaled = [value / spread if spread else F.lit(0.0) for value, spread in zip(logs, spreads)]
     features = array_to_vector(F.array(*scaled))
-
-    points = materialize(customers.groupBy(*MEASURES).count(), "points")
     model = _fit(points.withColumn("features", features), segments)
     frequency = [centre[MEASURES.index("visits")] for centre in model.clusterCenters()]
     ranked = sorted(range(len(frequency)), key=frequency.__getitem__)

@@ -95,12 +95,11 @@ def heavy_customers(visits: DataFrame, share: float = 0.005, error: float = 0.00
             F.call_function("approx_top_k_accumulate", F.col("customer_id"), counters).alias("top"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row without visits, where there is no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_visits"),
         F.call_function("approx_top_k_combine", F.col("top"), counters).alias("top"),
     )
     top = F.call_function("approx_top_k_estimate", F.col("top"), most_reported)
-    return (
-        merged.select(F.inline(top).alias("customer_id", "visit_estimate"), "total_visits")
-        .where(F.col("visit_estimate") >= share * F.col("total_visits"))
-    )
+    estimates = merged.select(F.inline(top).alias("customer_id", "visit_estimate"), "total_visits")
+    return estimates.where(F.col("visit_estimate") / F.col("total_visits") >= share)

@@ -11,14 +11,29 @@ from forecourt.functions.text import fold
 from forecourt.schemas import Table
 
 
+def comparison_names(table: Table) -> list[str]:
+    """Names for the columns of :func:`comparison_key` that clash with no stored column."""
+    return [f"_key_{name}" for name in table.key]
+
+
 def comparison_key(table: Table) -> dict[str, Column]:
-    """The table's key as it is compared, under names that clash with no stored column."""
+    """The table's key in the form in which it is compared."""
 
     def compared(name: str) -> Column:
         folded = table.field(name).type == "string" and not table.exact_key
         return fold(F.col(name)) if folded else F.col(name)
 
-    return {f"_key_{name}": compared(name) for name in table.key}
+    return dict(zip(comparison_names(table), map(compared, table.key)))
+
+
+def with_comparison_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the columns of :func:`comparison_key`, unless the rows bring them along.
+
+    Rows that were grouped by those very columns can then be joined on them without a shuffle.
+    """
+    if set(comparison_names(table)) <= set(rows.columns):
+        return rows
+    return rows.withColumns(comparison_key(table))
 
 
 def greatest_per_key(
@@ -39,17 +54,18 @@ def upsert_rows(stored: DataFrame, fresh: DataFrame, table: Table) -> DataFrame:
     A matching row keeps the stored spelling of its key. The job fails if ``fresh`` holds a key
     twice. That check shares the shuffle and the sort of the join.
     """
-    key = comparison_key(table)
-    old = stored.withColumns(key).select(*key, F.struct(*table.columns).alias("_old"))
+    key = comparison_names(table)
+    row = F.struct(*[F.col(field.name).cast(field.type).alias(field.name) for field in table.fields])
     is_single = F.count("*").over(Window.partitionBy(*key)) == 1
-    checked = F.when(is_single, F.struct(*table.columns)).otherwise(
-        F.raise_error(f"Upsert into {table.name} holds a key more than once")
+    repeated = F.raise_error(f"Upsert into {table.name} holds a key more than once")
+    old = with_comparison_key(stored, table).select(*key, row.alias("_old"))
+    new = with_comparison_key(fresh, table).select(
+        *key, F.when(is_single, row).otherwise(repeated).alias("_new")
     )
-    new = fresh.withColumns(key).select(*key, checked.alias("_new"))
 
     def merged(name: str) -> Column:
         first, second = ("_old", "_new") if name in table.key else ("_new", "_old")
         preferred = F.when(F.col(first).isNotNull(), F.col(first)[name])
         return preferred.otherwise(F.col(second)[name]).alias(name)
 
-    return old.join(new, list(key), "full").select(*map(merged, table.columns))
+    return old.join(new, key, "full").select(*map(merged, table.columns))

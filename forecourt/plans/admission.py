@@ -9,11 +9,19 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.constraints import breaks_any, column_rules, length_rules, required_rules
-from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert
+from forecourt.operators.constraints import (
+    breaks_any,
+    clashing_keys,
+    column_rules,
+    length_rules,
+    required_rules,
+)
+from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert, parse_field
+from forecourt.operators.frames import union_all
 from forecourt.operators.keyed import comparison_key
-from forecourt.operators.skew import lookup, with_group_totals
+from forecourt.operators.skew import hot_keys, with_group_totals
 from forecourt.schemas import ADDRESSES, Table
+from forecourt.session import materialize
 
 # Files are judged together in groups. A set of files is one 64-bit mask, in which bit 0 stands
 # for the stored table and the sign bit stays clear.
@@ -129,64 +137,58 @@ def _shared_ids(rows: DataFrame, taken: DataFrame) -> DataFrame:
 def classify_addresses(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each incoming address row an ``outcome``: invalid, loaded, replay or conflict.
 
-    ``rows`` needs ``invalid``, ``file_date`` and a unique ``row_no``. An id's holder is its
-    stored row, or else its first valid incoming row, which is loaded. Any other row is a replay
-    if it equals the holder, and a conflict if not.
+    ``rows`` needs ``invalid`` and ``file_date``. An id's holder is its stored row, or else its
+    first valid incoming row, which is loaded. Any other row is a replay if it equals the holder,
+    and a conflict if not. Contested ids are found from the ids alone, so that whole rows are
+    compared only for those few.
     """
-    values = F.struct(*FIRST_ROW_ORDER[1:])
     valid = rows.where(~F.col("invalid"))
     least, greatest = valid.agg(F.min("id"), F.max("id")).first()
+    nearby = stored.where(F.col("id").between(F.lit(least), F.lit(greatest)))
+    contested = materialize(clashing_keys(valid, ADDRESSES, nearby), "contested")
+
+    claims = valid.unionByName(nearby, allowMissingColumns=True).join(contested, "id", "left_semi")
+    # The numbers tell identical copies apart. Writing them down keeps them stable.
+    claims = materialize(claims.withColumn("row_no", F.monotonically_increasing_id()), "claims")
+    values = F.struct(*FIRST_ROW_ORDER[1:])
     # A stored row has no file date, which sorts first, so it always holds its id.
-    earlier = stored.where(F.col("id").between(F.lit(least), F.lit(greatest)))
-    claim = F.struct("file_date", values.alias("values"), "row_no")
-    holders = (
-        valid.unionByName(earlier, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.min(claim).alias("holder"), F.count("*").alias("claims"))
-    )
-    contested = holders.where(F.col("claims") > 1).drop("claims")
+    holder = F.min(F.struct("file_date", values.alias("values"), "row_no"))
     outcome = (
-        F.when(F.col("invalid"), "invalid")
-        .when(F.isnull("holder") | (F.col("holder.row_no") == F.col("row_no")), "loaded")
+        F.when(F.col("holder.row_no") == F.col("row_no"), "loaded")
         .when(values.eqNullSafe(F.col("holder.values")), "replay")
         .otherwise("conflict")
     )
-    return lookup(rows, contested, ["id"], "left").select(*rows.columns, outcome.alias("outcome"))
-
-
-def export_versions(text_rows: DataFrame, table: Table) -> DataFrame:
-    """The distinct rows of an export, typed, with their ``raw`` text and number of ``copies``.
-
-    ``flaw`` is the first reason, if any, why the row cannot be loaded whatever its key.
-    """
-    versions = text_rows.groupBy(*table.columns, FAULT).agg(F.count("*").alias("copies"))
-    marked = versions.withColumns(
-        {"raw": F.struct(*table.columns), "incomplete": breaks_any(required_rules(table))}
-    )
-    flaw = (
-        F.when(F.col(FAULT) == FIELD_COUNT, "unreadable")
-        .when(F.col("incomplete"), "missing_value")
-        .when(F.col(FAULT) == "price", "bad_price")
-        .when(F.isnotnull(FAULT), "unreadable")
-        .when(breaks_any(length_rules(table)), "too_long")
-    )
-    typed = convert(marked, table, fractions=True)
-    return typed.select(*table.columns, "raw", "copies", flaw.alias("flaw"))
+    settled = with_group_totals(claims, ["id"], {"holder": holder}).where(F.isnotnull("invalid"))
+    groups = [
+        (rows.where("invalid"), F.lit("invalid")),
+        (valid.join(contested, "id", "left_anti"), F.lit("loaded")),
+        (settled, outcome),
+    ]
+    return union_all(group.select(*rows.columns, its.alias("outcome")) for group, its in groups)
 
 
-def classify_export(versions: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
-    """Give :func:`export_versions` an ``outcome``, and split off the surplus copies as repeats.
+def classify_export(text_rows: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """The distinct rows of an export, typed, with ``raw`` text, ``outcome`` and ``copies``.
 
-    Different rows that share a key, or use a stored one, are all a ``key_conflict``: nothing
+    A row's own flaw comes first. Of identical sound rows all but one are a ``repeat``. Different
+    sound rows that share a key, or use a stored one, are all a ``key_conflict``, because nothing
     says which of them is right.
     """
     key = comparison_key(table)
-    sound = versions.where(F.isnull("flaw")).withColumns(key)
-    claims = sound.unionByName(stored.withColumns(key).select(*key), allowMissingColumns=True)
-    counted = with_group_totals(claims, list(key), {"claims": F.count("*")})
-    judged = counted.where(F.isnotnull("copies")).unionByName(
-        versions.where(F.isnotnull("flaw")), allowMissingColumns=True
+    typed_key = {name: parse_field(table.field(name)) for name in table.key}
+    incoming = text_rows.withColumns({"raw": F.struct(*table.columns), **typed_key})
+    claims = (
+        incoming.withColumns(key)
+        .select(*key, "raw", FAULT)
+        .unionByName(stored.withColumns(key).select(*key), allowMissingColumns=True)
     )
+    hot = hot_keys(claims, list(key))
+    if not hot:
+        # One shuffle by key then serves both the count of copies and the count of claims.
+        claims = claims.repartition(*key)
+    versions = claims.groupBy(*claims.columns).agg(F.count("*").alias("copies"))
+    sound_claims = F.count_if(F.isnull("flaw") | F.isnull("raw"))
+    judged = with_group_totals(_with_flaws(versions, table), list(key), {"claims": sound_claims}, hot)
 
     def share(outcome: Column, copies: Column) -> Column:
         return F.struct(outcome.alias("outcome"), copies.cast("bigint").alias("copies"))
@@ -196,4 +198,18 @@ def classify_export(versions: DataFrame, table: Table, stored: DataFrame) -> Dat
         F.isnull("flaw"),
         F.array(share(first, F.lit(1)), share(F.lit("repeat"), F.col("copies") - 1)),
     ).otherwise(F.array(share(F.col("flaw"), F.col("copies"))))
-    return judged.select(*table.columns, "raw", F.inline(shares)).where(F.col("copies") > 0)
+    outcomes = judged.select(*table.columns, "raw", F.inline(shares))
+    return outcomes.where(F.isnotnull("raw") & (F.col("copies") > 0))
+
+
+def _with_flaws(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the typed values of ``raw``, and the first ``flaw`` that bars the row whatever its key."""
+    text = rows.select("*", "raw.*").withColumn("incomplete", breaks_any(required_rules(table)))
+    flaw = (
+        F.when(F.col(FAULT) == FIELD_COUNT, "unreadable")
+        .when(F.col("incomplete"), "missing_value")
+        .when(F.col(FAULT) == "price", "bad_price")
+        .when(F.isnotnull(FAULT), "unreadable")
+        .when(breaks_any(length_rules(table)), "too_long")
+    )
+    return convert(text, table, fractions=True).withColumn("flaw", flaw)

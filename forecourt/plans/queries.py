@@ -60,6 +60,11 @@ def price_class(spark: SparkSession, source: str) -> DataFrame:
     return labelled.select("vin", "model", "periode", "price", "class")
 
 
+def service_priority(spark: SparkSession, source: str) -> DataFrame:
+    """Visits and priority per year, vehicle and customer, unknown customers included."""
+    return service.visit_priorities(Tables(spark, source).visits)
+
+
 def visits_with_customer(spark: SparkSession, source: str) -> DataFrame:
     """Every visit of a known customer, with their name and current address."""
     tables = Tables(spark, source)

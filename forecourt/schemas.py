@@ -132,7 +132,8 @@ SERVICE_YEARLY = Table(
         Field("priority", "string"),
         Field("last_updated", "timestamp_ntz"),
     ),
-    key=("periode", "vin"),
+    # The more selective column comes first, which makes sorting by the key much cheaper.
+    key=("vin", "periode"),
 )
 
 # The three tables that a branch delivers as CSV exports for its first load.

@@ -27,6 +27,10 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs more than the default 100 generated classes, and streams run them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader per session, every stream would compile its code afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

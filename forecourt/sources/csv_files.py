@@ -65,7 +65,7 @@ def list_datasets(spark: SparkSession, folder: str) -> dict[str, list[FileInfo]]
 
 
 def read_header(spark: SparkSession, file: FileInfo) -> Header:
-    first_line = read_start(spark, file.path, MAX_HEADER_BYTES).partition(b"\n")[0]
+    first_line = read_start(spark, file.path, MAX_HEADER_BYTES, until=b"\n")
     text = first_line.decode("utf-8-sig", errors="replace")
     names = next(csv.reader([text.partition("\r")[0].lower()])) or [""]
     return Header(tuple(names), CRLF if text.endswith("\r") else "\n")

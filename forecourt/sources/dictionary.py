@@ -85,6 +85,39 @@ class RegionDictionary:
         return cls(lists, {row.abbreviation: row.full_name for row in pairs})
 
 
+# The Indonesian directions, base names and city abbreviations that apply when no file is given.
+_DIRECTIONS = ("SELATAN", "BARAT", "TIMUR", "PUSAT", "UTARA")
+INDONESIA = RegionDictionary(
+    {
+        "city": _DIRECTIONS,
+        "city_prefix": ("TANGERANG", "JAKARTA", "BANDUNG", "PEKALONGAN", "MAGELANG"),
+        "province": _DIRECTIONS,
+        "province_prefix": (
+            "JAWA",
+            "SUMATERA",
+            "KALIMANTAN",
+            "SULAWESI",
+            "PAPUA",
+            "NUSA TENGGARA",
+            "MALUKU",
+        ),
+    },
+    {
+        "TANGSEL": "TANGERANG SELATAN",
+        "JAKPUS": "JAKARTA PUSAT",
+        "JAKSEL": "JAKARTA SELATAN",
+        "JAKBAR": "JAKARTA BARAT",
+        "JAKTIM": "JAKARTA TIMUR",
+        "JAKUT": "JAKARTA UTARA",
+    },
+)
+
+
+def load_dictionary(spark: SparkSession, path: str | None) -> RegionDictionary:
+    """The dictionary in a JSON file or, without a path, :data:`INDONESIA`."""
+    return RegionDictionary.from_json(spark, path) if path else INDONESIA
+
+
 def _collect_entries(table: DataFrame) -> list[Row]:
     rows = table.take(MAX_ENTRIES + 1)
     if len(rows) > MAX_ENTRIES:

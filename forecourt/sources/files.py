@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+CHUNK_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -18,24 +24,20 @@ class FileInfo:
     load_id: str
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path object for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def _entries(spark: SparkSession, folder: str) -> list:
-    system, location = _resolve(spark, folder)
-    return list(system.listStatus(location)) if system.exists(location) else []
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     system.mkdirs(location)
 
 
@@ -46,13 +48,12 @@ def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
     """
     found = []
     for status in _entries(spark, folder):
-        location = status.getPath()
-        name = location.getName()
-        if status.isFile() and not name.startswith((".", "_")):
+        uri = status.getPath().toUri().toString()
+        encoded_name = uri.rpartition("/")[2]
+        if not encoded_name.startswith((".", "_")) and status.isFile():
             size = status.getLen()
-            encoded_name = location.toUri().getRawPath().rpartition("/")[2]
             load_id = f"{encoded_name}@{size}-{status.getModificationTime()}"
-            found.append(FileInfo(location.toString(), name, size, load_id))
+            found.append(FileInfo(unquote(uri), unquote(encoded_name), size, load_id))
     return sorted(found, key=lambda file: file.name)
 
 
@@ -61,14 +62,16 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in _entries(spark, folder) if s.isDirectory())
 
 
-def read_start(spark: SparkSession, path: str, max_bytes: int) -> bytes:
-    """At most ``max_bytes`` from the start of a file. Meant for headers and configuration."""
-    system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readNBytes(max_bytes))
-    finally:
-        stream.close()
+def read_start(spark: SparkSession, path: str, max_bytes: int, until: bytes | None = None) -> bytes:
+    """The start of a file, up to ``max_bytes`` or ``until``. For headers and configuration only."""
+    system, location = resolve(spark, path)
+    content = b""
+    with closing(system.open(location)) as stream:
+        while chunk := stream.readNBytes(min(CHUNK_BYTES, max_bytes - len(content))):
+            content += chunk
+            if until and until in content:
+                return content.partition(until)[0]
+    return content
 
 
 def move_into(spark: SparkSession, file: FileInfo, folder: str) -> str:
@@ -76,15 +79,30 @@ def move_into(spark: SparkSession, file: FileInfo, folder: str) -> str:
 
     If its name is taken there, the file is stored under its ``load_id``.
     """
-    make_folder(spark, folder)
-    system, source = _resolve(spark, file.path)
+    path_class, _ = _hadoop(spark)
+    system, destination = resolve(spark, folder)
+    system.mkdirs(destination)
     for name in (file.name, file.load_id):
-        target = f"{folder.rstrip('/')}/{name}"
-        if not exists(spark, target) and system.rename(source, _resolve(spark, target)[1]):
-            return target
+        path = f"{folder.rstrip('/')}/{name}"
+        target = path_class(path)
+        if not system.exists(target) and system.rename(path_class(file.path), target):
+            return path
     raise OSError(f"Could not move {file.path} into {folder}")
 
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+@lru_cache(maxsize=1)
+def _hadoop(spark: SparkSession) -> tuple:
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
+def _entries(spark: SparkSession, folder: str) -> Iterator:
+    system, location = resolve(spark, folder)
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next()

@@ -61,13 +61,15 @@ def choose_file(files: Sequence[FileInfo], day: date, strict: bool = False) -> F
 class AddressFeed:
     """Where daily files land and are archived, the dictionary to apply and the table to fill.
 
-    Only streams need ``line_ending``. Batch jobs see it in each file's header.
+    ``abbreviations`` spells out short city names before regions are standardised. Only streams
+    need ``line_ending``: batch jobs see it in each file's header.
     """
 
     landing_folder: str
     archive_folder: str
-    dictionary_path: str
+    dictionary_path: str | None = None
     table: Table = ADDRESSES
+    abbreviations: bool = False
     line_ending: str = CRLF
 
     def waiting_files(self, spark: SparkSession) -> list[FileInfo]:

@@ -29,6 +29,8 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """A table of a folder as a stream of its Parquet files."""
+        if self.source.startswith(CATALOG_PREFIX):
+            raise ValueError("Streams watch a folder of Parquet files, not a warehouse")
         # A stream accepts a single file only in the form of a glob pattern.
         pattern = f"{literal_path(self.source)}/{{{name}.parquet}}"
         return self.spark.readStream.schema(self.read(name).schema).parquet(pattern)

@@ -9,9 +9,9 @@ have one writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -28,9 +28,10 @@ from forecourt.sources import files
 
 # The load of rows that were put into a table wholesale and belong to no delivery.
 BASE_LOAD = "base"
+_OTHERS = "set_aside"
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Staged:
     """Rows that are written for a table but not yet part of it."""
 
@@ -145,7 +146,7 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> int:
         """Insert or overwrite rows by key, deleting nothing. Returns the table's new size."""
         self.create(table)
-        merged = upsert_rows(self.read(table), _conform(rows, table), table)
+        merged = upsert_rows(self.read(table), rows, table)
         staged = self.stage(table, merged, invalid=breaks_any(column_rules(table)))
         if invalid := staged.counts["invalid"]:
             raise RejectedDataError(f"{table.name}: {invalid} rows break a column rule")
@@ -163,20 +164,31 @@ class Warehouse:
         observed.write.parquet(folder, partitionBy=table.partition)
         return Staged(self.spark, table, folder, rows.schema, counted.get)
 
+    def stage_split(
+        self, table: Table, rows: DataFrame, keep: Column, others: Sequence[str]
+    ) -> tuple[Staged, DataFrame]:
+        """Stage the rows that meet ``keep``, and return the named columns of all other rows.
+
+        Both come from one pass: the others are written as a load that is never published.
+        """
+        split = rows.select(
+            *table.columns,
+            F.when(~keep, F.struct(*others)).alias(_OTHERS),
+            F.when(keep, F.col(LOAD_ID)).otherwise(_OTHERS).alias(LOAD_ID),
+        )
+        staged = self.stage(table, split, kept=F.isnull(_OTHERS))
+        rest = staged.rows.where(F.col(LOAD_ID) == _OTHERS).select(f"{_OTHERS}.*")
+        return dataclasses.replace(staged, counts={"rows": staged.counts["kept"]}), rest
+
     def publish(self, staged: Staged, *loads: str) -> None:
         """Add staged loads to their table, skipping any that it already has.
 
         A load without rows is added too, so that the table remembers having seen it.
         """
-        table = staged.table
         # Not left to ADD IF NOT EXISTS, with which the in-memory catalog moves the partition.
-        present = self.partitions(table)
-        folders = {
-            load: staged.partitions.get(load) or self._empty_folder(table)
-            for load in loads
-            if load not in present
-        }
-        self._add_partitions(self.qualified(table), table, folders)
+        present = self.partitions(staged.table)
+        new = [load for load in loads if load not in present]
+        self._add_partitions(self.qualified(staged.table), staged, new)
 
     def withdraw(self, table: Table, load: str) -> None:
         """Take a load out of a table. Its files stay where they are."""
@@ -186,23 +198,48 @@ class Warehouse:
         """Make the staged rows, with their column types, the whole content of their table.
 
         ``properties`` are recorded in the same step, so they always describe the stored rows.
+        An appended table goes on remembering all its loads.
         """
         table, name = staged.table, self.qualified(staged.table)
         columns = [(field.name, field.dataType.simpleString()) for field in staged.schema]
-        same_shape = self.exists(table) and self.spark.table(name).dtypes == columns
-        if same_shape and not table.partition and not properties:
+        stored = self.spark.table(name).dtypes if self.exists(table) else []
+        if stored == columns and not table.partition and not properties:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(staged.folder)}")
             return
+        values = set(staged.partitions)
+        if table.partition == LOAD_ID and LOAD_ID in dict(stored):
+            values |= self.partitions(table)
         # No single statement changes types or all partitions. The successor is complete before
         # the old entry is dropped, and exists() finishes the rename after a crash.
         successor = self._successor(table)
         ddl = ", ".join(f"`{column}` {type_}" for column, type_ in columns)
         self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
         self._define(successor, table, ddl, staged.folder, properties or {})
-        self._add_partitions(successor, table, staged.partitions)
+        self._add_partitions(successor, staged, sorted(values))
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's replaced versions and rejected loads, for a retention policy to expire.
+
+        Ask only while no job is writing the table, since its staged rows look the same.
+        """
+        if not self.exists(table):
+            return []
+        values = self.partitions(table) if table.partition else ()
+        used = {self._location(table, _partition(table, value)) for value in values}
+        current, root = self._location(table), f"{self.location}/{table.name}"
+        unused = []
+        for folder in (f"{root}/{name}" for name in files.list_folders(self.spark, root)):
+            parts = {f"{folder}/{n}" for n in files.list_folders(self.spark, folder) if "=" in n}
+            is_needed = folder == current or folder in used or parts & used
+            unused += sorted(parts - used) if is_needed else [folder]
+        return unused
+
+    def _location(self, table: Table, partition: str = "") -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} {partition}").collect()
+        return next(row.data_type for row in details if row.col_name == "Location").rstrip("/")
+
     def _successor(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}__next`"
 
@@ -223,7 +260,9 @@ class Warehouse:
             f"LOCATION {_text(folder)} {_properties(properties) if properties else ''}"
         )
 
-    def _add_partitions(self, name: str, table: Table, folders: Mapping[str, str]) -> None:
+    def _add_partitions(self, name: str, staged: Staged, values: Sequence[str]) -> None:
+        table = staged.table
+        folders = {v: staged.partitions.get(v) or self._empty_folder(table) for v in values}
         clauses = [f"{_partition(table, v)} LOCATION {_text(path)}" for v, path in folders.items()]
         if clauses:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")

@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.jobs.backfill import load_rows
-from forecourt.jobs.ingest import archive_loaded
+from forecourt.jobs.ingest import archive_loaded, prepare_rows
 from forecourt.jobs.marts import refresh_marts
 from forecourt.operators.conversion import FAULT
 from forecourt.operators.keyed import greatest_per_key
-from forecourt.plans.addresses import TEXT_COLUMNS, clean_addresses, prepare_addresses
-from forecourt.plans.admission import mark_invalid
+from forecourt.plans.addresses import TEXT_COLUMNS, clean_addresses
 from forecourt.schemas import ADDRESSES, MARTS, Field, Table
 from forecourt.session import materialize
 from forecourt.sources.csv_files import stream_typed
-from forecourt.sources.dictionary import RegionDictionary
 from forecourt.sources.landing import DAILY_GLOB, AddressFeed, day_of_load, file_date
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.sinks import append_rows, for_each_batch
@@ -79,7 +77,7 @@ def load_files(
             as_of = datetime.combine(max(days) + timedelta(days=1), time.min)
             refresh_marts(warehouse, as_of, feed.table)
 
-    rows = mark_invalid(_prepared_stream(warehouse, feed, files_per_batch), feed.table)
+    rows = _prepared_stream(warehouse, feed, files_per_batch)
     return for_each_batch(warehouse, feed.table, rows, load, interval=interval)
 
 
@@ -123,9 +121,8 @@ def track_current_addresses(
 def _prepared_stream(
     warehouse: Warehouse, feed: AddressFeed, files_per_batch: int | None
 ) -> DataFrame:
-    spark = warehouse.spark
-    dictionary = RegionDictionary.from_json(spark, feed.dictionary_path)
+    folder, table = feed.landing_folder, feed.table
     typed = stream_typed(
-        spark, feed.landing_folder, DAILY_GLOB, feed.table, files_per_batch, feed.line_ending
+        warehouse.spark, folder, DAILY_GLOB, table, files_per_batch, feed.line_ending
     )
-    return prepare_addresses(typed, dictionary)
+    return prepare_rows(typed, feed)
