@@ -19,17 +19,20 @@ from forecourt.models import queries as model_queries
 from forecourt.plans import queries as plan_queries
 from forecourt.quality import queries as quality_queries
 from forecourt.reports import queries as report_queries
-from forecourt.schemas import ADDRESSES, MARTS, SALES, WAREHOUSE_TABLES
+from forecourt.schemas import ADDRESSES, MARTS, SALES, VISITS, WAREHOUSE_TABLES
 from forecourt.session import build_session
 from forecourt.sources import queries as source_queries
 from forecourt.sources.csv_files import CRLF
 from forecourt.sources.dictionary import load_dictionary
 from forecourt.sources.jdbc import Database
 from forecourt.sources.landing import AddressFeed
-from forecourt.sources.tables import CATALOG_PREFIX
+from forecourt.sources.scans import scan_inferred
+from forecourt.sources.tables import CATALOG_PREFIX, DROPS, Tables
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import addresses as address_streams
 from forecourt.streaming import queries as stream_queries
+from forecourt.streaming import sales as sales_streams
+from forecourt.streaming import workshop as workshop_streams
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +52,15 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
 }
+# Each live table's stream, and the tables that it reads.
+TRACKERS = {
+    "revenue": (sales_streams.track_revenue, SALES.name),
+    "current-addresses": (address_streams.track_current_addresses, DROPS),
+    "workshop-load": (workshop_streams.track_load, VISITS.name),
+    "priority-alerts": (workshop_streams.raise_alerts, VISITS.name),
+    "repair-episodes": (workshop_streams.track_episodes, VISITS.name),
+    "early-repairs": (workshop_streams.track_early_repairs, SALES.name, VISITS.name),
+}
 TABLES = {table.name: table for table in WAREHOUSE_TABLES}
 LINE_ENDINGS = {"crlf": CRLF, "lf": "\n"}
 
@@ -72,6 +84,12 @@ def _create(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.create(*WAREHOUSE_TABLES)
 
 
+def _inspect(warehouse: Warehouse, options: Namespace) -> None:
+    """Show the datasets in a folder of CSV files, with their sizes and inferred types."""
+    for name, rows in scan_inferred(warehouse.spark, options.folder).items():
+        print(f"{name}: {rows.count()} rows of {rows.schema.toDDL()}")
+
+
 def _first_load(warehouse: Warehouse, options: Namespace) -> None:
     """Load a folder of customer, sale and visit exports."""
     load = first_load.load_folder_with_quarantine if options.quarantine else first_load.load_folder
@@ -103,6 +121,14 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
         address_streams.load_available(*settings)
 
 
+def _track(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep a live table current from folders into which Parquet files arrive."""
+    start, *inputs = TRACKERS[options.name]
+    streams = [Tables(warehouse.spark, options.source).stream(name) for name in inputs]
+    stored = [warehouse.read(ADDRESSES)] if inputs == [DROPS] else []
+    start(warehouse, *stored, *streams, options.interval).awaitTermination()
+
+
 def _daily(warehouse: Warehouse, options: Namespace) -> None:
     """Load a day's address file and then refresh both marts."""
     runs.run_day(warehouse, _feed(options), options.date, options.as_of)
@@ -131,7 +157,7 @@ def _clean(warehouse: Warehouse, options: Namespace) -> None:
 def _restandardize(warehouse: Warehouse, options: Namespace) -> None:
     """Apply the current dictionary to all stored addresses."""
     dictionary = load_dictionary(warehouse.spark, options.dictionary)
-    log.info("%d addresses changed", cleaning.restandardize_addresses(warehouse, dictionary).count())
+    cleaning.restandardize_addresses(warehouse, dictionary)
 
 
 def _merge_customers(warehouse: Warehouse, options: Namespace) -> None:
@@ -158,7 +184,11 @@ def _import(warehouse: Warehouse, options: Namespace) -> None:
 def _query(warehouse: Warehouse, options: Namespace) -> None:
     """Run an audit, report, matcher, estimate or trial run."""
     source = options.source or CATALOG_PREFIX + warehouse.database
-    result = QUERIES[options.name](warehouse.spark, source)
+    query = QUERIES[options.name]
+    dates = {name: getattr(options, name) for name in ("as_of", "close") if getattr(options, name)}
+    if unknown := dates.keys() - inspect.signature(query).parameters.keys():
+        raise ForecourtError(f"{options.name} does not take {' or '.join(sorted(unknown))}")
+    result = query(warehouse.spark, source, **dates)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -212,6 +242,7 @@ def _parser() -> ArgumentParser:
     feed.set_defaults(line_ending="crlf")
 
     command(_create)
+    command(_inspect, exports)
     loading = command(_first_load, exports)
     loading.add_argument("--quarantine", action="store_true", help="set bad rows aside")
     ingesting = command(_ingest, feed)
@@ -222,7 +253,11 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--refresh", action="store_true", help="refresh marts after each batch")
     streaming.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
     streaming.add_argument("--files-per-batch", type=int)
-    streaming.add_argument("--line-ending", choices=LINE_ENDINGS)
+    streaming.add_argument("--line-ending", choices=LINE_ENDINGS, default="crlf")
+    tracking = command(_track)
+    tracking.add_argument("name", choices=TRACKERS)
+    tracking.add_argument("source", help="folder that holds a <table>.parquet folder per input")
+    tracking.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
     command(_daily, feed, stamp).add_argument("date", type=date.fromisoformat)
     command(_build, exports, feed, stamp)
     command(_refresh, stamp).add_argument("--touched-months", action="store_true")
@@ -234,6 +269,8 @@ def _parser() -> ArgumentParser:
     querying = command(_query)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")
     querying.add_argument("--source", help="folder of Parquet tables (default: the warehouse)")
+    querying.add_argument("--as-of", type=datetime.fromisoformat, help="the moment to report on")
+    querying.add_argument("--close", type=datetime.fromisoformat, help="the last close before it")
     querying.add_argument("--output", help="new folder for the whole result, as Parquet")
     command(_unused_folders)
     return parser

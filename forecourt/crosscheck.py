@@ -9,6 +9,8 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+_INCLUDE = re.compile(r"\{\{([\w/]+)\}\}")
+
 
 def load_sql(name: str) -> str:
     """The complete statement called ``<package>/<what it computes>``."""
@@ -19,4 +21,4 @@ def load_sql(name: str) -> str:
 
 def expand_sql(statement: str) -> str:
     """Replace each ``{{name}}`` by the statement of that name."""
-    return re.sub(r"\{\{([\w/]+)\}\}", lambda found: f"(\n{load_sql(found[1])}\n)", statement.strip())
+    return _INCLUDE.sub(lambda found: f"(\n{load_sql(found[1])}\n)", statement.strip())

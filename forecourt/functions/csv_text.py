@@ -14,12 +14,17 @@ _NEXT_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of an RFC 4180 record. An empty field is null unless it is quoted."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), F.lit(1))
-    return F.transform(written, _field_value)
+    """The values of an RFC 4180 record's fields."""
+    return F.transform(written_fields(record), field_value)
 
 
-def _field_value(written: Column) -> Column:
+def written_fields(record: Column) -> Column:
+    """The fields of a record as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), F.lit(1))
+
+
+def field_value(written: Column) -> Column:
+    """What a written field stands for. An empty one is null unless it is quoted."""
     inside_quotes = F.substring(written, 2, F.length(written) - 2)
     unescaped = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
     return F.when(written.startswith('"'), unescaped).when(written != "", written)

@@ -15,25 +15,34 @@ from pyspark.sql import functions as F
 _MATCHES_NOTHING = "(?!)"
 
 
-def _any_of(keywords: Iterable[str]) -> Column:
-    return F.lit("|".join(re.escape(word) for word in keywords if word) or _MATCHES_NOTHING)
+def _any_of(keywords: Iterable[str]) -> str:
+    words = [word for word in keywords if word]
+    if not words:
+        return _MATCHES_NOTHING
+    # Testing the first letter spares trying every keyword at every position.
+    initials = re.escape("".join(sorted({word[0] for word in words})))
+    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, words))})"
+
+
+def has_keyword(text: Column, keywords: Iterable[str]) -> Column:
+    return text.rlike(_any_of(keywords))
 
 
 def first_keyword(text: Column, keywords: Iterable[str]) -> Column:
     """The leftmost keyword in the text, null if there is none."""
-    return F.regexp_substr(text, _any_of(keywords))
+    return F.regexp_substr(text, F.lit(_any_of(keywords)))
 
 
 def all_keywords(text: Column, keywords: Iterable[str]) -> Column:
     """Every match from left to right, each search going on after the previous match."""
-    return F.regexp_extract_all(text, _any_of(keywords), F.lit(0))
+    return F.regexp_extract_all(text, F.lit(_any_of(keywords)), F.lit(0))
 
 
 def standard_region(text: Column, bases: Iterable[str], directions: Iterable[str]) -> Column:
     """``<base name> <direction>`` if the text holds one of each, otherwise the text itself."""
-    # concat, unlike concat_ws, is null as soon as one part is missing.
-    both = F.concat(first_keyword(text, bases), F.lit(" "), first_keyword(text, directions))
-    return F.coalesce(both, text)
+    # Two lookaheads find the parts independently of each other, in one call.
+    both = rf"(?s)\A(?=.*?({_any_of(directions)}))(?=.*?({_any_of(bases)})).*"
+    return F.regexp_replace(text, both, "$2 $1")
 
 
 def full_name(text: Column, abbreviations: Mapping[str, str]) -> Column:

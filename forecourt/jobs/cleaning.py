@@ -14,7 +14,7 @@ from forecourt.plans.addresses import restandardize
 from forecourt.plans.customers import with_birth_dates
 from forecourt.plans.sales import with_prices
 from forecourt.schemas import ADDRESSES, CUSTOMERS, SALES, Table
-from forecourt.session import attempt_all, materialize
+from forecourt.session import attempt_all
 from forecourt.sources.dictionary import RegionDictionary
 from forecourt.sources.warehouse import Warehouse
 
@@ -69,22 +69,18 @@ def restandardize_addresses(
 
     Returns the rows whose city or province changed, with the old and the new values.
     """
-    stored = warehouse.read_stored(table)
-    rewritten = restandardize(stored, dictionary)
-    changes = rewritten.where(
-        ~F.struct("city", "province").eqNullSafe(F.struct("old_city", "old_province"))
-    ).select(
+    rewritten = restandardize(warehouse.read_stored(table), dictionary)
+    staged = warehouse.stage(table, rewritten, changed=F.isnotnull("old"))
+    warehouse.swap(staged.without("old"))
+    log.info("%s: %d rows changed", table.name, staged.counts["changed"])
+    return staged.rows.where(F.isnotnull("old")).select(
         "id",
         "customer_id",
-        "old_city",
+        F.col("old.city").alias("old_city"),
         F.col("city").alias("new_city"),
-        "old_province",
+        F.col("old.province").alias("old_province"),
         F.col("province").alias("new_province"),
     )
-    changes = materialize(changes, "region-changes")
-    size = warehouse.replace(table, rewritten.select(*stored.columns))
-    log.info("%s: %d rows rewritten", table.name, size)
-    return changes
 
 
 def _retype(

@@ -13,13 +13,13 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.errors import RejectedDataError
 from forecourt.operators.constraints import Rule, column_rules, key_problems
 from forecourt.operators.conversion import FAULT
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import stack_labelled, union_all
 from forecourt.operators.skew import repeat_rows
 from forecourt.plans.admission import classify_export
 from forecourt.schemas import EXPORTS, LOAD_ID, Field, Table
@@ -105,6 +105,27 @@ def load_folder_with_quarantine(warehouse: Warehouse, folder: str) -> LoadReport
     )
 
 
+def load_branches(spark: SparkSession, root: str, warehouses: Mapping[str, Warehouse]) -> DataFrame:
+    """Load each named folder under ``root`` into its own warehouse, side by side.
+
+    Returns one row per folder and dataset: the rows read, and what its table then holds.
+    """
+    reports = run_all(spark, lambda f: load_folder(warehouses[f], f"{root}/{f}"), warehouses)
+    lines = [(name, *read) for name, report in reports.items() for read in report.rows_read.items()]
+    read = small_table(spark, lines, "folder string, table_name string, rows_read bigint")
+    measures = ["rows_loaded", "price_total", "dob_count"]
+    if not warehouses:
+        return read.withColumns(dict.fromkeys(measures, F.lit(0).cast("bigint")))
+    totals = run_all(spark, lambda name: control_totals(warehouses[name]), warehouses)
+    stored = stack_labelled("folder", totals).where(F.col("outcome") == "loaded")
+    return (
+        read.join(stored, ["folder", "table_name"], "left")
+        .withColumnRenamed("row_count", "rows_loaded")
+        .select(*read.columns, *measures)
+        .fillna(0)
+    )
+
+
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Rows per table and outcome, for a branch to compare with what it sent.
 
@@ -114,7 +135,7 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     absent = {"outcome": F.lit("loaded"), "price": F.lit(0), "dob": F.lit(None).cast("date")}
 
     def measures(table: Table, rows: DataFrame) -> DataFrame:
-        filled = rows.withColumns({n: value for n, value in absent.items() if n not in rows.columns})
+        filled = rows.withColumns({name: absent[name] for name in absent.keys() - rows.columns})
         return filled.select(F.lit(table.name).alias("table_name"), *absent)
 
     parts = [measures(table, warehouse.read(table)) for table in EXPORTS]

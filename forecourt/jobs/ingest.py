@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt.errors import MissingFileError, RejectedDataError
 from forecourt.plans.addresses import first_rows, prepare_addresses
@@ -21,7 +20,7 @@ from forecourt.schemas import LOAD_ID, Field, Table
 from forecourt.session import small_table
 from forecourt.sources.csv_files import read_typed
 from forecourt.sources.dictionary import load_dictionary
-from forecourt.sources.files import FileInfo
+from forecourt.sources.files import FileInfo, list_files
 from forecourt.sources.landing import AddressFeed, daily_file_name, day_of_load
 from forecourt.sources.warehouse import Warehouse
 
@@ -123,6 +122,16 @@ def archive_loaded(
     return [file for file in files if file.load_id not in loaded]
 
 
+def archived_rows(warehouse: Warehouse, feed: AddressFeed) -> DataFrame:
+    """The stored rows that came from archived files, with the file as ``archived_as``."""
+    archived = list_files(warehouse.spark, feed.archive_folder)
+    # A file whose name was taken lies in the archive under its load id.
+    lines = [(load, file.name) for file in archived for load in (file.load_id, file.name)]
+    names = small_table(warehouse.spark, lines, f"{LOAD_ID} string, archived_as string")
+    rows = warehouse.read_stored(feed.table).join(names, LOAD_ID)
+    return rows.select(*feed.table.columns, "archived_as")
+
+
 def record_verdicts(
     warehouse: Warehouse, verdicts: Mapping[str, FileVerdict], table_rows: int
 ) -> None:

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import fold
 from forecourt.matching.identity import PLACEHOLDER_BIRTH_DATE
 from forecourt.operators.frames import union_all
-from forecourt.operators.signatures import with_edit_patterns, with_masks, word_signatures
-from forecourt.operators.skew import lookup, with_group_totals
+from forecourt.operators.signatures import deletion_signatures, word_signatures
+from forecourt.operators.skew import hot_keys, lookup, with_group_totals
 from forecourt.plans.addresses import current_addresses
 from forecourt.plans.customers import merge_customer_rows
 from forecourt.session import materialize
@@ -57,8 +57,9 @@ def probable_duplicates(
     pairs = materialize(_candidate_pairs(people, streets.drop("id")), "candidates")
 
     details = people.select("customer_id", F.struct("name", "dob", "street"))
-    compared = pairs.transform(lookup, details.toDF("customer_id", "one"), ["customer_id"])
-    compared = compared.transform(lookup, details.toDF("match_id", "other"), ["match_id"])
+    compared = pairs
+    for end, side in (("customer_id", "one"), ("match_id", "other")):
+        compared = lookup(compared, details.toDF(end, side), [end], hot=hot_keys(pairs, [end]))
     agreement = {
         "name_match": _grade("name", _names_are_close),
         "birth_date_match": _grade("dob", _dates_are_close),
@@ -80,18 +81,27 @@ def _candidate_pairs(people: DataFrame, streets: DataFrame) -> DataFrame:
     names = people.select("customer_id", "name")
     births = people.dropna(subset="dob").select("customer_id", "name", "dob")
     homes = materialize(lookup(streets, names, ["customer_id"]), "homes").dropna(subset="street")
-    street_words = F.explode(word_signatures(F.split("street", " "), min_words=3))
-
-    def blocks(rows: DataFrame, exact: str, street_match: str | None = None) -> DataFrame:
-        block = F.xxhash64(F.lit(exact), exact, "near").alias("block")
-        return rows.select("customer_id", block, F.lit(street_match).cast("string").alias("via"))
+    near_name = F.concat(
+        deletion_signatures(F.col("name")), word_signatures(F.split("name", " "), min_words=2)
+    )
+    digits = F.replace(F.col("dob").cast("string"), F.lit("-"))
+    near_date = F.array_append(deletion_signatures(digits), F.xxhash64(_unordered(F.col("dob"))))
+    near_street = word_signatures(F.split("street", " "), min_words=3)
+
+    def blocks(rows: DataFrame, exact: str, near: Column, street_match: str | None) -> DataFrame:
+        return (
+            _shared(rows, exact)
+            .withColumn("near", F.explode(near))
+            .select("customer_id", F.xxhash64(exact, "near"), F.lit(street_match).cast("string"))
+            .toDF("customer_id", "block", "via")
+        )
 
     members = union_all(
         [
-            blocks(_near_names(_shared(births, "dob")), "dob"),
-            blocks(_near_names(_shared(homes, "street")), "street", SAME),
-            blocks(_near_dates(_shared(births, "name")), "name"),
-            blocks(_shared(homes, "name").withColumn("near", street_words), "name", CLOSE),
+            blocks(births, "dob", near_name, None),
+            blocks(homes, "street", near_name, SAME),
+            blocks(births, "name", near_date, None),
+            blocks(homes, "name", near_street, CLOSE),
         ]
     )
     anchors = {"match_id": F.min("customer_id")}
@@ -110,18 +120,6 @@ def _shared(rows: DataFrame, column: str) -> DataFrame:
     return marked.where(F.col("least") != F.col("greatest")).drop(*spans)
 
 
-def _near_names(rows: DataFrame) -> DataFrame:
-    by_letter = with_edit_patterns(rows, "name", 1).select(*rows.columns, F.xxhash64("pattern"))
-    words = word_signatures(F.split("name", " "), min_words=2)
-    return rows.withColumn("near", F.explode(words)).union(by_letter)
-
-
-def _near_dates(rows: DataFrame) -> DataFrame:
-    digits = rows.withColumn("digits", F.date_format("dob", "yyyyMMdd"))
-    by_digit = with_masks(digits, "digits").select(*rows.columns, F.xxhash64("mask"))
-    return rows.withColumn("near", F.xxhash64(_unordered(F.col("dob")))).union(by_digit)
-
-
 def _plain(text: Column) -> Column:
     """Words of letters and digits without case, accents or punctuation. Null if there are none."""
     joined = F.replace(fold(text), F.lit("'"))

@@ -16,6 +16,9 @@ from forecourt.session import materialize
 # What clerks enter when a birth date is required but not known.
 PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
 PLACE = ("address", "city")
+# A detail is a birth date or a place. The columns that do not apply are null.
+DETAIL = ("dob", *PLACE)
+FEW_DETAILS = 32
 
 
 def master_ids(customers: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -29,11 +32,7 @@ def master_ids(customers: DataFrame, addresses: DataFrame) -> DataFrame:
     names = people.where(is_filled(F.col("name"))).select("customer_id", "name").distinct()
     births = people.where(F.col("dob") != PLACEHOLDER_BIRTH_DATE).select("customer_id", "dob")
     details = births.unionByName(_places(addresses), allowMissingColumns=True)
-
-    # Only a name that several ids have can link any, which leaves few rows after the join.
-    namesakes = with_group_totals(names, ["name"], {"ids": F.count("*")}).where(F.col("ids") > 1)
-    evidence = materialize(lookup(details, namesakes.drop("ids"), ["customer_id"]), "evidence")
-    edges = star_edges(evidence, "customer_id", ["name", "dob", *PLACE])
+    edges = _namesake_links(names, details)
     totals = {"master_id": F.min("customer_id"), "group_size": F.count("*")}
     return _per_group(people.select("customer_id").distinct(), edges, totals)
 
@@ -57,6 +56,46 @@ def shared_address_groups(addresses: DataFrame) -> DataFrame:
     return _per_group(members, star_edges(places, "customer_id", PLACE), totals)
 
 
+def _namesake_links(names: DataFrame, details: DataFrame) -> DataFrame:
+    """Edges between ids that share a name and a detail.
+
+    Usually each name of an id is combined with each of its details, and equal combinations meet.
+    For a catch-all id with thousands of both, that product would explode. Each name therefore
+    takes the cheaper of two exact routes: through the id's details, or through its namesakes.
+    """
+    counted = with_group_totals(names, ["name"], {"namesakes": F.count("*")})
+    shared = materialize(counted.where(F.col("namesakes") > 1), "shared-names")
+    ids = shared.select("customer_id").distinct()
+    details = materialize(lookup(details, ids, ["customer_id"], "left_semi").distinct(), "details")
+    sizes = details.groupBy("customer_id").agg(F.count("*").alias("details"))
+    claims = materialize(lookup(shared, sizes, ["customer_id"]), "claims")
+
+    by_details = F.col("details") <= F.col("namesakes") + FEW_DETAILS
+    combined = materialize(claims.where(by_details).join(details, "customer_id"), "combinations")
+    edges = star_edges(combined, "customer_id", ["name", *DETAIL])
+    crowded = claims.where(~by_details)
+    if crowded.isEmpty():
+        return edges
+
+    def ends(rows: DataFrame, end: str) -> DataFrame:
+        return rows.select("name", F.struct("details", "customer_id").alias(end))
+
+    def packed(end: str) -> DataFrame:
+        return details.select(F.col("customer_id").alias(end), F.struct(*DETAIL).alias("detail"))
+
+    # Each pair is checked by looking up the details of the id that has fewer, which is a.
+    pairs = (
+        ends(crowded, "one")
+        .join(ends(claims, "other"), "name")
+        .where(F.col("one") != F.col("other"))
+        .select(F.least("one", "other")["customer_id"], F.greatest("one", "other")["customer_id"])
+        .toDF("a", "b")
+        .distinct()
+    )
+    confirmed = pairs.join(packed("a"), "a").join(packed("b"), ["b", "detail"], "left_semi")
+    return edges.union(confirmed.select("a", "b"))
+
+
 def _places(addresses: DataFrame) -> DataFrame:
     known = is_filled(F.col("address")) & is_filled(F.col("city"))
     return addresses.where(known).select("customer_id", *PLACE)

@@ -78,7 +78,8 @@ def estimate_prices(sales: DataFrame, model: DataFrame) -> DataFrame:
     joined = lookup(keyed, model.select("model_key", "log_price"), ["model_key"], "left")
     years = F.datediff("invoice_date", "general.priced_on") / DAYS_PER_YEAR
     years = F.greatest(F.least(years, F.lit(MAX_YEARS)), F.lit(-MAX_YEARS))
-    log_price = F.coalesce("log_price", "general.log_price") + F.col("general.yearly_growth") * years
+    growth = F.col("general.yearly_growth") * years
+    log_price = F.coalesce("log_price", "general.log_price") + growth
     return joined.withColumn("general", general).select(
         *sales.columns, F.exp(log_price).alias("estimated_price")
     )

@@ -64,12 +64,13 @@ def return_probabilities(visits: DataFrame, sales: DataFrame, year: int) -> Data
     ``returned`` is what really happened, for judging the model. It plays no part in the score.
     """
     examples = materialize(vehicle_years(visits, sales).where(F.col("year") <= year), "examples")
-    training = examples.where(F.col("year") < year).withColumn("label", F.col("returned").cast("int"))
+    training = examples.where(F.col("year") < year)
     scored = examples.where(F.col("year") == year)
 
     size, returns = training.agg(F.count("*"), F.count_if("returned")).first()
     if 0 < returns < size:
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        vectors = assembler.transform(training).withColumn("label", F.col("returned").cast("int"))
         model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(vectors)
         # Scoring with a plain expression keeps it in generated code.
         terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]

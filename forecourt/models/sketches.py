@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import month_label, year_label
+from forecourt.operators.frequent import frequent_values
 from forecourt.plans.sales import counted_sales
 from forecourt.schemas import Field, Table
 
@@ -15,8 +14,6 @@ from forecourt.schemas import Field, Table
 HLL_PRECISION = 15
 # A KLL sketch of this size is off by about 0.15% of the ranks.
 KLL_SIZE = 2000
-# Frequent-item sketches are merged in this many groups first, so no task gets all of them.
-MERGE_GROUPS = 256
 
 MONTHLY_ACTIVITY = Table(
     "workshop_activity_monthly",
@@ -80,26 +77,6 @@ def price_quantiles(sales: DataFrame, percents: tuple[int, ...] = (10, 50, 90))
 
 
 def heavy_customers(visits: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Every customer with at least ``share`` of all visits, and none below ``share - error``.
-
-    A frequent-items sketch with ``m`` counters never underestimates, and overestimates by at most
-    ``3.5 / m`` of the rows.
-    """
-    counters = F.lit(math.ceil(4 / error))
-    most_reported = F.lit(math.ceil(1 / (share - error)))
-    partial = (
-        visits.dropna(subset="customer_id")
-        .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col("customer_id"), counters).alias("top"),
-        )
-    )
-    # Grouping by a constant gives no row without visits, where there is no sketch to combine.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("rows").alias("total_visits"),
-        F.call_function("approx_top_k_combine", F.col("top"), counters).alias("top"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("top"), most_reported)
-    estimates = merged.select(F.inline(top).alias("customer_id", "visit_estimate"), "total_visits")
-    return estimates.where(F.col("visit_estimate") / F.col("total_visits") >= share)
+    """Every customer with at least ``share`` of all visits, counted to within ``error`` of them."""
+    heavy = frequent_values(visits, F.col("customer_id"), share, error)
+    return heavy.toDF("customer_id", "visit_estimate", "total_visits")

@@ -62,19 +62,19 @@ def count_violations(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 def clashing_keys(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
     """The non-null keys that occur twice in ``rows``, or once there and once in ``stored``.
 
-    Only key columns are read and shuffled.
+    ``already_stored`` tells the second kind. Only key columns are read and shuffled.
     """
     key = comparison_key(table)
-    keys = rows.withColumns(key).select(*key, F.lit(True).alias("incoming"))
+    keyed = rows.dropna(subset=table.key).withColumns(key)
+    keys = keyed.select(*key, F.lit(False).alias("stored"))
     if stored is not None:
-        keys = keys.union(stored.withColumns(key).select(*key, F.lit(False)))
+        keys = keys.union(stored.withColumns(key).select(*key, F.lit(True)))
     return (
-        keys.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(F.count("*").alias("holders"), F.bool_or("incoming").alias("incoming"))
-        .where(F.col("incoming") & (F.col("holders") > 1))
-        .select(*key)
-        .toDF(*table.key)
+        keys.groupBy(*key)
+        .agg(F.count_if(~F.col("stored")).alias("incoming"), F.bool_or("stored").alias("stored"))
+        .where(F.col("incoming") + F.col("stored").cast("int") > 1)
+        .select(*key, "stored")
+        .toDF(*table.key, "already_stored")
     )
 
 

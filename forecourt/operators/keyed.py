@@ -55,7 +55,7 @@ def upsert_rows(stored: DataFrame, fresh: DataFrame, table: Table) -> DataFrame:
     twice. That check shares the shuffle and the sort of the join.
     """
     key = comparison_names(table)
-    row = F.struct(*[F.col(field.name).cast(field.type).alias(field.name) for field in table.fields])
+    row = F.struct(*[F.col(f.name).cast(f.type).alias(f.name) for f in table.fields])
     is_single = F.count("*").over(Window.partitionBy(*key)) == 1
     repeated = F.raise_error(f"Upsert into {table.name} holds a key more than once")
     old = with_comparison_key(stored, table).select(*key, row.alias("_old"))

@@ -63,6 +63,18 @@ def with_masks(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
+def deletion_signatures(text: Column) -> Column:
+    """Hashes of the text, and of what is left when each one of its characters is deleted.
+
+    Texts share a hash if they differ by one edit or one swap, and never if by more than two edits.
+    """
+
+    def without(position: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(text, position), F.substr(text, position + 2)))
+
+    return F.transform(F.sequence(F.lit(0), F.length(text)), without)
+
+
 def word_signatures(words: Column, min_words: int) -> Column:
     """Hashes of a set of words, and of each subset that lacks one word and keeps ``min_words``.
 

@@ -2,43 +2,48 @@
 
 A fleet customer can own a third of all visits. Adaptive execution splits such a key only in a
 join between two plain shuffles: not in a window, and not when one side is an aggregate on the
-join key, as every customer lookup here is. These operators find hot keys by counting and spread
-them over many tasks. Which keys count as hot affects where rows are processed, never the result.
+join key, as every customer lookup here is. These operators find the hot keys and spread them
+over many tasks. Which keys count as hot affects where rows are processed, never the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt import settings
+from forecourt.operators.frequent import frequent_values
 
 # The hash of each hot key, and the number of pieces to cut the key into.
 HotKeys = Mapping[int, int]
 
+# The finest share that the largest sketch which Spark allows can resolve.
+SMALLEST_SHARE = 1e-5
 COPIES_PER_CHUNK = 10_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that would fill more than half a shuffle partition on their own.
 
-    With ``p`` partitions there are fewer than ``2p`` such keys and fewer than ``4p`` pieces,
-    whatever the size of the table. That bounds all that this module collects or broadcasts.
+    This scans the key columns and shuffles only sketches. With ``p`` partitions it returns at
+    most ``4p`` keys, whatever the size of the table, and that bounds everything that this module
+    collects or broadcasts.
     """
     spark = rows.sparkSession
-    half_partitions = 2 * settings.shuffle_partitions(spark)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = (
-        counts.where(F.col("count") >= settings.hot_key_min_rows(spark))
-        .select("key", F.ceil(share * half_partitions).alias("pieces"))
-        .where(F.col("pieces") > 1)
-    )
-    return dict(hot.collect())
+    share = max(1 / (2 * settings.shuffle_partitions(spark)), SMALLEST_SHARE)
+    frequent = frequent_values(rows, F.xxhash64(*keys), share, error=share / 2).collect()
+    min_rows = settings.hot_key_min_rows(spark)
+    return {
+        key_hash: math.ceil(estimate / total / share)
+        for key_hash, estimate, total in frequent
+        if estimate >= min_rows
+    }
 
 
 def lookup(
@@ -101,6 +106,21 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def distinct_stream(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows from a stream, first within each task and then across all time.
+
+    A streaming ``dropDuplicates`` has no partial step, so on its own it would send all copies of
+    a row to one task.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema).dropDuplicates()
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over the earlier rows of a row's group, or with ``later`` over the later ones.

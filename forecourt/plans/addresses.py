@@ -57,11 +57,14 @@ def prepare_addresses(
 
 
 def restandardize(addresses: DataFrame, dictionary: RegionDictionary) -> DataFrame:
-    """Apply today's dictionary to stored regions, keeping ``old_city`` and ``old_province``."""
-    kept = addresses.withColumns({f"old_{name}": F.col(name) for name in REGION_COLUMNS})
-    cleaned = map_columns(kept, clean_text, *REGION_COLUMNS)
-    return standardize_regions(expand_abbreviations(cleaned, dictionary), dictionary).drop(
-        "expanded"
+    """Apply today's dictionary to stored regions. A row that changes keeps them in ``old``."""
+    regions = F.struct(*REGION_COLUMNS)
+    return (
+        addresses.withColumn("old", regions)
+        .transform(map_columns, clean_text, *REGION_COLUMNS)
+        .transform(expand_abbreviations, dictionary)
+        .transform(standardize_regions, dictionary)
+        .select(*addresses.columns, F.when(F.col("old") != regions, F.col("old")).alias("old"))
     )
 
 

@@ -177,18 +177,15 @@ def classify_export(text_rows: DataFrame, table: Table, stored: DataFrame) -> Da
     key = comparison_key(table)
     typed_key = {name: parse_field(table.field(name)) for name in table.key}
     incoming = text_rows.withColumns({"raw": F.struct(*table.columns), **typed_key})
-    claims = (
-        incoming.withColumns(key)
-        .select(*key, "raw", FAULT)
-        .unionByName(stored.withColumns(key).select(*key), allowMissingColumns=True)
-    )
+    incoming = materialize(incoming.withColumns(key).select(*key, "raw", FAULT), "export")
+    claims = incoming.unionByName(stored.withColumns(key).select(*key), allowMissingColumns=True)
     hot = hot_keys(claims, list(key))
     if not hot:
         # One shuffle by key then serves both the count of copies and the count of claims.
         claims = claims.repartition(*key)
     versions = claims.groupBy(*claims.columns).agg(F.count("*").alias("copies"))
-    sound_claims = F.count_if(F.isnull("flaw") | F.isnull("raw"))
-    judged = with_group_totals(_with_flaws(versions, table), list(key), {"claims": sound_claims}, hot)
+    sound_claims = {"claims": F.count_if(F.isnull("flaw") | F.isnull("raw"))}
+    judged = with_group_totals(_with_flaws(versions, table), list(key), sound_claims, hot)
 
     def share(outcome: Column, copies: Column) -> Column:
         return F.struct(outcome.alias("outcome"), copies.cast("bigint").alias("copies"))
@@ -203,7 +200,7 @@ def classify_export(text_rows: DataFrame, table: Table, stored: DataFrame) -> Da
 
 
 def _with_flaws(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the typed values of ``raw``, and the first ``flaw`` that bars the row whatever its key."""
+    """Add the typed values of ``raw``, and the row's first ``flaw`` that is not about its key."""
     text = rows.select("*", "raw.*").withColumn("incomplete", breaks_any(required_rules(table)))
     flaw = (
         F.when(F.col(FAULT) == FIELD_COUNT, "unreadable")

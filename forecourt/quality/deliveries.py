@@ -7,10 +7,10 @@ so Spark broadcasts the inventory while it is small and splits a large file's re
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.csv_text import header_names, split_fields
+from forecourt.functions.csv_text import field_value, header_names, written_fields
 from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert, inferred_type
 from forecourt.schemas import ADDRESSES, EXPORTS, Field, Table
 
@@ -28,13 +28,11 @@ BAD_RECORDS = Table(
 
 def bad_records(files: DataFrame, records: DataFrame, table: Table = ADDRESSES) -> DataFrame:
     """The records that cannot be read as rows of the table, each with its first ``reason``."""
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.array_position("names", name).cast("int") - 1).alias(name)
-
+    positions = {f"{name}_at": F.array_position("names", name) - 1 for name in table.columns}
+    values = [field_value(F.get("fields", f"{name}_at")).alias(name) for name in table.columns]
     miscounted = F.when(F.array_size("fields") != F.array_size("names"), FIELD_COUNT)
-    text_rows = _split_records(files, records).select(
-        "record_id", "file_name", "record_text", *map(field, table.columns), miscounted.alias(FAULT)
+    text_rows = _split_records(_csv_files(files).withColumns(positions), records).select(
+        "record_id", "file_name", "record_text", *values, miscounted.alias(FAULT)
     )
     faulty = convert(text_rows, table).where(F.isnotnull(FAULT))
     return faulty.withColumnRenamed(FAULT, "reason").select(*BAD_RECORDS.columns)
@@ -47,9 +45,10 @@ def inferred_schemas(files: DataFrame, records: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     evidence = (
-        _split_records(files, records)
+        _split_records(_csv_files(files), records)
         .where(F.array_size("fields") == F.array_size("names"))
-        .select("file_id", F.posexplode("fields").alias("position", "value"))
+        .select("file_id", F.posexplode("fields").alias("position", "written"))
+        .withColumn("value", field_value(F.col("written")))
         .groupBy("file_id", "position")
         .agg(
             inferred_type(value).alias("inferred_type"),
@@ -106,5 +105,5 @@ def _csv_files(files: DataFrame) -> DataFrame:
 
 def _split_records(files: DataFrame, records: DataFrame) -> DataFrame:
     # Behind a generator the split is computed once, however many filters use its result.
-    fields = F.explode(F.array(split_fields(F.col("record_text"))))
-    return records.join(_csv_files(files), "file_id").withColumn("fields", fields)
+    fields = F.explode(F.array(written_fields(F.col("record_text"))))
+    return records.join(files, "file_id").withColumn("fields", fields)

@@ -8,38 +8,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold
-from forecourt.operators.constraints import Rule, column_rules, count_violations
+from forecourt.operators.constraints import Rule, clashing_keys, column_rules, count_violations
 from forecourt.operators.conversion import parse_field
 from forecourt.operators.frames import stack_labelled
-from forecourt.operators.keyed import comparison_key
+from forecourt.operators.keyed import comparison_names, with_comparison_key
 from forecourt.schemas import Table
+from forecourt.session import materialize
 
 
 def key_violations(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
     """The keys that would fail a load, because they are repeated or already in ``stored``.
 
     ``distinct_rows`` is 1 where a key's rows are plain copies, and more where they disagree.
+    Offending keys are found from the keys alone, and whole rows are compared only for those.
     """
-    key = comparison_key(table)
-    spelling = F.concat_ws("|", *table.key)
-    counted = (
-        rows.dropna(subset=list(table.key))
-        .groupBy(*table.columns)
+    key = comparison_names(table)
+    offending = materialize(clashing_keys(rows, table, stored), "offending-keys")
+    return (
+        with_comparison_key(rows, table)
+        .join(offending.toDF(*key, "already_stored"), key)
+        .groupBy(*key, "already_stored", *table.columns)
         .count()
-        .withColumns(key)
-        .groupBy(*key)
+        .groupBy(*key, "already_stored")
         .agg(
-            F.min(spelling).alias("key_value"),
+            F.min(F.concat_ws("|", *table.key)).alias("key_value"),
             F.sum("count").alias("row_count"),
             F.count("*").alias("distinct_rows"),
         )
+        .select("key_value", "row_count", "distinct_rows", "already_stored")
     )
-    if stored is None:
-        counted = counted.withColumn("already_stored", F.lit(False))
-    else:
-        taken = stored.withColumns(key).select(*key, F.lit(True).alias("already_stored"))
-        counted = counted.join(taken, list(key), "left").fillna(False)
-    return counted.where((F.col("row_count") > 1) | F.col("already_stored")).drop(*key)
 
 
 def column_violations(rows: DataFrame, table: Table) -> DataFrame:
@@ -73,9 +70,10 @@ def orphans(referring: Mapping[str, DataFrame], targets: DataFrame) -> DataFrame
 
 def model_spellings(sales: DataFrame, visits: DataFrame) -> DataFrame:
     """Every spelling of a model, and the group of spellings that the marts take for one model."""
-    models = stack_labelled("kind", {"sale": sales.select("model"), "visit": visits.select("model")})
+    kinds = {"sale": sales.select("model"), "visit": visits.select("model")}
     spellings = (
-        models.dropna(subset="model")
+        stack_labelled("kind", kinds)
+        .dropna(subset="model")
         .groupBy(F.col("model").alias("spelling"))
         .agg(
             F.count_if(F.col("kind") == "sale").alias("sale_rows"),

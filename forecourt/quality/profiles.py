@@ -44,7 +44,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.max(length).alias("max_length"),
         )
     )
-    names = small_table(rows.sparkSession, enumerate(rows.columns), "position int, column_name string")
+    schema = "position int, column_name string"
+    names = small_table(rows.sparkSession, enumerate(rows.columns), schema)
     counts = ["row_count", "null_count", "distinct_count"]
     return names.join(profile, "position", "left").fillna(0, counts).drop("position")
 

@@ -7,24 +7,30 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.frames import stack_labelled
 from forecourt.quality import deliveries, integrity, profiles, regions, revenue, timeliness
-from forecourt.schemas import ADDRESSES, EXPORTS, SALES, VISITS
+from forecourt.schemas import ADDRESSES, EXPORTS, SALES, VISITS, Table
+from forecourt.session import run_all
 from forecourt.sources.tables import DROPS, Tables
 from forecourt.sources.warehouse import Warehouse
 
+INCOMING = (*EXPORTS, ADDRESSES.named(DROPS))
+
 
 def primary_key_check(spark: SparkSession, source: str) -> DataFrame:
     """Keys of the exports and of the waiting address rows that would fail a load."""
     tables = Tables(spark, source)
-    found = {t.name: integrity.key_violations(tables.read(t.name), t) for t in EXPORTS}
-    found[DROPS] = integrity.key_violations(tables.drops, ADDRESSES, stored=tables.addresses)
-    return stack_labelled("table_name", found)
+
+    def violations(table: Table) -> DataFrame:
+        stored = tables.addresses if table.name == DROPS else None
+        return integrity.key_violations(tables.read(table.name), table, stored)
+
+    found = run_all(spark, violations, INCOMING)
+    return stack_labelled("table_name", {table.name: rows for table, rows in found.items()})
 
 
 def column_contract_check(spark: SparkSession, source: str) -> DataFrame:
     """Violations of each declared column rule in the exports and the waiting address rows."""
     tables = Tables(spark, source)
-    incoming = (*EXPORTS, ADDRESSES.named(DROPS))
-    counts = {t.name: integrity.column_violations(tables.read(t.name), t) for t in incoming}
+    counts = {t.name: integrity.column_violations(tables.read(t.name), t) for t in INCOMING}
     return stack_labelled("table_name", counts)
 
 

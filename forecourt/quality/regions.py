@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.keywords import all_keywords, first_keyword
+from forecourt.functions.keywords import all_keywords, first_keyword, has_keyword
 from forecourt.functions.text import clean_text, is_filled
-from forecourt.operators.frames import stack_labelled, union_all
+from forecourt.operators.frames import union_all
 from forecourt.plans.addresses import clean_addresses
 from forecourt.session import small_table
 from forecourt.sources.dictionary import ABBREVIATIONS, REGION_COLUMNS, RegionDictionary
@@ -24,31 +24,33 @@ def keyword_matches(drops: DataFrame, dictionary: RegionDictionary) -> DataFrame
         matches[f"{column}_directions"] = all_keywords(F.col(column), dictionary.directions(column))
     several = [F.array_size(F.array_distinct(name)) > 1 for name in matches]
     ambiguous = reduce(operator.or_, several).eqNullSafe(True).alias("ambiguous")
-    return clean_addresses(drops).withColumns(matches).select("id", "file_date", *matches, ambiguous)
+    matched = clean_addresses(drops).withColumns(matches)
+    return matched.select("id", "file_date", *matches, ambiguous)
 
 
 def unmapped_values(drops: DataFrame, dictionary: RegionDictionary) -> DataFrame:
     """The cleaned cities and provinces that are not rewritten, and which keyword each lacks."""
-    cleaned = clean_addresses(drops)
 
-    def unmapped(column: str) -> DataFrame:
+    def cell(column: str) -> Column:
         value = F.col(column)
-        no_base = first_keyword(value, dictionary.bases(column)).isNull()
-        no_direction = first_keyword(value, dictionary.directions(column)).isNull()
-        lacks = F.when(no_base & no_direction, "both").when(no_base, "base").otherwise("direction")
-        return (
-            cleaned.where(is_filled(value) & (no_base | no_direction))
-            .groupBy(column)
-            .agg(
-                lacks.alias("lacks"),
-                F.count("*").alias("row_count"),
-                F.count_distinct("customer_id").alias("customers"),
-                F.min("file_date").alias("first_seen"),
-            )
-            .withColumnRenamed(column, "cleaned_value")
-        )
+        has_direction = has_keyword(value, dictionary.directions(column))
+        lacks = F.when(
+            has_keyword(value, dictionary.bases(column)), F.when(~has_direction, "direction")
+        ).otherwise(F.when(has_direction, "base").otherwise("both"))
+        named = F.lit(column).alias("column_name"), value.alias("cleaned_value")
+        return F.struct(*named, lacks.alias("lacks"))
 
-    return stack_labelled("column_name", {column: unmapped(column) for column in REGION_COLUMNS})
+    return (
+        clean_addresses(drops)
+        .select("customer_id", "file_date", F.inline(F.array(*map(cell, REGION_COLUMNS))))
+        .where(is_filled(F.col("cleaned_value")) & F.isnotnull("lacks"))
+        .groupBy("column_name", "cleaned_value", "lacks")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.min("file_date").alias("first_seen"),
+        )
+    )
 
 
 def entry_usage(drops: DataFrame, dictionary: RegionDictionary) -> DataFrame:

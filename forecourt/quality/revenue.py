@@ -48,7 +48,8 @@ def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     )
     return (
         lookup(priced, medians, group, hot=hot_keys(grouped, group))
-        .select("vin", "model", "invoice_date", price, median.alias("median_price"), side.alias("side"))
+        .withColumns({"median_price": median, "side": side})
+        .select("vin", "model", "invoice_date", "price", "median_price", "side")
         .dropna(subset="side")
     )
 

@@ -70,20 +70,25 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 
 
 def subtotals(sales: DataFrame) -> DataFrame:
-    """Revenue and buyers for every combination of year, class and model, ``all`` for a subtotal."""
+    """Revenue and buyers for every combination of year, class and model, ``all`` for a subtotal.
+
+    A cube with a distinct count would shuffle every sale eight times. Here a buyer's few cells are
+    brought together first, and all eight of their subtotals are formed in place.
+    """
     dimensions = {
         "periode": year_label(F.year("invoice_date")),
         "class": PRICE_CLASSES.label(F.col("price")),
         "model": F.upper("model"),
     }
-    return (
+    cells = (
         counted_sales(sales)
         .withColumns(dimensions)
-        .cube(*dimensions)
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.sum("price").alias("total_sales"),
-            F.count_distinct("customer_id").alias("buyers"),
-        )
-        .fillna("all", list(dimensions))
+        .groupBy("customer_id", *dimensions)
+        .agg(F.count("*").alias("sale_count"), F.sum("price").alias("total_sales"))
+        .repartition("customer_id")
     )
+    for name in dimensions:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit("all"))))
+    sums = [F.sum(name).alias(name) for name in ("sale_count", "total_sales")]
+    per_buyer = cells.groupBy("customer_id", *dimensions).agg(*sums)
+    return per_buyer.groupBy(*dimensions).agg(*sums, F.count("customer_id").alias("buyers"))

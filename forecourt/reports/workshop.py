@@ -86,10 +86,10 @@ def priority_transitions(visits: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at("years", year), F.lit(NO_VISITS))
 
     year = F.col("year")
-    span = yearly.agg(F.struct(F.min(year).alias("first"), F.max(year).alias("last"))).scalar()
+    first, last = ticketed.agg(F.min(F.year("service_date")), F.max(F.year("service_date"))).first()
     return (
         vehicles.withColumn("year", compared)
-        .where((year > span["first"]) & (year <= span["last"]))
+        .where((year > F.lit(first)) & (year <= F.lit(last)))
         .groupBy(
             year_label(year).alias("periode"),
             priority_in(year - 1).alias("from_priority"),
@@ -103,7 +103,8 @@ def retention(sales: DataFrame, visits: DataFrame) -> DataFrame:
     """Of the vehicles sold in a month, the share that came in each year of ownership."""
     sold = sale_days(sales).withColumn("cohort", F.trunc("sale_day", "month"))
     # Reducing visits to days first bounds each vehicle's part of the join by the calendar.
-    visit_days = vehicle_visits(visits).groupBy("vin").agg(F.collect_set("service_date").alias("days"))
+    days = F.collect_set("service_date").alias("days")
+    visit_days = vehicle_visits(visits).groupBy("vin").agg(days)
     owned = F.filter("days", lambda day: day >= F.col("sale_day"))
     years = F.transform(owned, lambda day: F.floor(F.datediff(day, "sale_day") / 365) + 1)
     # Year 0 stands for the sale itself, and so counts the whole cohort.

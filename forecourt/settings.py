@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_MIN_ROWS = "spark.forecourt.hotKey.minRows"
-CSV_SPLIT_BYTES = "spark.forecourt.csv.splitBytes"
 JDBC_URL = "spark.forecourt.jdbc.url"
 
 
@@ -15,8 +16,10 @@ def hot_key_min_rows(spark: SparkSession) -> int:
 
 
 def csv_split_bytes(spark: SparkSession) -> int:
-    """A CSV file larger than this is read by many tasks instead of one."""
-    return int(spark.conf.get(CSV_SPLIT_BYTES, str(256 * 1024 * 1024)))
+    """A CSV file larger than this, two of Spark's input partitions, is read by many tasks."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    digits, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    return 2 * int(digits) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def jdbc_url(spark: SparkSession) -> str | None:

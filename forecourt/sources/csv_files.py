@@ -12,6 +12,7 @@ and put back together into records.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt import settings
-from forecourt.functions.csv_text import split_fields
+from forecourt.functions.csv_text import field_value, written_fields
 from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert
 from forecourt.operators.frames import union_all
 from forecourt.schemas import LOAD_ID, Table
@@ -32,6 +33,7 @@ MAX_HEADER_BYTES = 16 * 1024
 # A longer record is taken for a quote that was never closed, and is marked as faulty.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
+_PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
 _MALFORMED = "_malformed"
 _READER_OPTIONS = {
     "header": "true",
@@ -72,7 +74,7 @@ def read_header(spark: SparkSession, file: FileInfo) -> Header:
 
 
 def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
-    """One row per record: ``load_id``, ``file_name``, the columns as text, and ``fault``.
+    """One row per record: ``load_id``, the columns as text, ``fault`` and ``file_name``.
 
     A column that a file lacks is null, and a file's other columns are dropped. Files with the
     same header share one scan.
@@ -81,12 +83,12 @@ def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[
     alike = defaultdict(list)
     for file in files:
         alike[read_header(spark, file), file.size > split_bytes].append(literal_path(file.path))
-    if not alike:
-        return small_table(spark, [], _text_schema([LOAD_ID, "file_name", *columns, FAULT]))
-    return union_all(
+    scans = [
         (_read_in_blocks if is_large else _read_whole)(spark, paths, header, columns)
         for (header, is_large), paths in alike.items()
-    )
+    ]
+    scans = scans or [small_table(spark, [], _text_schema([LOAD_ID, *columns, FAULT]))]
+    return _with_file_name(union_all(scans))
 
 
 def read_typed(
@@ -119,22 +121,24 @@ def stream_typed(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.csv(f"{literal_path(folder.rstrip('/'))}/{name_glob}")
     fault = F.when(F.col(_MALFORMED).isNotNull(), FIELD_COUNT).alias(FAULT)
-    return convert(records.select(*_origin(), *table.columns, fault), table, fractions=True)
+    rows = _with_file_name(records.select(_load_id(), *table.columns, fault))
+    return convert(rows, table, fractions=True)
 
 
 def _text_schema(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-def _origin() -> list[Column]:
-    """The file of each row, named as :func:`forecourt.sources.files.list_files` names it."""
-    encoded_name = F.col("_metadata.file_name")
+def _load_id() -> Column:
+    """The delivery of each row, named as :func:`forecourt.sources.files.list_files` names it."""
     modified = F.unix_millis(F.col("_metadata.file_modification_time"))
     version = F.concat_ws("-", F.col("_metadata.file_size"), modified)
-    return [
-        F.concat_ws("@", encoded_name, version).alias(LOAD_ID),
-        F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-    ]
+    return F.concat_ws("@", F.col("_metadata.file_name"), version).alias(LOAD_ID)
+
+
+def _with_file_name(rows: DataFrame) -> DataFrame:
+    encoded = F.regexp_extract(LOAD_ID, "(.*)@", 1)
+    return rows.withColumn("file_name", F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
 
 
 def _bind(fields: Sequence[Column], header: Header, columns: Sequence[str]) -> list[Column]:
@@ -148,7 +152,11 @@ def _bind(fields: Sequence[Column], header: Header, columns: Sequence[str]) -> l
 def _read_whole(
     spark: SparkSession, paths: list[str], header: Header, columns: Sequence[str]
 ) -> DataFrame:
-    positions = [f"_field_{position}" for position in range(len(header.names))]
+    # Spark binds by position. Fields whose names would not do as column names get a number.
+    positions = [
+        name if _PLAIN_NAME.fullmatch(name) and header.names.count(name) == 1 else f"_field_{at}"
+        for at, name in enumerate(header.names)
+    ]
     records = (
         spark.read.schema(_text_schema([*positions, _MALFORMED]))
         .options(**_READER_OPTIONS, lineSep=header.line_ending)
@@ -158,19 +166,21 @@ def _read_whole(
     # is always true, and keeps the optimizer from pruning any.
     malformed = F.col(_MALFORMED).isNotNull() & F.coalesce(_MALFORMED, *positions).isNotNull()
     fields = _bind([F.col(name) for name in positions], header, columns)
-    return records.select(*_origin(), *fields, F.when(malformed, FIELD_COUNT).alias(FAULT))
+    return records.select(_load_id(), *fields, F.when(malformed, FIELD_COUNT).alias(FAULT))
 
 
 def _read_in_blocks(
     spark: SparkSession, paths: list[str], header: Header, columns: Sequence[str]
 ) -> DataFrame:
     records = _join_lines(_read_lines(spark, paths))
-    text = F.regexp_replace("text", r"\r\z", "") if header.line_ending == CRLF else F.col("text")
-    records = records.where(~text.eqNullSafe("")).withColumn("fields", split_fields(text))
-    fields = [F.get("fields", position) for position in range(len(header.names))]
+    before_line_feed = header.line_ending.removesuffix("\n")
+    written = written_fields(F.rtrim("text", F.lit(before_line_feed)))
+    is_blank = F.col("text").eqNullSafe(before_line_feed)
+    records = records.where(~is_blank).withColumn("fields", written)
+    fields = [field_value(F.get("fields", position)) for position in range(len(header.names))]
     malformed = ~F.array_size("fields").eqNullSafe(len(header.names))
     fault = F.when(malformed, FIELD_COUNT).alias(FAULT)
-    return records.select(LOAD_ID, "file_name", *_bind(fields, header, columns), fault)
+    return records.select(LOAD_ID, *_bind(fields, header, columns), fault)
 
 
 def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -181,7 +191,7 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     lines = spark.read.text(paths, lineSep="\n").select(
-        *_origin(),
+        _load_id(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         (quotes % 2).alias("turn"),
@@ -206,7 +216,7 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _join_lines(lines: DataFrame) -> DataFrame:
     """One row per record. The lines from one turn to the next make up a multi-line record."""
     stands_alone = (F.col("turn") == 0) & (F.col("turns_before") % 2 == 0)
-    record = [LOAD_ID, "file_name", "record"]
+    record = [LOAD_ID, "record"]
     record_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy(*record))
     piece = F.when(F.col("bytes") <= MAX_RECORD_BYTES, F.struct("block", "line", "text"))
     text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
@@ -218,4 +228,4 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .agg(F.nullif(text, F.lit("")).alias("text"))
     )
     single = lines.where(stands_alone)
-    return union_all(rows.select(LOAD_ID, "file_name", "text") for rows in (single, joined))
+    return union_all(rows.select(LOAD_ID, "text") for rows in (single, joined))

@@ -52,6 +52,11 @@ class Staged:
         names = files.list_folders(self.spark, self.folder) if self.table.partition else []
         return {_partition_value(name): f"{self.folder}/{name}" for name in names if "=" in name}
 
+    def without(self, column: str) -> Staged:
+        """The same rows, less a column that was written along but is not meant for the table."""
+        kept = StructType([field for field in self.schema if field.name != column])
+        return dataclasses.replace(self, schema=kept)
+
 
 class Warehouse:
     """A database in the session's catalog, created at ``location`` if it is absent."""
@@ -75,10 +80,11 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table exists, after finishing a replacement that was cut short."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
+        name, successor = self.qualified(table), self._successor(table)
+        if self.spark.catalog.tableExists(name):
             return True
-        if self.spark.catalog.tableExists(self._successor(table)):
-            self.spark.sql(f"ALTER TABLE {self._successor(table)} RENAME TO {self.qualified(table)}")
+        if self.spark.catalog.tableExists(successor):
+            self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
             return True
         return False
 
@@ -192,7 +198,8 @@ class Warehouse:
 
     def withdraw(self, table: Table, load: str) -> None:
         """Take a load out of a table. Its files stay where they are."""
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {_partition(table, load)}")
+        partition = _partition(table, load)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partition}")
 
     def swap(self, staged: Staged, properties: Mapping[str, str] | None = None) -> None:
         """Make the staged rows, with their column types, the whole content of their table.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.operators.skew import distinct_stream
 from forecourt.plans.sales import counted_sales, label_sales
 from forecourt.schemas import SALES, Field, Table
 from forecourt.sources.warehouse import Warehouse
@@ -28,7 +29,7 @@ LIVE_REVENUE = Table(
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per month, class and upper-cased model. A row that is sent twice counts once."""
     return (
-        label_sales(counted_sales(sales.dropDuplicates(SALES.columns)))
+        label_sales(counted_sales(distinct_stream(sales.select(*SALES.columns))))
         .groupBy("periode", "class", F.upper("model").alias("model"))
         .agg(F.count("*").alias("sale_count"), F.sum("price").alias("total_sales"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.schemas import Table
-from forecourt.session import configured
+from forecourt.session import configured, is_single_process
 from forecourt.sources.warehouse import Warehouse
 
 STATE_DEFAULTS = {
@@ -47,10 +47,28 @@ def upsert_changes(
 
     The rows are totals and not increments, so a batch that comes again does no harm.
     """
+
+    def store(batch: DataFrame, _: int) -> None:
+        warehouse.upsert(table, batch)
+
+    warehouse.create(table)
+    return for_each_batch(warehouse, table, totals, store, "update", interval)
+
+
+def replace_whole(
+    warehouse: Warehouse,
+    table: Table,
+    totals: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """After each batch, store ``finish`` of all the groups of a streaming aggregate."""
+
+    def store(batch: DataFrame, _: int) -> None:
+        warehouse.replace(table, finish(batch).select(*table.columns))
+
     warehouse.create(table)
-    return for_each_batch(
-        warehouse, table, totals, lambda batch, _: warehouse.upsert(table, batch), "update", interval
-    )
+    return for_each_batch(warehouse, table, totals, store, "complete", interval)
 
 
 def append_rows(
@@ -72,8 +90,11 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = f"{warehouse.location}/_streams/{table.name}"
-    spark = warehouse.spark
-    unset = {name: value for name, value in STATE_DEFAULTS.items() if not spark.conf.get(name, None)}
+    spark, defaults = warehouse.spark, dict(STATE_DEFAULTS)
+    if is_single_process(spark):
+        # Each partition has its own state store, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
     # A stream copies the session's settings as it starts.
     with configured(spark, unset):
         return start(writer.trigger(**trigger).option("checkpointLocation", progress))

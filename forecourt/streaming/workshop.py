@@ -8,12 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.labels import SERVICE_PRIORITIES, UNKNOWN, year_label
 from forecourt.operators.frames import map_columns
+from forecourt.operators.skew import distinct_stream
 from forecourt.plans.vehicles import vehicle_visits
 from forecourt.schemas import LOAD_ID, Field, Table
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.sinks import append_rows, for_each_batch, upsert_changes
+from forecourt.streaming.sinks import append_rows, for_each_batch, replace_whole
 
 REPAIR_TYPES = ("REPAIR", "WARRANTY")
+MIN_SKETCH_LOG_SIZE = 4
 
 WORKSHOP_LOAD = Table(
     "workshop_load",
@@ -66,43 +68,55 @@ REPAIR_EPISODES = Table(
 )
 
 
-def sliding_load(visits: DataFrame, days: int = 7) -> DataFrame:
-    """Visits per service type in a window that starts on each day, and how many came in late."""
-    window = F.window(_midnight(), f"{days} days", "1 day")
+def daily_load(visits: DataFrame) -> DataFrame:
+    """Visits per day and service type, and how many of them were entered on a later day."""
     service_type = F.coalesce(F.upper("service_type"), F.lit(UNKNOWN)).alias("service_type")
     is_late = F.col("created_at").cast("date") > F.col("service_date")
     return (
         visits.dropna(subset="service_date")
-        .groupBy(window, service_type)
+        .groupBy("service_date", service_type)
         .agg(F.count("*").alias("visits"), F.count_if(is_late).alias("late_visits"))
+    )
+
+
+def sliding_load(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Sum :func:`daily_load` over a window that starts on each calendar day."""
+    return (
+        daily.groupBy(F.window(_midnight(), f"{days} days", "1 day"), "service_type")
+        .agg(*[F.sum(name).alias(name) for name in ("visits", "late_visits")])
         .withColumns({f"window_{e}": F.col("window")[e].cast("date") for e in ("start", "end")})
-        .select(*WORKSHOP_LOAD.columns)
     )
 
 
 def track_load(
     warehouse: Warehouse, visits: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`sliding_load` current in ``workshop_load``."""
-    return upsert_changes(warehouse, WORKSHOP_LOAD, sliding_load(visits), interval)
+    """Keep the visits of each sliding week current in ``workshop_load``.
+
+    The state counts days, so it is the few daily counts that fan out into seven windows and not
+    every visit.
+    """
+    return replace_whole(warehouse, WORKSHOP_LOAD, daily_load(visits), sliding_load, interval)
 
 
 def priorities_reached(visits: DataFrame) -> DataFrame:
-    """Every priority whose threshold the distinct tickets of a year, vehicle and customer reach."""
-    tickets = (
-        vehicle_visits(visits)
-        .dropna(subset=["service_ticket", "customer_id"])
-        .select(F.year("service_date").alias("year"), "vin", "customer_id", "service_ticket")
-        .transform(map_columns, F.upper, "service_ticket")
-        .dropDuplicates()
-    )
+    """Every priority whose threshold the distinct tickets of a year, vehicle and customer reach.
+
+    Tickets are counted with a theta sketch, which keeps their hashes until it is full and never
+    reports fewer than it keeps. Sized to the top threshold, it decides exactly from bounded state.
+    """
+    thresholds = SERVICE_PRIORITIES.thresholds
+    log_size = max(MIN_SKETCH_LOG_SIZE, max(thresholds.values()).bit_length())
+    tickets = F.theta_sketch_agg(F.xxhash64(F.upper("service_ticket")), log_size)
     levels = [
         F.struct(F.lit(priority).alias("priority"), F.lit(threshold).alias("threshold"))
-        for priority, threshold in SERVICE_PRIORITIES.thresholds.items()
+        for priority, threshold in thresholds.items()
     ]
     return (
-        tickets.groupBy("year", "vin", "customer_id")
-        .count()
+        vehicle_visits(visits)
+        .dropna(subset=["service_ticket", "customer_id"])
+        .groupBy("vin", F.year("service_date").alias("year"), "customer_id")
+        .agg(F.theta_sketch_estimate(tickets).alias("count"))
         .select("*", year_label(F.col("year")).alias("periode"), F.inline(F.array(*levels)))
         .where(F.col("count") >= F.col("threshold"))
         .select(*PRIORITY_ALERTS.columns)
@@ -138,7 +152,7 @@ def early_repairs(sales: DataFrame, visits: DataFrame, days: int = 90) -> DataFr
     sold = (
         sales.select(F.upper("vin").alias("vin"), "invoice_date")
         .dropna()
-        .dropDuplicates()
+        .transform(distinct_stream)
         .withColumn("span", F.explode(F.array(span("invoice_date"), span("invoice_date") + 1)))
     )
     repairs = (
@@ -146,7 +160,7 @@ def early_repairs(sales: DataFrame, visits: DataFrame, days: int = 90) -> DataFr
         .select("vin", "service_ticket", "service_date")
         .transform(map_columns, F.upper, "vin", "service_ticket")
         .dropna()
-        .dropDuplicates()
+        .transform(distinct_stream)
         .withColumn("span", span("service_date"))
     )
     return (
@@ -188,13 +202,7 @@ def track_episodes(
 
     A late visit can join two stored episodes into one, so each batch replaces the table.
     """
-    warehouse.create(REPAIR_EPISODES)
-
-    def store(episodes: DataFrame, _: int) -> None:
-        warehouse.replace(REPAIR_EPISODES, episodes)
-
-    episodes = repair_episodes(visits)
-    return for_each_batch(warehouse, REPAIR_EPISODES, episodes, store, "complete", interval)
+    return replace_whole(warehouse, REPAIR_EPISODES, repair_episodes(visits), interval=interval)
 
 
 def _midnight() -> Column:

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results. All people and places in the tests are made up."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,13 @@ def ordered(frame, *columns) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def plan_of(frame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def evaluate(spark, function, values, type_="string") -> list:
     """A column function's result for each of the values."""
     rows = small_table(spark, enumerate(values), f"position int, value {type_}")
@@ -103,7 +112,8 @@ def assert_equals_sql(result, statement: str, source) -> None:
         return tuple(value) if isinstance(value, list) else value
 
     found, wanted = (
-        Counter(tuple(map(comparable, row)) for row in rows.fetchall()) for rows in (actual, expected)
+        Counter(tuple(map(comparable, row)) for row in rows.fetchall())
+        for rows in (actual, expected)
     )
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, f"surplus {surplus[:3]}, missing {missing[:3]}"

@@ -8,17 +8,24 @@ from forecourt.schemas import ADDRESSES
 from forecourt.session import configured
 from forecourt.sources import csv_files, scans
 from forecourt.sources.csv_files import list_csv_files, list_datasets, read_text, read_typed
-from tests.helpers import ADDRESS_HEADER, address_record, ordered, write_csv
+from tests.helpers import ADDRESS_HEADER, address_record, ordered, plan_of, write_csv
 
-TINY_BLOCKS = {settings.CSV_SPLIT_BYTES: "0", "spark.sql.files.maxPartitionBytes": "257"}
+TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "257"}
 
 
-@pytest.fixture(params=["whole", "in blocks"])
-def either_reader(request, spark):
-    with configured(spark, TINY_BLOCKS if request.param == "in blocks" else {}):
+@pytest.fixture
+def block_reader(spark, monkeypatch):
+    monkeypatch.setattr(settings, "csv_split_bytes", lambda _: 0)
+    with configured(spark, TINY_BLOCKS):
         yield
 
 
+@pytest.fixture(params=["whole", "in blocks"])
+def either_reader(request):
+    if request.param == "in blocks":
+        request.getfixturevalue("block_reader")
+
+
 def read(spark, folder, *columns):
     return read_text(spark, list_csv_files(spark, str(folder)), columns)
 
@@ -49,10 +56,11 @@ def test_columns_bind_by_name(spark, tmp_path, either_reader):
     write_csv(tmp_path / "d.csv", "x,y")
     write_csv(tmp_path / "e.csv")
     rows = read(spark, tmp_path, "x", "y")
-    assert ordered(rows, "x", "y", "fault") == [("1", " 2 ", None), ("3", "4", None), ("5", None, None)]
+    assert ordered(rows, "x", "y") == [("1", " 2 "), ("3", "4"), ("5", None)]
+    assert ordered(rows, "fault") == [None] * 3
 
 
-def test_a_wrong_number_of_fields_is_seen_whichever_columns_are_used(spark, tmp_path, either_reader):
+def test_a_wrong_field_count_is_seen_whichever_columns_are_used(spark, tmp_path, either_reader):
     write_csv(tmp_path / "a.csv", "x,y,z", "1,,", "2,b", "", "3,b,c,")
     rows = read(spark, tmp_path, "x")
     assert ordered(rows, "x", "fault") == [("1", None), ("2", "field_count"), ("3", "field_count")]
@@ -68,14 +76,17 @@ def test_rows_name_their_file_as_the_listing_does(spark, tmp_path, either_reader
     assert ordered(rows, "file_name", "load_id") == [(file.name, file.load_id) for file in files]
 
 
-def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, monkeypatch):
+def test_a_file_of_more_than_two_partitions_is_read_in_blocks(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", "x", *["123456"] * 500)
+    for partition_size, reader in {"1k": "text", "2KB": "csv"}.items():
+        with configured(spark, {"spark.sql.files.maxPartitionBytes": partition_size}):
+            assert f"Scan {reader}" in plan_of(read(spark, tmp_path, "x"))
+
+
+def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, block_reader, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
     write_csv(tmp_path / "a.csv", "x,y", "1,a", '2,"never closed', *["3,b"] * 100)
-    with configured(spark, TINY_BLOCKS):
-        assert ordered(read(spark, tmp_path, "x"), "x", "fault") == [
-            (None, "field_count"),
-            ("1", None),
-        ]
+    assert ordered(read(spark, tmp_path, "x"), "x", "fault") == [(None, "field_count"), ("1", None)]
 
 
 def test_the_first_unreadable_column_is_named(spark, tmp_path):

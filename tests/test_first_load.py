@@ -17,7 +17,7 @@ def sizes(warehouse):
 
 
 def test_a_sound_folder_loads_once_with_typed_values(warehouse, tmp_path):
-    extra = {"customers_raw.more.csv": ["created_at,id,name", f"{WHEN},15,Dewi"], "notes.txt": ["x"]}
+    extra = {"customers_raw.2.csv": ["created_at,id,name", f"{WHEN},15,Dewi"], "notes.txt": ["x"]}
     folder = write_exports(tmp_path / "first", extra)
     report = first_load.load_folder(warehouse, folder)
     assert report.rows_loaded == {"customers_raw": 5, "sales_raw": 4, "after_sales_raw": 3}

@@ -123,7 +123,8 @@ def test_a_second_delivery_under_one_name_is_judged_afresh(warehouse, feed):
     with pytest.raises(RejectedDataError):
         ingest.ingest_day(warehouse, feed, day)
     assert ordered(warehouse.read(ADDRESSES), "id") == [1, 20]
-    assert len(file_names(feed.archive_folder)) == 2
+    origins = ordered(ingest.archived_rows(warehouse, feed), "id", "archived_as")
+    assert origins == list(zip((1, 20), file_names(feed.archive_folder), strict=True))
 
 
 def test_fallback_abbreviations_and_target_table_are_opt_in(warehouse, feed):

@@ -35,7 +35,8 @@ def sales(spark):
 
 
 def test_sales_without_a_key_are_set_aside_and_spellings_are_merged(warehouse, sales):
-    rows = sales((1, "Séla", "2"), (1, "SELA", "3"), (1, None, "1"), (None, "X", "1"), (1, "X", "?"))
+    keyless = [(1, None, "1"), (None, "X", "1"), (1, "X", "?")]
+    rows = sales((1, "Séla", "2"), (1, "SELA", "3"), *keyless)
     report = marts.refresh_sales_mart(warehouse, rows, LATER)
     assert (report.mart_rows, report.rows_set_aside) == (1, 3)
     assert ordered(warehouse.read(SALES_MONTHLY)) == [("2025-01", "LOW", "SELA", 5, LATER)]

@@ -6,10 +6,10 @@ from itertools import product
 
 import pytest
 
-from forecourt.matching import fuzzy, typos
+from forecourt.matching import fuzzy, identity, typos
 from forecourt.operators import components
 from forecourt.operators.signatures import with_edit_patterns
-from forecourt.session import small_table
+from forecourt.session import materialize, small_table
 from tests.helpers import ADDRESS_SCHEMA, RAW_CUSTOMER_SCHEMA, bag, duckdb_over, ordered
 
 
@@ -26,7 +26,8 @@ def edit_distance(one: str, other: str) -> int:
 def mistyped(chance: random.Random, word: str, edits: int) -> str:
     for _ in range(edits):
         at = chance.randrange(len(word) + 1)
-        word = word[:at] + chance.choice(["", "A", ":", "\U0001f3e0"]) + word[at + chance.randrange(2) :]
+        inserted = chance.choice(["", "A", ":", "\U0001f3e0"])
+        word = word[:at] + inserted + word[at + chance.randrange(2) :]
     return word
 
 
@@ -77,7 +78,8 @@ def test_vin_matches_equal_brute_force(spark, small_hot_keys):
         for other in dict(sold)
         if len(vin) == len(other) and sum(a != b for a, b in zip(vin, other)) == 1
     ]
-    tables = [small_table(spark, side, "vin string, customer_id bigint") for side in (sales, visits)]
+    schema = "vin string, customer_id bigint"
+    tables = [small_table(spark, side, schema) for side in (sales, visits)]
     assert ordered(typos.vin_matches(*tables)) == sorted(expected)
 
 
@@ -92,6 +94,29 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark, small_hot_keys
     assert sorted(members.values()) == [list(group) for group in groups]
 
 
+def test_catch_all_ids_are_linked_without_combining_all_their_names_and_dates(spark, monkeypatch):
+    def rows(id_, names, years):
+        return [(id_, f"Name {name}", f"{year}-01-01", None) for name, year in zip(names, years)]
+
+    customers = rows(1, range(500), range(1000, 1500))
+    customers += rows(2, range(499, 999), range(1499, 1999))
+    customers += rows(3, range(999), range(3000, 3999))
+    customers += rows(4, [7], [1300]) + rows(5, [7], [1700]) + rows(6, [5000], [1300])
+    sizes = []
+
+    def measured(frame, label):
+        stored = materialize(frame, label)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(identity, "materialize", measured)
+    masters = identity.master_ids(
+        small_table(spark, customers, RAW_CUSTOMER_SCHEMA), small_table(spark, [], ADDRESS_SCHEMA)
+    )
+    assert ordered(masters) == [(1, 1, 3), (2, 1, 3), (3, 3, 1), (4, 1, 3), (5, 5, 1), (6, 6, 1)]
+    assert max(sizes) <= len(customers)
+
+
 def test_fuzzy_matching_forgives_slips_but_not_relatives_or_namesakes(spark):
     people = {
         1: ("Ayu Lestari", "1990-03-04", "JL. MAWAR NO. 1, RT 2"),

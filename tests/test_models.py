@@ -35,8 +35,8 @@ def test_distinct_counts_are_within_five_percent(spark, source, exact):
     estimates = {row[0]: row[1:] for row in queries.approx_active_vehicles(spark, source).collect()}
     truth = exact("""
         SELECT periode, count(*), count(DISTINCT upper(vin)), count(DISTINCT customer_id)
-        FROM (SELECT *, unnest([strftime(service_date, '%Y-%m'), strftime(service_date, '%Y'), 'all'])
-                        AS periode
+        FROM (SELECT *, strftime(service_date, '%Y-%m') AS month,
+                     unnest([month, month[:4], 'all']) AS periode
               FROM after_sales_raw WHERE service_date IS NOT NULL)
         GROUP BY periode""")
     assert estimates == {
@@ -73,7 +73,8 @@ def test_heavy_customers_stand_out_from_many_light_ones(spark):
     position, customer = F.col("id") * 7919 % total, F.col("id")
     start = 0
     for customer_id, rows in heavy.items():
-        customer = F.when(position.between(start, start + rows - 1), customer_id).otherwise(customer)
+        is_theirs = position.between(start, start + rows - 1)
+        customer = F.when(is_theirs, customer_id).otherwise(customer)
         start += rows
     visits = spark.range(total + 50, numPartitions=8).select(
         F.when(F.col("id") < total, customer).alias("customer_id")
@@ -162,8 +163,9 @@ def test_provinces_of_new_files_are_predicted_nine_times_in_ten(spark, source, e
         exact("SELECT city, count(*) FROM {{plans/clean_text}} WHERE city <> '' GROUP BY city")
     )
     predicted = {row.city: row.predicted_province for row in rows}
-    held_out = exact("""SELECT city, province FROM {{plans/clean_text}} WHERE city <> '' AND province
-        IN (SELECT province FROM customer_address WHERE city <> '' AND province <> '')""")
+    held_out = exact("""
+        SELECT city, province FROM {{plans/clean_text}} WHERE city <> '' AND province IN (
+            SELECT province FROM customer_address WHERE city <> '' AND province <> '')""")
     assert np.mean([predicted[city] == province for city, province in held_out]) >= 0.9
 
 
@@ -181,7 +183,8 @@ def test_unseen_spellings_find_their_city_and_strangers_get_little_confidence(sp
 def test_five_segments_explain_half_of_the_spread(spark, source, exact):
     result = queries.customer_segments(spark, source)
     assert ordered(result.drop("segment")) == exact("""
-        SELECT customer_id, DATE '2026-05-01' - max(service_date), count(*), count(DISTINCT upper(vin))
+        SELECT customer_id, DATE '2026-05-01' - max(service_date), count(*),
+               count(DISTINCT upper(vin))
         FROM after_sales_raw WHERE customer_id IS NOT NULL AND service_date <= '2026-05-01'
         GROUP BY customer_id ORDER BY customer_id""")
     rows = result.toPandas()

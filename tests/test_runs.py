@@ -79,3 +79,19 @@ def test_the_command_line(spark, warehouse, feed, tmp_path):
         assert run("export", table.name, url) == 0
         assert run("import", table.name, url, on=elsewhere) == 0
         assert ordered(elsewhere.read(table)) == ordered(warehouse.read(table))
+
+
+def test_the_command_line_inspects_tracks_and_takes_dates(
+    spark, warehouse, data_root, tmp_path, capsys
+):
+    def run(*arguments):
+        return cli.main(["--database", warehouse.database, *arguments], spark)
+
+    source = str(data_root / "sf0.001")
+    assert run("inspect", write_exports(tmp_path)) == 0
+    assert "customers_raw: 4 rows of id BIGINT,name STRING" in capsys.readouterr().out
+    assert run("track", "workshop-load", source) == 0
+    assert not spark.table(f"{warehouse.database}.workshop_load").isEmpty()
+    assert run("query", "sales_monthly", "--source", source, "--as-of", "2030-01-02") == 0
+    assert "2030-01-02 00:00:00" in capsys.readouterr().out
+    assert run("query", "clean_text", "--source", source, "--as-of", "2030-01-02") == 1

@@ -52,7 +52,8 @@ def test_hot_keys_get_pieces_in_proportion_to_their_share(facts):
 def test_lookup_equals_a_plain_join(spark, facts, how):
     labels = [(7, "a"), (7, "b"), (None, "c"), *[(key, "d") for key in range(100, 300)]]
     dimension = small_table(spark, labels, "key int, label string")
-    assert bag(skew.lookup(facts, dimension, ["key"], how)) == bag(facts.join(dimension, "key", how))
+    expected = facts.join(dimension, "key", how)
+    assert bag(skew.lookup(facts, dimension, ["key"], how)) == bag(expected)
 
 
 def test_lookup_spreads_a_hot_key_even_if_its_rows_are_identical(spark):

@@ -151,7 +151,8 @@ def test_a_restart_completes_the_refresh_without_loading_twice(
 
     stamp = datetime(2026, 3, 6)
     assert ordered(warehouse.read(ADDRESSES), "id") == [1, 2, 3]
-    assert ordered(warehouse.read(address_quarantine(ADDRESSES)), "outcome") == ["conflict", "invalid"]
+    set_aside = warehouse.read(address_quarantine(ADDRESSES))
+    assert ordered(set_aside, "outcome") == ["conflict", "invalid"]
     assert ordered(warehouse.read(SALES_MONTHLY)) == [(*row, stamp) for row in SALES_MART]
     service = ordered(warehouse.read(SERVICE_YEARLY), "address", "last_updated")
     assert service == [(None, stamp), ("JL. PINDAH 3", stamp)]
