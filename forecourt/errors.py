@@ -6,7 +6,7 @@ class ForecourtError(Exception):
 
 
 class MissingFileError(ForecourtError):
-    """The landing folder does not hold the file that a run needs."""
+    """A file or folder that a run needs is not there."""
 
 
 class RejectedDataError(ForecourtError):

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.jobs.ingest import archive_loaded, read_prepared
+from forecourt.jobs.ingest import archive_loaded, not_loaded, read_prepared
 from forecourt.operators.conversion import FAULT
 from forecourt.plans.admission import classify_addresses
 from forecourt.schemas import LOAD_ID, Field, Table
@@ -37,11 +37,10 @@ def address_quarantine(table: Table) -> Table:
 
 def backfill_waiting(warehouse: Warehouse, feed: AddressFeed) -> DataFrame:
     """Load and archive all waiting daily files at once. Returns each row with its ``outcome``."""
-    warehouse.create(feed.table)
-    files = archive_loaded(warehouse, feed, feed.waiting_files(warehouse.spark))
+    files = not_loaded(warehouse, feed.table, feed.waiting_files(warehouse.spark))
     prepared = read_prepared(warehouse, feed, files)
     loaded = load_rows(warehouse, feed.table, prepared, [file.load_id for file in files])
-    archive_loaded(warehouse, feed, files)
+    archive_loaded(warehouse, feed)
     return loaded.outcomes
 
 

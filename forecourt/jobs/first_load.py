@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.errors import RejectedDataError
+from forecourt.errors import MissingFileError, RejectedDataError
 from forecourt.operators.constraints import Rule, column_rules, key_problems
 from forecourt.operators.conversion import FAULT
 from forecourt.operators.frames import stack_labelled, union_all
@@ -25,7 +25,7 @@ from forecourt.plans.admission import classify_export
 from forecourt.schemas import EXPORTS, LOAD_ID, Field, Table
 from forecourt.session import run_all, small_table
 from forecourt.sources.csv_files import list_datasets, read_header, read_text, read_typed
-from forecourt.sources.files import FileInfo
+from forecourt.sources.files import FileInfo, exists
 from forecourt.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def export_quarantine(table: Table) -> Table:
 def load_folder(warehouse: Warehouse, folder: str) -> LoadReport:
     """Load all of a folder's exports, or nothing if there is a single problem in any of them."""
     spark = warehouse.spark
-    datasets = list_datasets(spark, folder)
+    datasets = _datasets(spark, folder)
     load = _begin(warehouse, datasets)
     if load is None:
         return LoadReport("already_loaded")
@@ -85,7 +85,7 @@ def load_folder_with_quarantine(warehouse: Warehouse, folder: str) -> LoadReport
     Unknown tables and columns are no matter of single rows, and still refuse the whole folder.
     """
     spark = warehouse.spark
-    datasets = list_datasets(spark, folder)
+    datasets = _datasets(spark, folder)
     if problems := _layout_problems(warehouse, datasets):
         raise RejectedDataError("; ".join(problems))
     load = _begin(warehouse, datasets)
@@ -155,6 +155,12 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _datasets(spark: SparkSession, folder: str) -> Datasets:
+    if not exists(spark, folder):
+        raise MissingFileError(f"The export folder {folder} does not exist")
+    return list_datasets(spark, folder)
+
+
 def _layout_problems(warehouse: Warehouse, datasets: Datasets) -> list[str]:
     problems = [f"{name}: unknown table" for name in datasets if name not in EXPORT_TABLES]
     for table in EXPORTS:

@@ -8,7 +8,7 @@ archiving it is finished by the next one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from forecourt.plans.addresses import first_rows, prepare_addresses
 from forecourt.plans.admission import FileVerdict, judge_files, mark_invalid
 from forecourt.schemas import LOAD_ID, Field, Table
 from forecourt.session import small_table
-from forecourt.sources.csv_files import read_typed
+from forecourt.sources.csv_files import list_csv_files, read_typed
 from forecourt.sources.dictionary import load_dictionary
 from forecourt.sources.files import FileInfo, list_files
 from forecourt.sources.landing import AddressFeed, daily_file_name, day_of_load
@@ -76,10 +76,15 @@ def ingest_files(
     Accepted files are archived. A rejected file stays in the landing folder and does not hold up
     later ones. All files are parsed and cleaned in one Spark job.
     """
-    warehouse.create(feed.table)
-    files = archive_loaded(warehouse, feed, files)
-    if not files:
-        return {}
+    new = not_loaded(warehouse, feed.table, files)
+    verdicts = _append_accepted(warehouse, feed, new) if new else {}
+    archive_loaded(warehouse, feed)
+    return verdicts
+
+
+def _append_accepted(
+    warehouse: Warehouse, feed: AddressFeed, files: Sequence[FileInfo]
+) -> dict[str, FileVerdict]:
     stored = warehouse.read(feed.table)
     rows = read_prepared(warehouse, feed, files).select(*feed.table.columns, "invalid", LOAD_ID)
     staged = warehouse.stage(feed.table, rows)
@@ -93,10 +98,7 @@ def ingest_files(
         verdict = verdicts[file.load_id]
         level = logging.INFO if verdict.accepted else logging.WARNING
         log.log(level, "%s %s: %s", file.name, verdict.status, verdict)
-    accepted = [file for file in files if verdicts[file.load_id].accepted]
-    warehouse.publish(staged, *[file.load_id for file in accepted])
-    for file in accepted:
-        feed.archive(warehouse.spark, file)
+    warehouse.publish(staged, *[load for load, verdict in verdicts.items() if verdict.accepted])
     return {file.name: verdicts[file.load_id] for file in files}
 
 
@@ -111,14 +113,21 @@ def prepare_rows(typed: DataFrame, feed: AddressFeed) -> DataFrame:
     return mark_invalid(prepare_addresses(typed, dictionary, feed.abbreviations), feed.table)
 
 
-def archive_loaded(
-    warehouse: Warehouse, feed: AddressFeed, files: Sequence[FileInfo]
-) -> list[FileInfo]:
-    """Archive those files that the table already holds, and return the others."""
-    loaded = warehouse.partitions(feed.table)
-    for file in files:
-        if file.load_id in loaded:
+def archive_loaded(warehouse: Warehouse, feed: AddressFeed, keep: Collection[str] = ()) -> None:
+    """Archive the landing folder's files that the table holds, except the loads to ``keep``.
+
+    The folder is listed afresh, so a file that was overwritten after it was read stays there.
+    """
+    done = warehouse.partitions(feed.table) - set(keep)
+    for file in list_csv_files(warehouse.spark, feed.landing_folder):
+        if file.load_id in done:
             feed.archive(warehouse.spark, file)
+
+
+def not_loaded(warehouse: Warehouse, table: Table, files: Sequence[FileInfo]) -> list[FileInfo]:
+    """Those of the files that the table does not hold yet. The table is created if absent."""
+    warehouse.create(table)
+    loaded = warehouse.partitions(table)
     return [file for file in files if file.load_id not in loaded]
 
 

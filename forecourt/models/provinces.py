@@ -1,8 +1,9 @@
 """Which province a city text belongs to, for unseen spellings too.
 
-A text is broken into clues: the whole text, its words and its runs of letters. Training records
-the province that each clue mostly comes with, and how reliably. A text gets the province for
-which its clues vote most strongly, so one with a title or a typing error still finds its city.
+A text is broken into clues: the whole text, pairs of neighbouring words, words and runs of
+letters. Training records the province that each clue mostly comes with, and how reliably. A text
+gets the province for which its clues vote most strongly, so one with a title or a typing error
+still finds its city.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ PROVINCE_MODEL = Table(
 )
 
 RUN_LENGTHS = (4, 7)
-# How loudly each kind of clue votes. Every text has the clue "any", which breaks the silence
-# when nothing else is known and votes for the most common province.
-VOICES = {"any": 0.001, "run": 1.0, "word": 5.0, "text": 10.0}
+# How loudly each kind of clue votes: one specific clue outweighs all the fragments within it.
+# Every text has the clue "any", which votes for the most common province if nothing else is known.
+VOICES = {"any": 0.001, "run": 1.0, "word": 5.0, "pair": 40.0, "text": 100.0}
 # Reliability is raised to this power, so that clues shared by several provinces hardly count.
 SHARPNESS = 4
 
@@ -76,9 +77,17 @@ def _with_clues(rows: DataFrame) -> DataFrame:
     def all_runs(word: Column) -> Column:
         return F.concat(*[runs(word, length) for length in RUN_LENGTHS])
 
+    def in_any_order(some_words: Column) -> Column:
+        return F.array_join(F.sort_array(some_words), " ")
+
+    def with_next(word: Column, position: Column) -> Column:
+        following = F.get("_words", position + 1)
+        return F.when(following.isNotNull(), in_any_order(F.array(word, following)))
+
     clues = F.concat(
         F.array(F.lit("any")),
-        tagged("text", F.array(F.array_join(F.sort_array("_words"), " "))),
+        tagged("text", F.array(in_any_order(F.col("_words")))),
+        tagged("pair", F.array_compact(F.transform("_words", with_next))),
         tagged("word", F.col("_words")),
         tagged("run", F.flatten(F.transform("_words", all_runs))),
     )

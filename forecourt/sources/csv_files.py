@@ -1,6 +1,6 @@
 """Reading CSV files whose columns are bound by header name.
 
-Files follow RFC 4180 in UTF-8, with CRLF or LF line endings. Nothing is trimmed, an empty field
+Files follow RFC 4180 in UTF-8, with any one line ending. Nothing is trimmed, an empty field
 is null unless it is quoted, and blank lines between records are skipped. A bad record never
 fails the read: it is marked in column ``fault``, and the job decides what that costs.
 
@@ -69,15 +69,17 @@ def list_datasets(spark: SparkSession, folder: str) -> dict[str, list[FileInfo]]
 def read_header(spark: SparkSession, file: FileInfo) -> Header:
     first_line = read_start(spark, file.path, MAX_HEADER_BYTES, until=b"\n")
     text = first_line.decode("utf-8-sig", errors="replace")
-    names = next(csv.reader([text.partition("\r")[0].lower()])) or [""]
-    return Header(tuple(names), CRLF if text.endswith("\r") else "\n")
+    line, carriage_return, beyond = text.partition("\r")
+    names = next(csv.reader([line.lower()])) or [""]
+    return Header(tuple(names), carriage_return if beyond else f"{carriage_return}\n")
 
 
 def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
     """One row per record: ``load_id``, the columns as text, ``fault`` and ``file_name``.
 
     A column that a file lacks is null, and a file's other columns are dropped. Files with the
-    same header share one scan.
+    same header share one scan. Reading a file that has changed since it was listed fails, because
+    its rows would go unnoticed under another ``load_id``.
     """
     split_bytes = settings.csv_split_bytes(spark)
     alike = defaultdict(list)
@@ -88,7 +90,10 @@ def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[
         for (header, is_large), paths in alike.items()
     ]
     scans = scans or [small_table(spark, [], _text_schema([LOAD_ID, *columns, FAULT]))]
-    return _with_file_name(union_all(scans))
+    load = F.col(LOAD_ID)
+    changed = F.raise_error(F.concat(load, F.lit(" has changed since it was listed")))
+    listed = F.when(load.isin(*[file.load_id for file in files]), load).otherwise(changed)
+    return _with_file_name(union_all(scans)).withColumn(LOAD_ID, listed)
 
 
 def read_typed(
@@ -172,10 +177,11 @@ def _read_whole(
 def _read_in_blocks(
     spark: SparkSession, paths: list[str], header: Header, columns: Sequence[str]
 ) -> DataFrame:
-    records = _join_lines(_read_lines(spark, paths))
-    before_line_feed = header.line_ending.removesuffix("\n")
-    written = written_fields(F.rtrim("text", F.lit(before_line_feed)))
-    is_blank = F.col("text").eqNullSafe(before_line_feed)
+    # A text scan splits on one character, which leaves the rest of a CRLF on each record.
+    leftover, separator = header.line_ending[:-1], header.line_ending[-1]
+    records = _join_lines(_read_lines(spark, paths, separator), separator)
+    written = written_fields(F.rtrim("text", F.lit(leftover)))
+    is_blank = F.col("text").eqNullSafe(leftover)
     records = records.where(~is_blank).withColumn("fields", written)
     fields = [field_value(F.get("fields", position)) for position in range(len(header.names))]
     malformed = ~F.array_size("fields").eqNullSafe(len(header.names))
@@ -183,14 +189,14 @@ def _read_in_blocks(
     return records.select(LOAD_ID, *_bind(fields, header, columns), fault)
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
     """The lines below the header, each with the number of *turns* before it in its file.
 
     A turn is a line with an odd number of quotes: it enters or leaves a multi-line record. Turns
     are counted within each file block, and a table with one row per block adds up the rest.
     """
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(paths, lineSep="\n").select(
+    lines = spark.read.text(paths, lineSep=separator).select(
         _load_id(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
@@ -213,13 +219,13 @@ def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, separator: str) -> DataFrame:
     """One row per record. The lines from one turn to the next make up a multi-line record."""
     stands_alone = (F.col("turn") == 0) & (F.col("turns_before") % 2 == 0)
     record = [LOAD_ID, "record"]
     record_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy(*record))
     piece = F.when(F.col("bytes") <= MAX_RECORD_BYTES, F.struct("block", "line", "text"))
-    text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
+    text = F.array_join(F.sort_array(F.collect_list(piece))["text"], separator)
     joined = (
         lines.where(~stands_alone)
         .withColumn("record", F.shiftright("turns_before", 1))

@@ -52,6 +52,10 @@ class Staged:
         names = files.list_folders(self.spark, self.folder) if self.table.partition else []
         return {_partition_value(name): f"{self.folder}/{name}" for name in names if "=" in name}
 
+    @property
+    def column_types(self) -> list[tuple[str, str]]:
+        return [(field.name, field.dataType.simpleString()) for field in self.schema]
+
     def without(self, column: str) -> Staged:
         """The same rows, less a column that was written along but is not meant for the table."""
         kept = StructType([field for field in self.schema if field.name != column])
@@ -78,6 +82,10 @@ class Warehouse:
         """The name by which SQL finds the table."""
         return f"`{self.database}`.`{table.name}`"
 
+    def folder(self, table: Table) -> str:
+        """Where all versions of the table lie. No managed table's folder can have this name."""
+        return f"{self.location}/{table.name}.files"
+
     def exists(self, table: Table) -> bool:
         """Whether the table exists, after finishing a replacement that was cut short."""
         name, successor = self.qualified(table), self._successor(table)
@@ -191,10 +199,13 @@ class Warehouse:
 
         A load without rows is added too, so that the table remembers having seen it.
         """
+        name = self.qualified(staged.table)
+        if unfit := dict(set(self.spark.table(name).dtypes) - set(staged.column_types)):
+            raise RejectedDataError(f"{name} stores {unfit}, unlike the new rows. Clean it first")
         # Not left to ADD IF NOT EXISTS, with which the in-memory catalog moves the partition.
         present = self.partitions(staged.table)
         new = [load for load in loads if load not in present]
-        self._add_partitions(self.qualified(staged.table), staged, new)
+        self._add_partitions(name, staged, new)
 
     def withdraw(self, table: Table, load: str) -> None:
         """Take a load out of a table. Its files stay where they are."""
@@ -208,7 +219,7 @@ class Warehouse:
         An appended table goes on remembering all its loads.
         """
         table, name = staged.table, self.qualified(staged.table)
-        columns = [(field.name, field.dataType.simpleString()) for field in staged.schema]
+        columns = staged.column_types
         stored = self.spark.table(name).dtypes if self.exists(table) else []
         if stored == columns and not table.partition and not properties:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(staged.folder)}")
@@ -223,8 +234,13 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {successor}")
         self._define(successor, table, ddl, staged.folder, properties or {})
         self._add_partitions(successor, staged, sorted(values))
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+        if stored and self._detail(table, "Type") == "MANAGED":
+            # Someone else made this table, and dropping it would delete its files.
+            retired = self.qualified(table.named(f"{table.name}__{uuid.uuid4().hex}"))
+            self.spark.sql(f"ALTER TABLE {name} RENAME TO {retired}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.exists(table)
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's replaced versions and rejected loads, for a retention policy to expire.
@@ -234,8 +250,8 @@ class Warehouse:
         if not self.exists(table):
             return []
         values = self.partitions(table) if table.partition else ()
-        used = {self._location(table, _partition(table, value)) for value in values}
-        current, root = self._location(table), f"{self.location}/{table.name}"
+        used = {self._detail(table, "Location", _partition(table, value)) for value in values}
+        current, root = self._detail(table, "Location"), self.folder(table)
         unused = []
         for folder in (f"{root}/{name}" for name in files.list_folders(self.spark, root)):
             parts = {f"{folder}/{n}" for n in files.list_folders(self.spark, folder) if "=" in n}
@@ -243,15 +259,15 @@ class Warehouse:
             unused += sorted(parts - used) if is_needed else [folder]
         return unused
 
-    def _location(self, table: Table, partition: str = "") -> str:
+    def _detail(self, table: Table, name: str, partition: str = "") -> str:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} {partition}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location").rstrip("/")
+        return next(row.data_type for row in details if row.col_name == name).rstrip("/")
 
     def _successor(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}__next`"
 
     def _new_folder(self, table: Table) -> str:
-        return f"{self.location}/{table.name}/{uuid.uuid4().hex}"
+        return f"{self.folder(table)}/{uuid.uuid4().hex}"
 
     def _empty_folder(self, table: Table) -> str:
         folder = self._new_folder(table)

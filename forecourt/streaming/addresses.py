@@ -64,14 +64,12 @@ def load_files(
 
     With ``refresh``, both marts are refreshed after each batch, stamped with the start of the day
     after the newest file. Files are archived during the next batch, because Spark reads those of
-    the last one again if it is interrupted.
+    the last one again if it is interrupted. A file without records goes unseen and stays.
     """
     warehouse.create(feed.table, *(MARTS if refresh else ()))
 
     def load(batch: DataFrame, _: int) -> None:
-        loads = load_rows(warehouse, feed.table, batch).loads
-        earlier = [f for f in feed.waiting_files(warehouse.spark) if f.load_id not in loads]
-        archive_loaded(warehouse, feed, earlier)
+        archive_loaded(warehouse, feed, keep=load_rows(warehouse, feed.table, batch).loads)
         days = list(filter(None, map(day_of_load, warehouse.partitions(feed.table))))
         if refresh and days:
             as_of = datetime.combine(max(days) + timedelta(days=1), time.min)
@@ -89,7 +87,7 @@ def load_available(
 ) -> None:
     """Run :func:`load_files` until nothing is left, then archive the files of its last batch."""
     load_files(warehouse, feed, refresh, files_per_batch).awaitTermination()
-    archive_loaded(warehouse, feed, feed.waiting_files(warehouse.spark))
+    archive_loaded(warehouse, feed)
 
 
 def track_current_addresses(

@@ -75,7 +75,7 @@ def append_rows(
     warehouse: Warehouse, table: Table, rows: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append to a table through Spark's file sink, which commits each batch exactly once."""
-    folder = f"{warehouse.location}/{table.name}/stream"
+    folder = f"{warehouse.folder(table)}/stream"
     writer = rows.select(*table.columns).writeStream.format("parquet").option("path", folder)
     name = warehouse.qualified(table)
     return _start(warehouse, table, writer, interval, lambda ready: ready.toTable(name))

@@ -30,7 +30,7 @@ def read(spark, folder, *columns):
     return read_text(spark, list_csv_files(spark, str(folder)), columns)
 
 
-@pytest.mark.parametrize("ending", ["\r\n", "\n"])
+@pytest.mark.parametrize("ending", ["\r\n", "\n", "\r"])
 def test_any_text_is_read_back_exactly(spark, tmp_path, either_reader, ending):
     chance = random.Random(5)
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\r", "\\", "#", "\n\n\n"]

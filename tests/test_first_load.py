@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from forecourt.errors import RejectedDataError
+from forecourt.errors import MissingFileError, RejectedDataError
 from forecourt.jobs import first_load
 from forecourt.schemas import CUSTOMERS, EXPORTS, SALES
 from forecourt.sources.warehouse import Warehouse
@@ -111,3 +111,8 @@ def test_a_second_branch_cannot_take_a_stored_key(warehouse, tmp_path):
 def test_quarantine_does_not_excuse_an_unknown_table(warehouse, tmp_path):
     with pytest.raises(RejectedDataError, match="unknown table"):
         first_load.load_folder_with_quarantine(warehouse, write_exports(tmp_path, {"x.csv": ["x"]}))
+
+
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_load(warehouse, tmp_path):
+    with pytest.raises(MissingFileError):
+        first_load.load_folder(warehouse, str(tmp_path / "absent"))

@@ -127,6 +127,16 @@ def test_a_second_delivery_under_one_name_is_judged_afresh(warehouse, feed):
     assert origins == list(zip((1, 20), file_names(feed.archive_folder), strict=True))
 
 
+def test_a_file_that_is_still_growing_is_not_archived_unread(warehouse, feed):
+    land(feed, "20260301", address_record(1))
+    listed = feed.waiting_files(warehouse.spark)
+    land(feed, "20260301", address_record(1), address_record(2))
+    with pytest.raises(Exception, match="has changed"):
+        ingest.ingest_files(warehouse, feed, listed)
+    ingest.ingest_waiting(warehouse, feed)
+    assert ordered(warehouse.read(ADDRESSES), "id") == [1, 2]
+
+
 def test_fallback_abbreviations_and_target_table_are_opt_in(warehouse, feed):
     feed = replace(feed, table=ADDRESSES.named("branch_address"), abbreviations=True)
     write_csv(f"{feed.landing_folder}/backlog.csv", ADDRESS_HEADER, "1,1,,jaksel,,")

@@ -48,7 +48,8 @@ def test_a_load_is_appended_once(warehouse, rows):
 
 def test_publishing_a_load_again_keeps_its_first_rows(warehouse, rows):
     warehouse.append(DELIVERIES, rows(("a", 1)), "first")
-    warehouse.publish(warehouse.stage(DELIVERIES, rows()), "first")
+    no_rows = warehouse.read(DELIVERIES).where("false")
+    warehouse.publish(warehouse.stage(DELIVERIES, no_rows), "first")
     assert ordered(warehouse.read(DELIVERIES)) == [("a", 1)]
 
 
@@ -90,6 +91,21 @@ def test_a_table_can_be_replaced_by_a_retyped_copy_of_itself(warehouse, rows):
     assert warehouse.partitions(DELIVERIES) == {"first", "empty"}
 
 
+def test_rows_of_other_types_than_the_stored_ones_are_not_appended(warehouse, rows):
+    warehouse.replace(DELIVERIES, rows(("a", 1)).withColumn("units", F.lit("1.000")))
+    with pytest.raises(RejectedDataError, match="units"):
+        warehouse.append(DELIVERIES, rows(("b", 2)), "typed")
+    assert ordered(warehouse.read(DELIVERIES)) == [("a", "1.000")]
+
+
+def test_a_managed_table_is_kept_under_another_name_when_it_is_replaced(spark, warehouse, rows):
+    rows(("old", 1)).write.saveAsTable(warehouse.qualified(DELIVERIES))
+    warehouse.replace(DELIVERIES, rows(("new", 1)))
+    names = sorted(table.name for table in spark.catalog.listTables(warehouse.database))
+    parts = [ordered(warehouse.read(DELIVERIES.named(name)), "part") for name in names]
+    assert parts == [["new"], ["old"]]
+
+
 @pytest.mark.parametrize(
     "statement, survivor", [("CREATE TABLE", "old"), (" ADD ", "old"), ("RENAME", "new")]
 )
