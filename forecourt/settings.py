@@ -16,7 +16,7 @@ def hot_key_min_rows(spark: SparkSession) -> int:
 
 
 def csv_split_bytes(spark: SparkSession) -> int:
-    """A CSV file larger than this, two of Spark's input partitions, is read by many tasks."""
+    """A CSV file of up to this size, two of Spark's input partitions, is never split."""
     size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
     digits, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
     return 2 * int(digits) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -5,8 +5,8 @@ is null unless it is quoted, and blank lines between records are skipped. A bad
 fails the read: it is marked in column ``fault``, and the job decides what that costs.
 
 Because quoted fields may hold line breaks, Spark's CSV reader gives each file to one task.
-Files above :func:`forecourt.settings.csv_split_bytes` are therefore read as lines by many tasks
-and put back together into records.
+A file so large that this task would hold up the job is read as lines by many tasks instead, and
+the lines are put back together into records.
 """
 
 from __future__ import annotations
@@ -32,17 +32,18 @@ CRLF = "\r\n"
 MAX_HEADER_BYTES = 16 * 1024
 # A longer record is taken for a quote that was never closed, and is marked as faulty.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
+# Loading a file in blocks takes about this many times the processor time of loading it whole.
+BLOCK_READ_COST = 2
 
 _PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
 _MALFORMED = "_malformed"
-_READER_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
+_RECORD_OPTIONS = {
     "escape": '"',
     # By default Spark also reads "" as null. These two Unicode noncharacters occur in no text.
     "nullValue": "\ufffe\uffff",
     "columnNameOfCorruptRecord": _MALFORMED,
 }
+_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "multiLine": "true"}
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,18 @@ class Header:
     names: tuple[str, ...]
     line_ending: str
 
+    @property
+    def fields(self) -> list[str]:
+        """A column name for each field: its own if Spark can use that, otherwise its number."""
+        return [
+            name if _PLAIN_NAME.fullmatch(name) and self.names.count(name) == 1 else f"_field_{at}"
+            for at, name in enumerate(self.names)
+        ]
+
+    @property
+    def schema(self) -> str:
+        return _text_schema([*self.fields, _MALFORMED])
+
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[FileInfo]:
     """The files directly in a folder whose name ends in lower-case ``.csv``, by name."""
@@ -81,13 +94,14 @@ def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[
     same header share one scan. Reading a file that has changed since it was listed fails, because
     its rows would go unnoticed under another ``load_id``.
     """
-    split_bytes = settings.csv_split_bytes(spark)
+    even_share = sum(file.size for file in files) / settings.shuffle_partitions(spark)
+    split_above = max(settings.csv_split_bytes(spark), BLOCK_READ_COST * even_share)
     alike = defaultdict(list)
     for file in files:
-        alike[read_header(spark, file), file.size > split_bytes].append(literal_path(file.path))
+        alike[read_header(spark, file), file.size > split_above].append(literal_path(file.path))
     scans = [
-        (_read_in_blocks if is_large else _read_whole)(spark, paths, header, columns)
-        for (header, is_large), paths in alike.items()
+        _bind((_read_in_blocks if split else _read_whole)(spark, paths, header), header, columns)
+        for (header, split), paths in alike.items()
     ]
     scans = scans or [small_table(spark, [], _text_schema([LOAD_ID, *columns, FAULT]))]
     load = F.col(LOAD_ID)
@@ -116,18 +130,18 @@ def stream_typed(
     A stream needs its schema in advance, so a file whose header is not the table's column list
     stops the stream instead of being read into the wrong columns.
     """
+    header = Header(tuple(table.columns), line_ending)
     reader = (
-        spark.readStream.schema(_text_schema([*table.columns, _MALFORMED]))
-        .options(**_READER_OPTIONS, enforceSchema="false", lineSep=line_ending)
+        spark.readStream.schema(header.schema)
+        .options(**_FILE_OPTIONS, enforceSchema="false", lineSep=line_ending)
         # By default Spark skips a file that is a week older than the newest one.
         .option("maxFileAge", "36500d")
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.csv(f"{literal_path(folder.rstrip('/'))}/{name_glob}")
-    fault = F.when(F.col(_MALFORMED).isNotNull(), FIELD_COUNT).alias(FAULT)
-    rows = _with_file_name(records.select(_load_id(), *table.columns, fault))
-    return convert(rows, table, fractions=True)
+    rows = _bind(records.select(_load_id(), "*"), header, table.columns)
+    return convert(_with_file_name(rows), table, fractions=True)
 
 
 def _text_schema(names: Sequence[str]) -> str:
@@ -146,47 +160,36 @@ def _with_file_name(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_name", F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
 
 
-def _bind(fields: Sequence[Column], header: Header, columns: Sequence[str]) -> list[Column]:
-    absent = F.lit(None).cast("string")
-    return [
-        (fields[header.names.index(name)] if name in header.names else absent).alias(name)
-        for name in columns
-    ]
+def _bind(records: DataFrame, header: Header, columns: Sequence[str]) -> DataFrame:
+    """Pick the wanted columns from records in the header's schema, and mark the malformed ones."""
 
+    def bound(name: str) -> Column:
+        if name not in header.names:
+            return F.lit(None).cast("string").alias(name)
+        return F.col(header.fields[header.names.index(name)]).alias(name)
 
-def _read_whole(
-    spark: SparkSession, paths: list[str], header: Header, columns: Sequence[str]
-) -> DataFrame:
-    # Spark binds by position. Fields whose names would not do as column names get a number.
-    positions = [
-        name if _PLAIN_NAME.fullmatch(name) and header.names.count(name) == 1 else f"_field_{at}"
-        for at, name in enumerate(header.names)
-    ]
-    records = (
-        spark.read.schema(_text_schema([*positions, _MALFORMED]))
-        .options(**_READER_OPTIONS, lineSep=header.line_ending)
-        .csv(paths)
-    )
     # Spark counts a record's fields only if the query uses all of them. The second condition
     # is always true, and keeps the optimizer from pruning any.
-    malformed = F.col(_MALFORMED).isNotNull() & F.coalesce(_MALFORMED, *positions).isNotNull()
-    fields = _bind([F.col(name) for name in positions], header, columns)
-    return records.select(_load_id(), *fields, F.when(malformed, FIELD_COUNT).alias(FAULT))
+    malformed = F.isnotnull(_MALFORMED) & F.coalesce(_MALFORMED, *header.fields).isNotNull()
+    fault = F.when(malformed, FIELD_COUNT).alias(FAULT)
+    return records.select(LOAD_ID, *map(bound, columns), fault)
 
 
-def _read_in_blocks(
-    spark: SparkSession, paths: list[str], header: Header, columns: Sequence[str]
-) -> DataFrame:
+def _read_whole(spark: SparkSession, paths: list[str], header: Header) -> DataFrame:
+    reader = spark.read.schema(header.schema).options(**_FILE_OPTIONS, lineSep=header.line_ending)
+    return reader.csv(paths).select(_load_id(), "*")
+
+
+def _read_in_blocks(spark: SparkSession, paths: list[str], header: Header) -> DataFrame:
     # A text scan splits on one character, which leaves the rest of a CRLF on each record.
     leftover, separator = header.line_ending[:-1], header.line_ending[-1]
-    records = _join_lines(_read_lines(spark, paths, separator), separator)
-    written = written_fields(F.rtrim("text", F.lit(leftover)))
-    is_blank = F.col("text").eqNullSafe(leftover)
-    records = records.where(~is_blank).withColumn("fields", written)
-    fields = [field_value(F.get("fields", position)) for position in range(len(header.names))]
-    malformed = ~F.array_size("fields").eqNullSafe(len(header.names))
-    fault = F.when(malformed, FIELD_COUNT).alias(FAULT)
-    return records.select(LOAD_ID, *_bind(fields, header, columns), fault)
+    fields = F.from_csv(F.rtrim("text", F.lit(leftover)), header.schema, _RECORD_OPTIONS)
+    return (
+        _join_lines(_read_lines(spark, paths, separator), separator)
+        .where(~F.col("text").eqNullSafe(leftover))
+        .select(LOAD_ID, "text", F.inline(F.array(fields)))
+        .withColumn(_MALFORMED, F.nvl2("text", _MALFORMED, F.lit("too long")))
+    )
 
 
 def _read_lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
@@ -210,10 +213,12 @@ def _read_lines(spark: SparkSession, paths: list[str], separator: str) -> DataFr
         .select(LOAD_ID, "block", (turns_so_far - F.col("turns")).alias("block_offset"))
     )
     in_block = Window.partitionBy(LOAD_ID, "block").orderBy("line")
-    turns_before = F.col("block_offset") + F.sum("turn").over(in_block) - F.col("turn")
+    # The two scans cut blocks alike, unless the cluster is resized between planning them.
+    offset = F.coalesce("block_offset", F.raise_error("The file's blocks have changed, run again"))
+    turns_before = offset + F.sum("turn").over(in_block) - F.col("turn")
     is_header = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
     return (
-        lines.join(blocks, [LOAD_ID, "block"])
+        lines.join(blocks, [LOAD_ID, "block"], "left")
         .withColumns({"turns_before": turns_before, "is_header": is_header})
         .where(~F.col("is_header"))
     )

@@ -16,6 +16,7 @@ TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "257"}
 @pytest.fixture
 def block_reader(spark, monkeypatch):
     monkeypatch.setattr(settings, "csv_split_bytes", lambda _: 0)
+    monkeypatch.setattr(csv_files, "BLOCK_READ_COST", 0)
     with configured(spark, TINY_BLOCKS):
         yield
 
@@ -76,11 +77,16 @@ def test_rows_name_their_file_as_the_listing_does(spark, tmp_path, either_reader
     assert ordered(rows, "file_name", "load_id") == [(file.name, file.load_id) for file in files]
 
 
-def test_a_file_of_more_than_two_partitions_is_read_in_blocks(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", "x", *["123456"] * 500)
-    for partition_size, reader in {"1k": "text", "2KB": "csv"}.items():
-        with configured(spark, {"spark.sql.files.maxPartitionBytes": partition_size}):
-            assert f"Scan {reader}" in plan_of(read(spark, tmp_path, "x"))
+@pytest.mark.parametrize(
+    "files, partition_size, reader", [(1, "1k", "text"), (1, "2KB", "csv"), (8, "1k", "csv")]
+)
+def test_only_a_large_file_that_would_hold_up_the_job_is_read_in_blocks(
+    spark, tmp_path, files, partition_size, reader
+):
+    for number in range(files):
+        write_csv(tmp_path / f"{number}.csv", "x", *["123456"] * 500)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": partition_size}):
+        assert f"Scan {reader}" in plan_of(read(spark, tmp_path, "x"))
 
 
 def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, block_reader, monkeypatch):
