@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt import settings
 from forecourt.functions.text import is_filled
 from forecourt.operators.frames import union_all
 from forecourt.operators.signatures import with_edit_patterns, with_masks, with_segments
@@ -14,6 +15,7 @@ from forecourt.session import materialize
 MAX_DISTANCE = 2
 # Edit patterns grow with the square of the length, so longer names are matched by segments.
 LONG_NAME = 40
+ROW_OVERHEAD_BYTES = 32
 
 
 def city_suggestions(addresses: DataFrame, ratio: int = 5) -> DataFrame:
@@ -87,8 +89,13 @@ def vin_matches(sales: DataFrame, visits: DataFrame) -> DataFrame:
         "unsold-vehicles",
     )
     unsold = bringers.groupBy("visit_vin").agg(F.sum("count").alias("visit_rows"))
-    near = with_masks(unsold, "visit_vin").join(with_masks(sold, "sold_vin"), "mask")
-    pairs = materialize(near.select("visit_vin", "sold_vin", "visit_rows"), "vin-pairs")
+    near = (
+        _unsold_masks(unsold)
+        .join(with_masks(sold, "sold_vin"), "mask")
+        .where(F.length("visit_vin") == F.length("sold_vin"))
+        .where(F.levenshtein("visit_vin", "sold_vin", 1) == 1)
+    )
+    pairs = materialize(near.select("visit_vin", "sold_vin", "visit_rows").distinct(), "vin-pairs")
 
     pair = ["visit_vin", "sold_vin"]
     shared = (
@@ -98,3 +105,19 @@ def vin_matches(sales: DataFrame, visits: DataFrame) -> DataFrame:
         .distinct()
     )
     return pairs.join(shared, pair, "left").fillna(False)
+
+
+def _unsold_masks(unsold: DataFrame) -> DataFrame:
+    """The masks of unsold VINs, with the cheapest join strategy that their size allows.
+
+    Spark would judge both sides by their size before each VIN becomes one row per character.
+    """
+    spark, length = unsold.sparkSession, F.octet_length("visit_vin").cast("bigint")
+    size = unsold.agg(F.sum(length * (length + ROW_OVERHEAD_BYTES))).first()[0] or 0
+    if size <= settings.broadcast_bytes(spark):
+        strategy = "broadcast"
+    elif size / settings.shuffle_partitions(spark) <= settings.partition_bytes(spark):
+        strategy = "shuffle_hash"
+    else:
+        strategy = "merge"
+    return with_masks(unsold, "visit_vin").hint(strategy)

@@ -50,16 +50,16 @@ def with_segments(rows: DataFrame, column: str, edits: int, probe: bool = False)
 
 
 def with_masks(rows: DataFrame, column: str) -> DataFrame:
-    """One row per ``mask``: the text with one character blanked out, and that position.
+    """One row per ``mask``: a hash of one position and of the text without that character.
 
-    Different texts share a mask exactly if they are equally long and differ in one character.
+    Equally long texts that differ in one character share a mask. Others do only by chance.
     """
     text, position = F.col(column), F.col("_position")
     kept = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
     return (
         rows.where(text != "")
         .withColumn("_position", F.explode(F.sequence(F.lit(1), F.length(text))))
-        .select(*rows.columns, F.concat_ws(":", position, kept).alias("mask"))
+        .select(*rows.columns, F.xxhash64(position, kept).alias("mask"))
     )
 
 

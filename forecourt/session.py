@@ -21,10 +21,16 @@ V = TypeVar("V")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
 
+# These apply unless the cluster or the caller has set them.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # Join by hashing instead of sorting when every partition of one side is measured this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+# These can only be set as a session starts.
+STARTUP = {
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job runs more than the default 100 generated classes, and streams run them repeatedly.
@@ -40,12 +46,20 @@ def build_session(
     master: str | None = None, conf: Mapping[str, str] | None = None, metastore: bool = False
 ) -> SparkSession:
     """Start a session. With ``metastore``, warehouse tables outlive the process."""
-    builder = SparkSession.builder.appName("forecourt").config(map={**DEFAULTS, **(conf or {})})
+    builder = SparkSession.builder.appName("forecourt").config(map={**STARTUP, **(conf or {})})
     if master:
         builder = builder.master(master)
     if metastore:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for name, value in unset_in(spark, DEFAULTS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def unset_in(spark: SparkSession, conf: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {name: value for name, value in conf.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager

@@ -15,11 +15,14 @@ def hot_key_min_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_MIN_ROWS, "10000"))
 
 
-def csv_split_bytes(spark: SparkSession) -> int:
-    """A CSV file of up to this size, two of Spark's input partitions, is never split."""
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
-    digits, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
-    return 2 * int(digits) * 1024 ** ["", *"kmgtp"].index(unit)
+def partition_bytes(spark: SparkSession) -> int:
+    """How much of a file Spark gives to one task where it can split the file."""
+    return _bytes(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest side of a join that may be broadcast. Negative if none may."""
+    return _bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def jdbc_url(spark: SparkSession) -> str | None:
@@ -31,3 +34,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle, before small ones are merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _bytes(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt import settings
-from forecourt.functions.csv_text import field_value, written_fields
 from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert
 from forecourt.operators.frames import union_all
 from forecourt.schemas import LOAD_ID, Table
@@ -34,6 +33,8 @@ MAX_HEADER_BYTES = 16 * 1024
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 # Loading a file in blocks takes about this many times the processor time of loading it whole.
 BLOCK_READ_COST = 2
+# A file of no more blocks than this is always read whole.
+MIN_BLOCKS = 2
 
 _PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
 _MALFORMED = "_malformed"
@@ -95,7 +96,8 @@ def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[
     its rows would go unnoticed under another ``load_id``.
     """
     even_share = sum(file.size for file in files) / settings.shuffle_partitions(spark)
-    split_above = max(settings.csv_split_bytes(spark), BLOCK_READ_COST * even_share)
+    quickly_read = MIN_BLOCKS * settings.partition_bytes(spark)
+    split_above = max(quickly_read, BLOCK_READ_COST * even_share)
     alike = defaultdict(list)
     for file in files:
         alike[read_header(spark, file), file.size > split_above].append(literal_path(file.path))
@@ -128,7 +130,8 @@ def stream_typed(
     """Watch a folder and read matching files as they land, oldest first, like :func:`read_typed`.
 
     A stream needs its schema in advance, so a file whose header is not the table's column list
-    stops the stream instead of being read into the wrong columns.
+    stops the stream instead of being read into the wrong columns. One task splits a file into
+    fields. A large file's rows are then spread over many, for the far costlier steps that follow.
     """
     header = Header(tuple(table.columns), line_ending)
     reader = (
@@ -140,8 +143,10 @@ def stream_typed(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.csv(f"{literal_path(folder.rstrip('/'))}/{name_glob}")
-    rows = _bind(records.select(_load_id(), "*"), header, table.columns)
-    return convert(_with_file_name(rows), table, fractions=True)
+    blocks = F.ceil(F.col("_metadata.file_size") / settings.partition_bytes(spark))
+    block = F.pmod(F.hash(*header.fields), blocks).alias("block")
+    spread = records.select(_load_id(), block, "*").repartition(LOAD_ID, "block")
+    return convert(_with_file_name(_bind(spread, header, table.columns)), table, fractions=True)
 
 
 def _text_schema(names: Sequence[str]) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forecourt.schemas import Table
-from forecourt.session import configured, is_single_process
+from forecourt.session import configured, is_single_process, unset_in
 from forecourt.sources.warehouse import Warehouse
 
 STATE_DEFAULTS = {
@@ -94,7 +94,6 @@ def _start(
     if is_single_process(spark):
         # Each partition has its own state store, and Spark's default of 200 swamps one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
     # A stream copies the session's settings as it starts.
-    with configured(spark, unset):
+    with configured(spark, unset_in(spark, defaults)):
         return start(writer.trigger(**trigger).option("checkpointLocation", progress))

@@ -3,7 +3,6 @@ from datetime import date, datetime
 
 import pytest
 
-from forecourt import settings
 from forecourt.schemas import ADDRESSES
 from forecourt.session import configured
 from forecourt.sources import csv_files, scans
@@ -15,7 +14,7 @@ TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "257"}
 
 @pytest.fixture
 def block_reader(spark, monkeypatch):
-    monkeypatch.setattr(settings, "csv_split_bytes", lambda _: 0)
+    monkeypatch.setattr(csv_files, "MIN_BLOCKS", 0)
     monkeypatch.setattr(csv_files, "BLOCK_READ_COST", 0)
     with configured(spark, TINY_BLOCKS):
         yield
