@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.operators.constraints import require_valid
 from forecourt.plans.customers import merge_customer_rows
-from forecourt.plans.sales import merge_corrections
+from forecourt.plans.sales import current_sales
 from forecourt.schemas import CUSTOMERS, Field, Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ def merge_sales(warehouse: Warehouse, batch: DataFrame, batch_name: str) -> None
     if warehouse.properties(CURRENT_SALES).get(LAST_BATCH) == batch_name:
         log.info("Sales batch %s is merged already", batch_name)
         return
-    merged = merge_corrections(warehouse.read(CURRENT_SALES), batch)
+    merged = current_sales(batch, warehouse.read(CURRENT_SALES)).select(*CURRENT_SALES.columns)
     size = warehouse.replace(CURRENT_SALES, merged, {LAST_BATCH: batch_name})
     log.info("Sales batch %s is merged: %d vehicles", batch_name, size)
 

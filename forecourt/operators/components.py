@@ -8,12 +8,13 @@ shrinks any graph by a constant factor on average, so a chain of ``n`` nodes tak
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from forecourt import settings
 from forecourt.operators.skew import HotKeys, hot_keys, lookup, with_group_totals
 from forecourt.session import materialize
 
@@ -36,24 +37,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges, "edges").select(F.inline(both_ways))
 
     passes: list[tuple[DataFrame, HotKeys]] = []
-    for seed in count():
-        hubs = hot_keys(edges, ["a"])
+    still_apart = F.col("group_a") != F.col("group_b")
+    smallest_hub, edges_left = settings.hot_key_min_rows(edges.sparkSession), math.inf
+    while edges_left:
+        hubs = hot_keys(edges, ["a"]) if edges_left >= smallest_hub else {}
         progress = Observation()
-        still_apart = F.col("group_a") != F.col("group_b")
-        contracted = _contract(edges.distinct(), seed, hubs)
-        contracted = materialize(
-            contracted.observe(progress, F.count_if(still_apart).alias("edges_left")), "contraction"
-        )
-        passes.append((contracted.select("a", "group_a").distinct().toDF("node", "group"), hubs))
-        if not progress.get["edges_left"]:
-            break
-        edges = contracted.where(still_apart).select("group_a", "group_b").toDF("a", "b")
+        joined = _contract(edges.distinct(), seed=len(passes), hubs=hubs)
+        joined = joined.observe(progress, F.count_if(still_apart).alias("left"))
+        joined = materialize(joined, "contraction")
+        passes.append((joined.select("a", "group_a").distinct().toDF("node", "group"), hubs))
+        edges = joined.where(still_apart).select("group_a", "group_b").toDF("a", "b")
+        edges_left = progress.get["left"]
 
     # Follow the groups back from the last pass, so that the large tables are joined only once.
     labels = passes.pop()[0].toDF("node", "component")
     for groups, hubs in reversed(passes):
-        joined = lookup(groups, labels.toDF("group", "component"), ["group"], "left", hubs)
-        labels = joined.select("node", F.coalesce("component", "group").alias("component"))
+        traced = lookup(groups, labels.toDF("group", "component"), ["group"], "left", hubs)
+        labels = traced.select("node", F.coalesce("component", "group").alias("component"))
     return labels
 
 

@@ -95,15 +95,16 @@ def drop_superseded(sales: DataFrame) -> DataFrame:
     return dated.where(~superseded.eqNullSafe(True)).select(*sales.columns)
 
 
-def merge_corrections(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge raw sales into a table of one current sale per VIN, adding up ``source_rows``.
+def current_sales(sales: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """One current sale per upper-cased VIN, with the number of ``source_rows`` behind it.
 
-    The winner is a maximum, so the result does not depend on how rows fall into batches.
+    ``earlier`` is a previous result to merge the sales into. The winner is a maximum, so it does
+    not depend on how rows fall into batches.
     """
-    incoming = with_prices(batch.dropna(subset="vin")).withColumns(
-        {"vin": F.upper("vin"), "source_rows": F.lit(1)}
+    candidates = with_prices(sales.dropna(subset="vin")).select(
+        F.upper("vin").alias("vin"), *CORRECTION_ORDER, F.lit(1).alias("source_rows")
     )
-    candidates = current.unionByName(incoming.select(*current.columns))
+    if earlier is not None:
+        candidates = candidates.unionByName(earlier)
     source_rows = F.sum("source_rows").alias("source_rows")
-    winners = greatest_per_key(candidates, ["vin"], CORRECTION_ORDER, source_rows)
-    return winners.select(*current.columns)
+    return greatest_per_key(candidates, ["vin"], CORRECTION_ORDER, source_rows)

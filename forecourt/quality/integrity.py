@@ -12,6 +12,8 @@ from forecourt.operators.constraints import Rule, clashing_keys, column_rules, c
 from forecourt.operators.conversion import parse_field
 from forecourt.operators.frames import stack_labelled
 from forecourt.operators.keyed import comparison_names, with_comparison_key
+from forecourt.operators.skew import lookup
+from forecourt.plans.sales import current_sales
 from forecourt.schemas import Table
 from forecourt.session import materialize
 
@@ -68,6 +70,21 @@ def orphans(referring: Mapping[str, DataFrame], targets: DataFrame) -> DataFrame
     )
 
 
+def visit_conflicts(sales: DataFrame, visits: DataFrame) -> DataFrame:
+    """Visits that contradict their vehicle's current sale, by their model or by an earlier date.
+
+    Either the visit carries another vehicle's VIN, or one of the two rows needs a correction.
+    """
+    sold = current_sales(sales).select("vin", F.col("model").alias("sold_model"), "invoice_date")
+    seen = visits.select("service_ticket", F.upper("vin").alias("vin"), "model", "service_date")
+    conflicts = {
+        "other_model": (fold(F.col("model")) != fold(F.col("sold_model"))).eqNullSafe(True),
+        "before_sale": (F.col("service_date") < F.col("invoice_date")).eqNullSafe(True),
+    }
+    compared = lookup(seen, sold, ["vin"]).withColumns(conflicts)
+    return compared.where(F.col("other_model") | F.col("before_sale"))
+
+
 def model_spellings(sales: DataFrame, visits: DataFrame) -> DataFrame:
     """Every spelling of a model, and the group of spellings that the marts take for one model."""
     kinds = {"sale": sales.select("model"), "visit": visits.select("model")}

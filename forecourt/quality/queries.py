@@ -48,6 +48,12 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     return stacked.select("table_name", "column_name", "missing_key", "row_count")
 
 
+def visit_sale_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Visits that name another model than their vehicle's sale, or that come before it."""
+    tables = Tables(spark, source)
+    return integrity.visit_conflicts(tables.sales, tables.visits)
+
+
 def collated_grouping(spark: SparkSession, source: str) -> DataFrame:
     """Each model spelling with the group that it falls into when case and accents are ignored."""
     tables = Tables(spark, source)

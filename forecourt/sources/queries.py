@@ -3,17 +3,36 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.errors import RejectedDataError
+from forecourt.periods import YEAR_CLOSE
+from forecourt.plans.history import entered_before, entered_since
 from forecourt.schemas import ADDRESSES
 from forecourt.session import materialize
 from forecourt.sources.jdbc import Database
 from forecourt.sources.tables import Tables
+from forecourt.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+def append_load(spark: SparkSession, source: str, close: datetime = YEAR_CLOSE) -> DataFrame:
+    """A new address table, filled by one checked load from before the close and one from since.
+
+    Each row shows its ``load_id``. A load that breaks a key or column rule adds no row.
+    """
+    addresses, warehouse = Tables(spark, source).addresses, Warehouse.scratch(spark)
+    for load, entered in {"before-close": entered_before, "since-close": entered_since}.items():
+        try:
+            warehouse.append(ADDRESSES, entered(addresses, close), load)
+        except RejectedDataError as problem:
+            log.warning("Load %s was rejected: %s", load, problem)
+    return warehouse.read_stored(ADDRESSES)
+
+
 def database_table_copy(
     spark: SparkSession, source: str, database: Database | None = None
 ) -> DataFrame:
