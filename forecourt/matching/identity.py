@@ -71,8 +71,8 @@ def _namesake_links(names: DataFrame, details: DataFrame) -> DataFrame:
     claims = materialize(lookup(shared, sizes, ["customer_id"]), "claims")
 
     by_details = F.col("details") <= F.col("namesakes") + FEW_DETAILS
-    combined = materialize(claims.where(by_details).join(details, "customer_id"), "combinations")
-    edges = star_edges(combined, "customer_id", ["name", *DETAIL])
+    combined = lookup(details, claims.where(by_details), ["customer_id"])
+    edges = star_edges(materialize(combined, "combinations"), "customer_id", ["name", *DETAIL])
     crowded = claims.where(~by_details)
     if crowded.isEmpty():
         return edges
@@ -85,14 +85,13 @@ def _namesake_links(names: DataFrame, details: DataFrame) -> DataFrame:
 
     # Each pair is checked by looking up the details of the id that has fewer, which is a.
     pairs = (
-        ends(crowded, "one")
-        .join(ends(claims, "other"), "name")
+        lookup(ends(claims, "one"), ends(crowded, "other"), ["name"])
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other")["customer_id"], F.greatest("one", "other")["customer_id"])
         .toDF("a", "b")
         .distinct()
     )
-    confirmed = pairs.join(packed("a"), "a").join(packed("b"), ["b", "detail"], "left_semi")
+    confirmed = lookup(packed("a"), pairs, ["a"]).join(packed("b"), ["b", "detail"], "left_semi")
     return edges.union(confirmed.select("a", "b"))
 
 

@@ -19,7 +19,7 @@ from forecourt.operators.constraints import (
 from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert, parse_field
 from forecourt.operators.frames import union_all
 from forecourt.operators.keyed import comparison_key
-from forecourt.operators.skew import hot_keys, with_group_totals
+from forecourt.operators.skew import hot_keys, lookup, with_group_totals
 from forecourt.schemas import ADDRESSES, Table
 from forecourt.session import materialize
 
@@ -147,7 +147,9 @@ def classify_addresses(rows: DataFrame, stored: DataFrame) -> DataFrame:
     nearby = stored.where(F.col("id").between(F.lit(least), F.lit(greatest)))
     contested = materialize(clashing_keys(valid, ADDRESSES, nearby), "contested")
 
-    claims = valid.unionByName(nearby, allowMissingColumns=True).join(contested, "id", "left_semi")
+    hot = hot_keys(valid, ["id"])
+    claims = valid.unionByName(nearby, allowMissingColumns=True)
+    claims = lookup(claims, contested, ["id"], "left_semi", hot)
     # The numbers tell identical copies apart. Writing them down keeps them stable.
     claims = materialize(claims.withColumn("row_no", F.monotonically_increasing_id()), "claims")
     values = F.struct(*FIRST_ROW_ORDER[1:])
@@ -158,11 +160,11 @@ def classify_addresses(rows: DataFrame, stored: DataFrame) -> DataFrame:
         .when(values.eqNullSafe(F.col("holder.values")), "replay")
         .otherwise("conflict")
     )
-    settled = with_group_totals(claims, ["id"], {"holder": holder}).where(F.isnotnull("invalid"))
+    settled = with_group_totals(claims, ["id"], {"holder": holder}, hot)
     groups = [
         (rows.where("invalid"), F.lit("invalid")),
-        (valid.join(contested, "id", "left_anti"), F.lit("loaded")),
-        (settled, outcome),
+        (lookup(valid, contested, ["id"], "left_anti", hot), F.lit("loaded")),
+        (settled.where(F.isnotnull("invalid")), outcome),
     ]
     return union_all(group.select(*rows.columns, its.alias("outcome")) for group, its in groups)
 

@@ -1,8 +1,7 @@
 """Audits of delivered CSV files, from an inventory of files and their unparsed records.
 
 ``files`` has ``file_id``, ``folder``, ``file_name`` and ``header_line``. ``records`` has
-``record_id``, ``file_id`` and ``record_text``. The joins between them are between plain scans,
-so Spark broadcasts the inventory while it is small and splits a large file's records if not.
+``record_id``, ``file_id`` and ``record_text``.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.csv_text import field_value, header_names, written_fields
 from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert, inferred_type
+from forecourt.operators.skew import lookup
 from forecourt.schemas import ADDRESSES, EXPORTS, Field, Table
 
 BAD_RECORDS = Table(
@@ -106,4 +106,4 @@ def _csv_files(files: DataFrame) -> DataFrame:
 def _split_records(files: DataFrame, records: DataFrame) -> DataFrame:
     # Behind a generator the split is computed once, however many filters use its result.
     fields = F.explode(F.array(written_fields(F.col("record_text"))))
-    return records.join(files, "file_id").withColumn("fields", fields)
+    return lookup(records, files, ["file_id"]).withColumn("fields", fields)

@@ -27,8 +27,7 @@ def key_violations(rows: DataFrame, table: Table, stored: DataFrame | None = Non
     key = comparison_names(table)
     offending = materialize(clashing_keys(rows, table, stored), "offending-keys")
     return (
-        with_comparison_key(rows, table)
-        .join(offending.toDF(*key, "already_stored"), key)
+        lookup(with_comparison_key(rows, table), offending.toDF(*key, "already_stored"), key)
         .groupBy(*key, "already_stored", *table.columns)
         .count()
         .groupBy(*key, "already_stored")

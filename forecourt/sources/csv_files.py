@@ -144,7 +144,8 @@ def stream_typed(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     records = reader.csv(f"{literal_path(folder.rstrip('/'))}/{name_glob}")
     blocks = F.ceil(F.col("_metadata.file_size") / settings.partition_bytes(spark))
-    block = F.pmod(F.hash(*header.fields), blocks).alias("block")
+    # Seeded and straight after the scan, these draws repeat if a lost task runs again.
+    block = F.floor(F.rand(seed=0) * blocks).alias("block")
     spread = records.select(_load_id(), block, "*").repartition(LOAD_ID, "block")
     return convert(_with_file_name(_bind(spread, header, table.columns)), table, fractions=True)
 
