@@ -27,16 +27,15 @@ def read_documents(spark: SparkSession, source: str) -> DataFrame:
     return docs
 
 
-def rank(doc_id: Column | str = "doc_id") -> Column:
+def rank() -> Column:
     """A document's place in the corpus: its id, with null last."""
-    return F.coalesce(doc_id, F.lit(LAST_RANK))
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_RANK))
 
 
-def row_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
+def row_key() -> Column:
     """Tells rows apart even where ids repeat or are null, and orders them by rank."""
-    return F.named_struct(
-        F.lit("rank"), rank(doc_id), F.lit("doc_id"), doc_id, F.lit("text_hash"), F.xxhash64(text)
-    )
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(rank().alias("rank"), doc_id, F.xxhash64("text").alias("text_hash"))
 
 
 def carried(docs: DataFrame, **working: Column) -> DataFrame:

@@ -10,14 +10,39 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_contamination
 from forecourt.llm.documents import read_documents
-from forecourt.llm.expressions import or_empty
+from forecourt.llm.expressions import SPACE, or_empty
 from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.mixing import cyclic_weights, plan_mix
+from forecourt.llm.near_duplicates import Similarity, group_near_duplicates
 from forecourt.llm.quality_rules import judge_documents
 from forecourt.llm.sharding import assign_shards
+from forecourt.llm.substring_dedup import remove_repeated_passages
+from forecourt.llm.suffix_dedup import remove_repeated_bytes
+from forecourt.llm.warc.archives import archive_pages, restore_pages
+from forecourt.session import scratch_folder
 from forecourt.sources.tables import Tables
 
 SHARDS = 16
+_IRREGULAR_SPACE = rf"{SPACE}{{2,}}|[\x09-\x0D]"
+
+
+def repeated_bytes(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, what is left without the 50-byte strings that an earlier document holds."""
+    return remove_repeated_bytes(Tables(spark, source).read("documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, what is left without the 50-word windows that an earlier document holds."""
+    kept_words = F.trim(F.regexp_replace(or_empty(F.col("text")), _IRREGULAR_SPACE, " "))
+    return remove_repeated_passages(Tables(spark, source).read("documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
@@ -71,5 +96,18 @@ def repeated_lines(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Per document, the earliest document that links of similarity 0.85 lead to."""
+    return group_near_duplicates(read_documents(spark, source), Similarity(threshold=0.85))
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Per page, its record as read back from newly written web archives."""
+    folder = scratch_folder(spark, "archives")
+    archive_pages(Tables(spark, source).read("pages"), folder)
+    columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return restore_pages(spark, folder).select(*columns)
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_documents(spark, source).select("doc_id", "text")
