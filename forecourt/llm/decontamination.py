@@ -14,7 +14,13 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.documents import carried, materialize_with_total, restored, row_key
+from forecourt.llm.documents import (
+    carried,
+    materialize_with_total,
+    never_broadcast,
+    restored,
+    row_key,
+)
 from forecourt.llm.expressions import (
     covered,
     hash_part,
@@ -68,7 +74,7 @@ def find_contamination(
         return F.coalesce(name, F.array().cast(found.schema[name].dataType))
 
     n_words = F.size(words_of(F.col("text"), _TOKEN_OF_ANY_CASE)).cast("long")
-    rows = carried(docs, key=row_key(), n_words=n_words).join(found, "key", "left")
+    rows = carried(docs, key=row_key(), n_words=n_words).join(never_broadcast(found), "key", "left")
     results = {
         "n_words": F.col("n_words"),
         "n_hit": covered(or_none("spans")),
@@ -84,7 +90,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, unchanged, in which :func:`find_contamination` finds nothing."""
     hits = shared_windows(docs, benchmark, window_words, gram_words)
-    leaking = materialize(hits.select("key").distinct(), "leaks")
+    leaking = never_broadcast(materialize(hits.select("key").distinct(), "leaks"))
     return restored(carried(docs, key=row_key()).join(leaking, "key", "left_anti"))
 
 

@@ -61,6 +61,11 @@ def restored(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Da
     return rows.select(*columns, *[column.alias(name) for name, column in unplaced.items()])
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus. Spark would go by its compressed size."""
+    return rows.hint("merge")
+
+
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that filters on it cannot be pushed down and evaluate it again."""
     return rows.withColumn(name, F.explode(F.array(value)))
