@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt import settings
-from forecourt.llm.documents import carried, carried_column, restored, row_key
+from forecourt.llm.documents import carried, carried_column, never_broadcast, restored, row_key
 from forecourt.llm.expressions import SPACE, WORD, word_count, words_of
 from forecourt.session import materialize
 
@@ -47,7 +47,8 @@ class Mix:
         """
         key = F.struct(row_key().alias("key"), "source")
         uses = self._uses().select(F.struct("key", "source").alias("planned"), "size", "n_words")
-        rows = carried(docs, planned=key).dropDuplicates(["planned"]).join(uses, "planned")
+        rows = carried(docs, planned=key).dropDuplicates(["planned"])
+        rows = rows.join(never_broadcast(uses), "planned")
         text = carried_column("text")
         opening = F.slice(words_of(text, f"{WORD}{SPACE}*"), 1, F.col("n_words").cast("int"))
         is_cut = F.col("n_words") < F.col("size")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import settings
+from forecourt.llm.documents import never_broadcast
 from forecourt.llm.expressions import or_empty
 from forecourt.llm.warc.source import WarcDataSource
 from forecourt.operators.skew import lookup, with_group_totals
@@ -74,7 +75,7 @@ def archive_pages(
         PAGE_ID_HEADER: F.col("key.id").cast("string"),
         "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
     }
-    records = pages.join(materialize(revisits, "revisits"), "key", "left").select(
+    records = pages.join(never_broadcast(revisits), "key", "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id().alias("record_id"),
         F.lit(date).alias("date"),
