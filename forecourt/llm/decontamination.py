@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.documents import (
     carried,
+    evaluated_once,
     materialize_with_total,
     never_broadcast,
     restored,
@@ -25,18 +26,18 @@ from forecourt.llm.expressions import (
     covered,
     hash_part,
     let,
+    matches_of,
     merged_spans,
-    placed_hashes,
+    placed_hash,
     position_part,
     window_starts,
-    words_of,
 )
+from forecourt.operators.frames import union_all
 from forecourt.operators.skew import lookup
 from forecourt.session import materialize
 
-# Runs of digits, lower-case ASCII letters and anything beyond ASCII.
-TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TOKEN_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of digits, ASCII letters and anything beyond ASCII.
+TOKEN = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 # At about 60 bytes each. The fingerprints of a larger benchmark are joined by a shuffle.
 MAX_BROADCAST_EXTENSIONS = 1_000_000
@@ -73,7 +74,7 @@ def find_contamination(
     def or_none(name: str) -> Column:
         return F.coalesce(name, F.array().cast(found.schema[name].dataType))
 
-    n_words = F.size(words_of(F.col("text"), _TOKEN_OF_ANY_CASE)).cast("long")
+    n_words = F.size(matches_of(F.col("text"), TOKEN)).cast("long")
     rows = carried(docs, key=row_key(), n_words=n_words).join(never_broadcast(found), "key", "left")
     results = {
         "n_words": F.col("n_words"),
@@ -108,27 +109,52 @@ def shared_windows(
     spans = dict(windows.groupBy(gram).agg(F.min(F.size("words"))).collect())
     spans = spans or {gram_words: window_words}
 
-    candidates = _extend_hits(docs, _extensions(windows, gram, spans), spans, window_words)
-    wanted = windows.select(F.array_join("words", " ").alias("window"), "item_id")
+    texts = docs.select(row_key().alias("key"), matches_of(F.col("text"), TOKEN).alias("words"))
+    candidates = union_all(
+        _extend_hits(
+            winnow(texts, k, span), _extensions(windows.where(gram == k), k, span), window_words
+        )
+        for k, span in spans.items()
+    )
+    wanted = windows.select(_spelled(F.col("words")).alias("window"), "item_id")
     return lookup(materialize(candidates, "candidate-windows"), wanted, ["window"]).drop("window")
 
 
-def winnow(words: Column, gram: int, span: int) -> Column:
-    """The least k-gram hash of every ``span`` consecutive words, each once, with its position."""
+def winnow(rows: DataFrame, gram: int, span: int) -> DataFrame:
+    """The least k-gram hash of every ``span`` consecutive ``words``, each once.
 
-    def minima(hashes: Column) -> Column:
-        def least(start: Column) -> Column:
-            choices = [hashes[start + step] for step in range(span - gram + 1)]
-            return F.least(*choices) if len(choices) > 1 else choices[0]
+    Adds ``fingerprint`` and its ``position``. There is a row per window until repeats are dropped,
+    which keeps all of this in one generated loop where array functions would be interpreted.
+    """
+    start, n_grams = F.col("window_start"), span - gram + 1
 
-        return F.array_distinct(F.transform(window_starts(hashes, span - gram + 1), least))
+    def placed(step: int) -> Column:
+        content = F.xxhash64(*[F.get("hashes", start + (step + word)) for word in range(gram)])
+        return placed_hash(content, start + step)
 
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return let(let(word_hashes, lambda hashed: placed_hashes(hashed, gram)), minima)
+    def least(steps: range) -> Column:
+        hashes = [F.col(f"gram_{step + 1}") for step in steps]
+        return F.least(*hashes) if len(hashes) > 1 else hashes[0]
 
+    chosen, chosen_before = least(range(n_grams)), least(range(-1, n_grams - 1))
+    return (
+        # Fingerprints only nominate windows, so they may ignore all case and not just ASCII's.
+        rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+        .withColumn("window_start", F.explode(window_starts(F.col("hashes"), span)))
+        .withColumns({f"gram_{step + 1}": placed(step) for step in range(-1, n_grams)})
+        .transform(evaluated_once, "choices", F.array(chosen, chosen_before))
+        .where("window_start = 0 OR choices[0] != choices[1]")
+        .select(
+            *rows.columns,
+            "window_start",
+            hash_part(F.col("choices")[0]).alias("fingerprint"),
+            position_part(F.col("choices")[0]).alias("position"),
+        )
+    )
 
-def _tokens(text: str) -> Column:
-    return words_of(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), TOKEN)
+
+def _spelled(words: Column) -> Column:
+    return F.translate(F.array_join(words, " "), string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -136,20 +162,17 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         width = F.greatest(F.least(F.size(words), F.lit(window_words)), F.lit(1))
         return F.transform(window_starts(words, width), lambda i: F.slice(words, i + 1, width))
 
-    listed = F.explode(let(_tokens("text"), windows)).alias("words")
+    listed = F.explode(let(matches_of(F.col("text"), TOKEN), windows)).alias("words")
     return benchmark.select("item_id", listed).distinct()
 
 
-def _extensions(windows: DataFrame, gram: Column, spans: dict[int, int]) -> DataFrame:
-    """For each fingerprint of the items, how far before it windows start and how long they are."""
-    selected = F.coalesce(
-        *[F.when(gram == k, winnow(F.col("words"), k, span)[0]) for k, span in spans.items()]
-    )
-    placed = F.col("selected")
-    extension = F.struct(position_part(placed).alias("lead"), F.size("words").alias("length"))
+def _extensions(windows: DataFrame, gram: int, span: int) -> DataFrame:
+    """For each fingerprint of the windows, how far before it they start and how long they are."""
+    extension = F.struct(F.col("position").alias("lead"), F.size("words").alias("length"))
     extensions, count = materialize_with_total(
-        windows.withColumn("selected", selected)
-        .groupBy(hash_part(placed).alias("fingerprint"))
+        winnow(windows.select("words"), gram, span)
+        .where("window_start = 0")
+        .groupBy("fingerprint")
         .agg(F.collect_set(extension).alias("extensions")),
         "item-fingerprints",
         F.size("extensions"),
@@ -157,33 +180,17 @@ def _extensions(windows: DataFrame, gram: Column, spans: dict[int, int]) -> Data
     return F.broadcast(extensions) if count <= MAX_BROADCAST_EXTENSIONS else extensions
 
 
-def _extend_hits(
-    docs: DataFrame, extensions: DataFrame, spans: dict[int, int], window_words: int
-) -> DataFrame:
+def _extend_hits(fingerprints: DataFrame, extensions: DataFrame, window_words: int) -> DataFrame:
     """The windows of the documents that lie around a fingerprint as some item's window does."""
-    selected = F.concat(*[winnow(F.col("words"), gram, span) for gram, span in spans.items()])
-    position = position_part(F.col("placed"))
-    reach = max(span - gram for gram, span in spans.items())
-    context_start = F.greatest(position - reach, F.lit(0))
-    fingerprints = (
-        docs.select(row_key().alias("key"), _tokens("text").alias("words"))
-        .withColumn("selected", selected)
-        # A plain explode would add a filter for empty arrays, which would winnow a second time.
-        .withColumn("placed", F.explode_outer("selected"))
-        .select(
-            "key",
-            hash_part(F.col("placed")).alias("fingerprint"),
-            position.alias("position"),
-            context_start.alias("context_start"),
-            F.slice("words", context_start + 1, reach + window_words).alias("context"),
-        )
-    )
+    # Only the words near a fingerprint go along, in case the join has to shuffle.
+    context_start = F.greatest(F.col("position") - window_words + 1, F.lit(0))
+    context = F.slice("words", context_start + 1, 2 * window_words - 1).alias("context")
     start = F.col("position") - F.col("lead")
-    words = F.slice("context", start - F.col("context_start") + 1, F.col("length"))
+    words = F.slice("context", start - context_start + 1, F.col("length"))
     return (
-        fingerprints.join(extensions, "fingerprint")
+        fingerprints.select("key", "fingerprint", "position", context)
+        .join(extensions, "fingerprint")
         .select("*", F.inline("extensions"))
-        .where(start >= 0)
-        .where(start + F.col("length") <= F.col("context_start") + F.size("context"))
-        .select("key", start.alias("start"), "length", F.array_join(words, " ").alias("window"))
+        .where((start >= 0) & (start + F.col("length") <= context_start + F.size("context")))
+        .select("key", start.alias("start"), "length", _spelled(words).alias("window"))
     )

@@ -27,11 +27,18 @@ def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    """The matches of ``pattern``, by default the runs between ASCII white space."""
+def matches_of(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), F.lit(0))
 
 
+def words_of(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting at one character is quicker than a pattern."""
+    spaced = or_empty(text)
+    for other_space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(other_space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def word_count(text: Column) -> Column:
     return F.size(words_of(text)).cast("long")
 
@@ -52,17 +59,12 @@ def window_starts(items: Column, width: int | Column) -> Column:
     return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def placed_hashes(items: Column, width: int) -> Column:
-    """One long per window: its hash in the high bits, its position in the low ones.
+def placed_hash(content_hash: Column, position: Column) -> Column:
+    """One long with a hash in its high bits and a position in its low ones.
 
-    Ordering them orders by hash, and equal hashes from left to right.
+    Ordering such longs orders by hash, and equal hashes from left to right.
     """
-
-    def placed(start: Column) -> Column:
-        content = F.xxhash64(*[items[start + step] for step in range(width)])
-        return F.shiftleft(content, POSITION_BITS).bitwiseOR(start)
-
-    return F.transform(window_starts(items, width), placed)
+    return F.shiftleft(content_hash, POSITION_BITS).bitwiseOR(position)
 
 
 def hash_part(placed: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt import settings
 from forecourt.llm.documents import carried, carried_column, never_broadcast, restored, row_key
-from forecourt.llm.expressions import SPACE, WORD, word_count, words_of
+from forecourt.llm.expressions import SPACE, WORD, matches_of, word_count
 from forecourt.session import materialize
 
 LANES_PER_PARTITION = 4
@@ -50,7 +50,7 @@ class Mix:
         rows = carried(docs, planned=key).dropDuplicates(["planned"])
         rows = rows.join(never_broadcast(uses), "planned")
         text = carried_column("text")
-        opening = F.slice(words_of(text, f"{WORD}{SPACE}*"), 1, F.col("n_words").cast("int"))
+        opening = F.slice(matches_of(text, f"{WORD}{SPACE}*"), 1, F.col("n_words").cast("int"))
         is_cut = F.col("n_words") < F.col("size")
         return restored(rows, {"text": F.when(is_cut, F.array_join(opening, "")).otherwise(text)})
 

@@ -20,8 +20,9 @@ from forecourt.llm.expressions import (
     lines_of,
     merged_spans,
     or_empty,
-    placed_hashes,
+    placed_hash,
     position_part,
+    window_starts,
     word_count,
     words_of,
 )
@@ -118,6 +119,7 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     - ``punctuation``: no sentence ends in its second half, or it is strewn with marks.
     """
     length = F.length(line).cast("long")
+    is_short = length <= rules.max_boilerplate_chars
     is_menu = let(
         F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
         lambda n: (n >= 2) & (word_count(line) - n <= rules.max_menu_item_words * (n + 1)),
@@ -130,8 +132,8 @@ def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
         lambda n: (n > 3) & (100 * n > rules.max_mark_percent * length),
     )
     fault = (
-        F.when(is_menu | line.rlike(_MENU_LABEL), "navigation")
-        .when((length <= rules.max_boilerplate_chars) & has_phrase, "boilerplate")
+        F.when(is_menu | is_short & line.rlike(_MENU_LABEL), "navigation")
+        .when(is_short & has_phrase, "boilerplate")
         .when(is_unfinished | is_strewn, "punctuation")
     )
     return F.when(line.rlike(WORD), fault)
@@ -167,12 +169,17 @@ def _measures(text: Column) -> Column:
 def _repeated_windows(words: Column) -> Column:
     """Where the windows start that occur twice. Hashes find the suspects, and words decide."""
 
+    def window_at(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WORDS)]
+
+    def hashed(start: Column) -> Column:
+        return placed_hash(F.hash(*window_at(start)).cast("long"), start)
+
     def spelled(placed: Column) -> Column:
         start = position_part(placed)
-        window = F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WORDS)])
-        return F.struct(window.alias("window"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("window"), start.alias("start"))
 
-    suspects = _with_twins(placed_hashes(words, REPEAT_WORDS), hash_part)
+    suspects = _with_twins(F.transform(window_starts(words, REPEAT_WORDS), hashed), hash_part)
     return _with_twins(F.transform(suspects, spelled), lambda found: found["window"])["start"]
 
 
