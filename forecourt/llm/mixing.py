@@ -93,7 +93,7 @@ def plan_mix(
     max_block_words: int = 2048,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of ``budget_share`` times the words of ``docs`` (``doc_id``, ``text``, ``source``).
+    """Plan a mix of ``budget_share`` times the words of ``docs``, which need a ``source``.
 
     ``weights`` has a ``weight`` per ``source``. A null source is a source like any other, repeated
     weights add up, and a source without a positive weight is not used. No target exceeds
@@ -104,7 +104,7 @@ def plan_mix(
     quotients go to the source that sorts first. The plan depends only on the rows and the seed.
     """
     if min(max_epochs, shards, max_block_words) < 1 or budget_share < 0:
-        raise ValueError("Epochs, shards and block size must be positive, and the budget at least 0")
+        raise ValueError("Epochs, shards and block size must be at least 1, the budget at least 0")
     n_lanes = LANES_PER_PARTITION * settings.shuffle_partitions(docs.sparkSession)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 32)
     sized = materialize(

@@ -54,8 +54,8 @@ def _open_neighbourhoods(pairs: DataFrame, confirmed: DataFrame, hot_hubs: HotKe
 
     Members with the same ``known`` are connected already, through the best hub that they match.
     """
-    best = F.max(F.struct("typicality", "hub"))["hub"]
-    labels = confirmed.groupBy("set_id").agg(best.alias("label"), F.collect_set("hub").alias("hubs"))
+    best = F.max(F.struct("typicality", "hub"))["hub"].alias("label")
+    labels = confirmed.groupBy("set_id").agg(best, F.collect_set("hub").alias("hubs"))
     hub_labels = labels.select("set_id", "label").toDF("hub", "hub_label")
     members = lookup(pairs.join(labels, "set_id", "left"), hub_labels, ["hub"], "left", hot_hubs)
 

@@ -15,7 +15,7 @@ from itertools import chain, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow import fs
 from pyspark.sql import datasource as ds
 
 from forecourt.llm.warc.records import (
@@ -145,11 +145,11 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _stretches(self, system: pa.fs.FileSystem, root: str) -> Iterator[Stretch]:
+    def _stretches(self, system: fs.FileSystem, root: str) -> Iterator[Stretch]:
         if system.get_file_info(root).is_file:
             listed = system.get_file_info([root, root + SPLITS_ENDING])
         else:
-            listed = system.get_file_info(pa.fs.FileSelector(root, recursive=True))
+            listed = system.get_file_info(fs.FileSelector(root, recursive=True))
         sizes = {info.path: info.size for info in listed if info.is_file}
         for file, size in sorted(sizes.items()):
             if file != root and not file.endswith(ARCHIVE_ENDINGS):
@@ -163,7 +163,7 @@ class WarcReader(ds.DataSourceReader):
                             cuts.append(offset)
             yield from (Stretch(file, start, end) for start, end in pairwise([*cuts, size]))
 
-    def _rows(self, system: pa.fs.FileSystem, stretch: Stretch) -> Iterator[dict]:
+    def _rows(self, system: fs.FileSystem, stretch: Stretch) -> Iterator[dict]:
         with io.BufferedReader(system.open_input_file(stretch.file), 2**20) as file:
             try:
                 for record in scan_records(file, stretch.start, stretch.end):
@@ -210,7 +210,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         for file in chain.from_iterable(message.files for message in messages):
             system.move(file + _UNFINISHED_ENDING, file)
 
-    def _fill(self, system: pa.fs.FileSystem, file: str, records: Iterator[bytes]) -> None:
+    def _fill(self, system: fs.FileSystem, file: str, records: Iterator[bytes]) -> None:
         splits, size = [0], 0
         with system.open_output_stream(file + _UNFINISHED_ENDING, buffer_size=2**20) as archive:
             for record in records:
@@ -234,11 +234,11 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return encode_record(headers, opening + (row.get("payload") or b""), self._compress)
 
 
-def _file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
+def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and location of a path as Hadoop would write it."""
     if path.startswith("file:") or "://" not in path:
-        return pa.fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path).rstrip("/")
-    return pa.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path).rstrip("/"))
+        return fs.LocalFileSystem(), re.sub(r"^file:/+", "/", path).rstrip("/")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path).rstrip("/"))
 
 
 def _is_http(content_type: str | None) -> bool:

@@ -24,7 +24,8 @@ def measured(text) -> tuple:
 
 def test_measures_equal_brute_force(spark):
     texts = [prose(n, 40 + 5 * n, vocabulary=2 + n // 2) for n in range(30)]
-    texts += [prose(1, 49), prose(1, 50), "a\n\n \n \na\na\r\n#*$%&|<>!", "a b c " * 10 + prose(2, 30)]
+    texts += [prose(1, 49), prose(1, 50), "a\n\n \n \na\na\r\n#*$%&|<>!"]
+    texts += ["a b c " * 10 + prose(2, 30)]
     rows = list(enumerate(texts)) + odd_rows()
     expected = Counter((doc_id, *measured(text)) for doc_id, text in rows)
     assert results(judge_documents(documents(spark, rows)), "doc_id", *MEASURES) == expected
