@@ -6,7 +6,7 @@ factors are shared by all types, since rare types are too noisy to have their ow
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +15,10 @@ from forecourt.session import materialize
 
 # A year of whole weeks, so that weekdays cancel out of yearly means and of the trend.
 YEAR = 364
-HISTORY_DAYS = 4 * YEAR
-TREND_DAYS = 2 * YEAR
-# A shorter history than this gives a flat trend.
-MIN_TREND_DAYS = 91
+# Every day counts towards the trend, with a weight that halves over this many days.
+HALF_LIFE_DAYS = YEAR
+# The slope is halved where the days behind it have this spread, so a short history is nearly flat.
+SLOPE_PRIOR_DAYS = 30
 # Added to both sides of a factor, to pull one that rests on few visits towards 1.
 PRIOR_VISITS = 10
 
@@ -59,11 +59,10 @@ def _every_day(counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """A row for each type with a history and each day, days without visits included."""
     history = counts.where(F.col("service_date") < first_day)
     opened = history.agg(F.min("service_date")).scalar()
-    start = F.greatest(opened, F.lit(first_day - timedelta(HISTORY_DAYS)))
     return (
         history.select("service_type")
         .distinct()
-        .withColumn("days", F.sequence(start, F.lit(last_day)))
+        .withColumn("days", F.sequence(opened, F.lit(last_day)))
         .select("service_type", F.explode("days").alias("service_date"))
         .join(counts, ["service_type", "service_date"], "left")
         .fillna(0, ["visits"])
@@ -78,10 +77,14 @@ def _every_day(counts: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 
 def _trend() -> Column:
-    """The straight line through the type's recent counts, once the season is taken out."""
-    own_type, day_no = Window.partitionBy("service_type"), F.col("day_no")
-    recent = F.when(day_no.between(-TREND_DAYS, -1), F.col("visits") / F.col("season"))
-    line = F.regr_intercept(recent, day_no).over(own_type)
-    line += F.regr_slope(recent, day_no).over(own_type) * day_no
-    is_long_enough = F.count(recent).over(own_type) >= MIN_TREND_DAYS
-    return F.when(is_long_enough, line).otherwise(F.avg(recent).over(own_type))
+    """The weighted straight line through all the type's counts, once the season is taken out."""
+    own_type, day = Window.partitionBy("service_type"), F.col("day_no").cast("double")
+    weight = F.when(day < 0, 2 ** (day / HALF_LIFE_DAYS))
+    level = F.col("visits") / F.col("season")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(own_type) / F.sum(weight).over(own_type)
+
+    spread = mean(day * day) - mean(day) ** 2
+    slope = (mean(day * level) - mean(day) * mean(level)) / (spread + SLOPE_PRIOR_DAYS**2)
+    return mean(level) + slope * (day - mean(day))

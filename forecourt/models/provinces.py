@@ -29,6 +29,9 @@ RUN_LENGTHS = (4, 7)
 VOICES = {"any": 0.001, "run": 1.0, "word": 5.0, "pair": 40.0, "text": 100.0}
 # Reliability is raised to this power, so that clues shared by several provinces hardly count.
 SHARPNESS = 4
+# Where slashes part a text, the first place is mostly where the customer lives. Clues from later
+# parts count this much, in training and in voting.
+LATER_PART_WEIGHT = 0.1
 
 
 def fit_provinces(addresses: DataFrame) -> DataFrame:
@@ -38,7 +41,8 @@ def fit_provinces(addresses: DataFrame) -> DataFrame:
         .groupBy("city", "province")
         .count()
     )
-    votes = _with_clues(pairs).groupBy("clue", "province").agg(F.sum("count").alias("rows"))
+    weighted_rows = F.sum(F.col("count") * F.col("weight")).alias("rows")
+    votes = _with_clues(pairs).groupBy("clue", "province").agg(weighted_rows)
     winners = greatest_per_key(votes, ["clue"], ["rows", "province"], F.sum("rows").alias("seen"))
     reliability = F.col("rows") / (F.col("seen") + 1)
     return winners.select("clue", "province", reliability.alias("reliability"))
@@ -47,7 +51,7 @@ def fit_provinces(addresses: DataFrame) -> DataFrame:
 def predict_provinces(cities: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_province`` and a 0 to 1 ``confidence`` to distinct rows with a ``city``."""
     voice = F.coalesce(*[F.when(F.col("clue").startswith(k), v) for k, v in VOICES.items()])
-    vote = voice * F.col("reliability") ** SHARPNESS
+    vote = voice * F.col("weight") * F.col("reliability") ** SHARPNESS
     tallies = (
         lookup(_with_clues(cities), model, ["clue"], "left")
         .groupBy(*cities.columns, "province")
@@ -63,9 +67,8 @@ def predict_provinces(cities: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _with_clues(rows: DataFrame) -> DataFrame:
-    # Where a value names two places, the first is where the customer lives.
-    place = fold(F.substring_index("city", "/", 1))
-    words = F.regexp_extract_all(place, F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """One row per ``clue`` of each part of the city text, with the part's ``weight``."""
+    words = F.regexp_extract_all(fold(F.col("_part")), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
     def tagged(kind: str, values: Column) -> Column:
         return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
@@ -91,5 +94,7 @@ def _with_clues(rows: DataFrame) -> DataFrame:
         tagged("word", F.col("_words")),
         tagged("run", F.flatten(F.transform("_words", all_runs))),
     )
-    worded = rows.withColumn("_words", words)
-    return worded.select(*rows.columns, F.explode(F.array_distinct(clues)).alias("clue"))
+    parts = rows.select("*", F.posexplode(F.split("city", "/")).alias("_number", "_part"))
+    weight = F.when(F.col("_number") == 0, 1.0).otherwise(LATER_PART_WEIGHT).alias("weight")
+    worded = parts.withColumn("_words", words)
+    return worded.select(*rows.columns, weight, F.explode(F.array_distinct(clues)).alias("clue"))

@@ -156,6 +156,40 @@ def test_the_forecast_ignores_the_period_that_it_forecasts(spark, history_days):
     ]
 
 
+def test_the_oldest_visits_still_shape_the_forecast(spark, source):
+    def total(visits):
+        forecast = demand.forecast_visits(visits, NEW_YEAR, date(2026, 4, 30))
+        return forecast.agg(F.sum("forecast_visits")).first()[0]
+
+    visits = Tables(spark, source).visits
+    more_in_2020 = visits.union(visits.where("year(service_date) = 2020"))
+    assert total(more_in_2020) != pytest.approx(total(visits), rel=1e-4)
+
+
+def test_a_city_is_found_behind_a_slash_but_the_first_place_wins(spark):
+    known = [("MEDAN", "SUMUT"), ("KAB BOGOR", "JABAR"), ("KAB DELI", "SUMUT"), ("BOGOR", "JABAR")]
+    training = small_table(spark, known * 30 + known[1:2] * 9, "city string, province string")
+    cities = small_table(spark, zip(["BOGOR / MEDAN", "KAB/KOTA MEDAN"]), "city string")
+    predicted = provinces.predict_provinces(cities, provinces.fit_provinces(training))
+    assert [row[1] for row in ordered(predicted)] == ["JABAR", "SUMUT"]
+
+
+def test_held_out_cities_are_placed_with_a_title_or_second_place_beside_them(spark, source):
+    known = Tables(spark, source).addresses.where("city != '' AND province != ''")
+    held_out = ordered(known.where("id % 5 = 0"), "id", "city", "province")
+    cases = [
+        (form, text, province)
+        for (_, city, province), (_, other, _) in zip(held_out, reversed(held_out))
+        for form, text in enumerate([city, f"KAB/KOTA {city}", f"{city} / {other}"])
+    ]
+    cities = small_table(spark, zip({text for _, text, _ in cases}), "city string")
+    model = provinces.fit_provinces(known.where("id % 5 != 0"))
+    predicted = {row[0]: row[1] for row in provinces.predict_provinces(cities, model).collect()}
+    for wanted in range(3):
+        is_right = [predicted[text] == true for form, text, true in cases if form == wanted]
+        assert np.mean(is_right) > 0.8
+
+
 def test_provinces_of_new_files_are_predicted_nine_times_in_ten(spark, source, exact):
     rows = queries.province_from_city(spark, source).collect()
     assert all(0 <= row.confidence <= 1 for row in rows)
