@@ -1,16 +1,20 @@
 """Scoring customers who are probably one person although their details differ slightly.
 
-Two customers are compared if they agree exactly on one detail and nearly on another:
-
-====================  ==========================================================
-same birth date       name with one typing error, or one word added or replaced
-same street line      the same kind of name
-same name             birth date with one digit changed, or day and month swapped
-same name             street line with one word added or replaced
-====================  ==========================================================
-
-Everyone who meets in this way is compared with the least id among them instead of with each
-other. A person with ``n`` registrations thus gives about ``n`` pairs that connect them all.
+Names are close after one typing error or one added word, birth dates after one changed digit or
+with day and month swapped, and street lines after one added or replaced word. Any street that a
+customer has had counts. With the weights below, a pair scores 0.5 or more in just these cases:
+
+==================  ==============================================================
+same birth date     a same or close name
+same name           a close birth date
+same street line    a same or close name, and a close or unknown birth date
+same name           a close street line, and an unknown birth date
+==================  ==============================================================
+
+Each case becomes blocks, keyed by signatures of all the details that it depends on. Within a
+block, whether two members match depends only on their two kinds. So a member is paired with the
+least id of every kind that it matches, and these few pairs connect exactly the customers that all
+matching pairs would. A person with ``n`` registrations gives about ``n`` pairs.
 """
 
 from __future__ import annotations
@@ -33,19 +37,29 @@ SAME, CLOSE, DIFFERENT, UNKNOWN = "same", "close", "different", "unknown"
 
 # Log-odds that two compared customers are one person: a prior, plus a weight for how each
 # detail agrees. People move, so a different street says little. Relatives share a street and
-# most of a name, so a different birth date says a lot.
+# most of a name or, as twins, a birth date, so a different name or birth date says a lot. Three
+# details that are all merely close are not enough.
 PRIOR = -7.0
 WEIGHTS = {
-    "name_match": {SAME: 5.0, CLOSE: 3.0, DIFFERENT: 0.0, UNKNOWN: 0.0},
-    "birth_date_match": {SAME: 5.0, CLOSE: 3.0, DIFFERENT: -4.0, UNKNOWN: 0.0},
-    "street_match": {SAME: 5.0, CLOSE: 3.0, DIFFERENT: -0.5, UNKNOWN: 0.0},
+    "name_match": {SAME: 5.5, CLOSE: 2.25, DIFFERENT: -4.5, UNKNOWN: 0.0},
+    "birth_date_match": {SAME: 5.5, CLOSE: 2.25, DIFFERENT: -4.5, UNKNOWN: 0.0},
+    "street_match": {SAME: 5.5, CLOSE: 2.25, DIFFERENT: -0.5, UNKNOWN: 0.0},
 }
 
+# A member's kind is a set of these bits. Two members match if they have both bits between them.
+# Names that both lose a word to meet do not match, and neither do two known birth dates in a
+# block that does not compare them.
+NAME_SETTLED, DATE_SETTLED, SETTLED = 1, 2, 3
+MIN_NAME_WORDS, MIN_STREET_WORDS = 2, 3
+
 
 def probable_duplicates(
     customers: DataFrame, addresses: DataFrame, min_score: float = 0.5
 ) -> DataFrame:
-    """Pairs of a customer and an earlier ``match_id``, with how they agree and a 0 to 1 score."""
+    """Pairs of a customer and an earlier ``match_id``, with how they agree and a 0 to 1 score.
+
+    A ``min_score`` above 0.5 only thins out the pairs that are found for 0.5.
+    """
     streets = addresses.select("customer_id", "id", _plain(F.col("address")).alias("street"))
     people = merge_customer_rows(customers).select(
         F.col("id").alias("customer_id"),
@@ -78,41 +92,79 @@ def probable_duplicates(
 
 def _candidate_pairs(people: DataFrame, streets: DataFrame) -> DataFrame:
     """``customer_id`` and ``match_id``, with ``street_match`` if any past streets led to them."""
-    names = people.select("customer_id", "name")
-    births = people.dropna(subset="dob").select("customer_id", "name", "dob")
+    names = people.select("customer_id", "name", "dob")
+    births = names.dropna(subset="dob")
     homes = materialize(lookup(streets, names, ["customer_id"]), "homes").dropna(subset="street")
-    near_name = F.concat(
-        deletion_signatures(F.col("name")), word_signatures(F.split("name", " "), min_words=2)
+    name, dob = F.col("name"), F.col("dob")
+    # Only the name signatures that meet on a street are combined with those of the birth date.
+    neighbours = materialize(_shared(homes, "street"), "neighbours")
+    neighbours = neighbours.withColumn("near", F.explode(_name_signatures(name)))
+    neighbours = _shared(neighbours.withColumn("met", F.xxhash64("street", "near.hash")), "met")
+
+    any_date = F.array(_signature(F.lit(0), F.when(dob.isNull(), DATE_SETTLED).otherwise(0)))
+    known_date = F.array(_signature(F.lit(0), F.lit(DATE_SETTLED)))
+    near_date = F.transform(_date_signatures(dob), lambda s: _signature(s, F.lit(DATE_SETTLED)))
+    near_or_any_date = F.when(dob.isNull(), any_date).otherwise(F.concat(near_date, any_date))
+    same_name = F.array(_signature(F.lit(0), F.lit(NAME_SETTLED)))
+    near_street = F.transform(
+        _street_signatures(F.col("street")), lambda s: _signature(s, F.lit(NAME_SETTLED))
     )
-    digits = F.replace(F.col("dob").cast("string"), F.lit("-"))
-    near_date = F.array_append(deletion_signatures(digits), F.xxhash64(_unordered(F.col("dob"))))
-    near_street = word_signatures(F.split("street", " "), min_words=3)
 
-    def blocks(rows: DataFrame, exact: str, near: Column, street_match: str | None) -> DataFrame:
+    def blocks(rows: DataFrame, exact: str, one: Column, two: Column, via: str | None) -> DataFrame:
+        block = F.xxhash64(F.lit(f"{exact} {via}"), exact, "one.hash", "two.hash")
         return (
-            _shared(rows, exact)
-            .withColumn("near", F.explode(near))
-            .select("customer_id", F.xxhash64(exact, "near"), F.lit(street_match).cast("string"))
-            .toDF("customer_id", "block", "via")
+            rows.withColumn("twos", two)
+            .withColumn("one", F.explode(one))
+            .withColumn("two", F.explode_outer("twos"))
+            .select("customer_id", block, F.col("one.bits") + F.col("two.bits"), F.lit(via))
+            .toDF("customer_id", "block", "kind", "via")
         )
 
     members = union_all(
         [
-            blocks(births, "dob", near_name, None),
-            blocks(homes, "street", near_name, SAME),
-            blocks(births, "name", near_date, None),
-            blocks(homes, "name", near_street, CLOSE),
+            blocks(_shared(births, "dob"), "dob", _name_signatures(name), known_date, None),
+            blocks(_shared(births, "name"), "name", same_name, near_date, None),
+            blocks(neighbours, "street", F.array("near"), near_or_any_date, SAME),
+            blocks(_shared(homes, "name"), "name", near_street, any_date, CLOSE),
         ]
     )
-    anchors = {"match_id": F.min("customer_id")}
+    kind, own = F.col("kind"), F.col("customer_id")
+    leasts = {f"least_{k}": F.min(F.when(kind == k, own)) for k in range(SETTLED + 1)}
+    partners = [F.when(kind.bitwiseOR(k) == SETTLED, F.col(n)) for k, n in enumerate(leasts)]
     return (
-        with_group_totals(materialize(members, "blocks"), ["block"], anchors)
-        .where(F.col("customer_id") != F.col("match_id"))
-        .groupBy("customer_id", "match_id")
-        .agg(F.max_by("via", F.col("via") == SAME).alias("street_match"))
+        with_group_totals(materialize(members, "blocks"), ["block"], leasts)
+        .withColumn("partner", F.explode(F.array(*partners)))
+        .where(own != F.col("partner"))
+        .groupBy(F.greatest(own, "partner"), F.least(own, "partner"))
+        .agg(F.max_by("via", F.col("via") == SAME))
+        .toDF("customer_id", "match_id", "street_match")
+    )
+
+
+def _signature(hashed: Column, bits: Column) -> Column:
+    return F.struct(hashed.cast("bigint").alias("hash"), bits.alias("bits"))
+
+
+def _name_signatures(name: Column) -> Column:
+    by_words = F.reverse(word_signatures(F.split(name, " "), MIN_NAME_WORDS))
+    return F.concat(
+        F.transform(deletion_signatures(name), lambda s: _signature(s, F.lit(NAME_SETTLED))),
+        F.transform(by_words, lambda s, i: _signature(s, (i == 0).cast("int") * NAME_SETTLED)),
     )
 
 
+def _date_signatures(day: Column) -> Column:
+    """Hashes of the date with each digit masked, and with day and month in either order."""
+    digits = F.replace(day.cast("string"), F.lit("-"))
+    unordered = F.struct(F.year(day), F.sort_array(F.array(F.month(day), F.day(day))))
+    masked = [F.overlay(digits, F.lit("?"), position) for position in range(1, 9)]
+    return F.array(*map(F.xxhash64, (*masked, unordered)))
+
+
+def _street_signatures(street: Column) -> Column:
+    return word_signatures(F.split(street, " "), MIN_STREET_WORDS)
+
+
 def _shared(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value in the column another customer has too."""
     spans = {"least": F.min("customer_id"), "greatest": F.max("customer_id")}
@@ -126,11 +178,6 @@ def _plain(text: Column) -> Column:
     return F.nullif(F.trim(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(""))
 
 
-def _unordered(day: Column) -> Column:
-    """A date in a form that is the same when day and month are swapped."""
-    return F.struct(F.year(day), F.sort_array(F.array(F.month(day), F.day(day))))
-
-
 def _grade(detail: str, are_close: Callable[[Column, Column], Column]) -> Column:
     one, other = F.col("one")[detail], F.col("other")[detail]
     return (
@@ -141,20 +188,18 @@ def _grade(detail: str, are_close: Callable[[Column, Column], Column]) -> Column
     )
 
 
-def _words_not_in(one: Column, other: Column) -> Column:
-    return F.array_size(F.array_except(F.split(one, " "), F.split(other, " ")))
-
-
 def _names_are_close(one: Column, other: Column) -> Column:
     # A replaced word counts only if it is a slip, since that is also how twins' names differ.
-    one_word_added = _words_not_in(one, other) + _words_not_in(other, one) <= 1
-    return one_word_added | (F.levenshtein(one, other, 2) >= 0)
+    def settles(name: Column, partner: Column) -> Column:
+        settling = F.filter(_name_signatures(name), lambda s: s["bits"] == NAME_SETTLED)
+        return F.arrays_overlap(settling["hash"], _name_signatures(partner)["hash"])
+
+    return settles(one, other) | settles(other, one)
 
 
 def _dates_are_close(one: Column, other: Column) -> Column:
-    one_digit_apart = F.levenshtein(one.cast("string"), other.cast("string")) == 1
-    return one_digit_apart | (_unordered(one) == _unordered(other))
+    return F.arrays_overlap(_date_signatures(one), _date_signatures(other))
 
 
 def _streets_are_close(one: Column, other: Column) -> Column:
-    return F.greatest(_words_not_in(one, other), _words_not_in(other, one)) <= 1
+    return F.arrays_overlap(_street_signatures(one), _street_signatures(other))

@@ -18,7 +18,8 @@ PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
 PLACE = ("address", "city")
 # A detail is a birth date or a place. The columns that do not apply are null.
 DETAIL = ("dob", *PLACE)
-FEW_DETAILS = 32
+# An id's names times its details are cheap while within this factor of their sum.
+SMALL_FACTOR = 8
 
 
 def master_ids(customers: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -59,40 +60,64 @@ def shared_address_groups(addresses: DataFrame) -> DataFrame:
 def _namesake_links(names: DataFrame, details: DataFrame) -> DataFrame:
     """Edges between ids that share a name and a detail.
 
-    Usually each name of an id is combined with each of its details, and equal combinations meet.
-    For a catch-all id with thousands of both, that product would explode. Each name therefore
-    takes the cheaper of two exact routes: through the id's details, or through its namesakes.
+    Names and details of one id alone are dropped. Then each name of an id is combined with each
+    of its details, and equal combinations meet. For a catch-all id with thousands of both, that
+    product would explode, so it is checked against each of its namesakes if that costs less.
     """
-    counted = with_group_totals(names, ["name"], {"namesakes": F.count("*")})
-    shared = materialize(counted.where(F.col("namesakes") > 1), "shared-names")
-    ids = shared.select("customer_id").distinct()
-    details = materialize(lookup(details, ids, ["customer_id"], "left_semi").distinct(), "details")
+    names = materialize(_shared(names, ["name"]), "shared-names")
+    details = lookup(details, names.select("customer_id").distinct(), ["customer_id"], "left_semi")
+    details = details.select("customer_id", F.struct(*DETAIL).alias("detail")).distinct()
+    details = _shared(materialize(details, "details"), ["detail"]).drop("holders")
+    details = materialize(details, "shared-details")
     sizes = details.groupBy("customer_id").agg(F.count("*").alias("details"))
-    claims = materialize(lookup(shared, sizes, ["customer_id"]), "claims")
-
-    by_details = F.col("details") <= F.col("namesakes") + FEW_DETAILS
-    combined = lookup(details, claims.where(by_details), ["customer_id"])
-    edges = star_edges(materialize(combined, "combinations"), "customer_id", ["name", *DETAIL])
-    crowded = claims.where(~by_details)
-    if crowded.isEmpty():
+    claims = materialize(lookup(names, sizes, ["customer_id"]), "claims")
+
+    pairs = _cheaper_as_pairs(claims)
+    if pairs is not None:
+        claims = claims.join(pairs.select("customer_id").distinct(), "customer_id", "left_anti")
+    combined = materialize(lookup(details, claims, ["customer_id"]), "combinations")
+    edges = star_edges(combined, "customer_id", ["name", "detail"])
+    if pairs is None:
         return edges
+    offered = lookup(details.toDF("a", "detail"), pairs.select("a", "b").distinct(), ["a"])
+    confirmed = offered.join(details.toDF("b", "detail"), ["b", "detail"], "left_semi")
+    return edges.union(confirmed.select("a", "b"))
 
-    def ends(rows: DataFrame, end: str) -> DataFrame:
-        return rows.select("name", F.struct("details", "customer_id").alias(end))
 
-    def packed(end: str) -> DataFrame:
-        return details.select(F.col("customer_id").alias(end), F.struct(*DETAIL).alias("detail"))
+def _cheaper_as_pairs(claims: DataFrame) -> DataFrame | None:
+    """For each ``customer_id`` whose pairs with namesakes cost less than its product, those pairs.
 
-    # Each pair is checked by looking up the details of the id that has fewer, which is a.
+    A pair costs the details of its end ``a``, which has fewer than ``b``. Pairs are listed only
+    for ids whose product is large and exceeds even that listing. None if there is no such id.
+    """
+    names, details = F.col("names"), F.col("details")
+    costly = materialize(
+        claims.groupBy("customer_id", "details")
+        .agg(F.count("*").alias("names"), F.sum("holders").alias("listing"))
+        .where(names * details > F.greatest(SMALL_FACTOR * (names + details), "listing"))
+        .select("customer_id", (names * details).alias("product")),
+        "catch-all-ids",
+    )
+    if costly.isEmpty():
+        return None
+    one, other = F.struct("details", "customer_id"), F.col("other")
+    own_claims = claims.join(costly, "customer_id")
     pairs = (
-        lookup(ends(claims, "one"), ends(crowded, "other"), ["name"])
-        .where(F.col("one") != F.col("other"))
-        .select(F.least("one", "other")["customer_id"], F.greatest("one", "other")["customer_id"])
-        .toDF("a", "b")
+        lookup(claims.select("name", one.alias("other")), own_claims, ["name"])
+        .where(one != other)
+        .select("customer_id", "product", F.least(one, other), F.greatest(one, other))
+        .toDF("customer_id", "product", "a", "b")
         .distinct()
     )
-    confirmed = lookup(packed("a"), pairs, ["a"]).join(packed("b"), ["b", "detail"], "left_semi")
-    return edges.union(confirmed.select("a", "b"))
+    cost = {"cost": F.sum("a.details")}
+    priced = with_group_totals(materialize(pairs, "namesake-pairs"), ["customer_id"], cost)
+    ends = [F.col(end)["customer_id"].alias(end) for end in "ab"]
+    return priced.where("cost < product").select("customer_id", *ends)
+
+
+def _shared(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Of distinct rows, those whose value has two ``holders`` or more."""
+    return with_group_totals(rows, columns, {"holders": F.count("*")}).where("holders > 1")
 
 
 def _places(addresses: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ from forecourt import settings
 from forecourt.functions.text import is_filled
 from forecourt.operators.frames import union_all
 from forecourt.operators.signatures import with_edit_patterns, with_masks, with_segments
-from forecourt.operators.skew import lookup
+from forecourt.operators.skew import lookup, with_group_totals
 from forecourt.session import materialize
 
 MAX_DISTANCE = 2
-# Edit patterns grow with the square of the length, so longer names are matched by segments.
-LONG_NAME = 40
+# A segment that more spellings than this share is crowded, and is not used to pair them.
+CROWD = 8
+# Text of no more characters than this is not cut into segments.
+SHORT_TEXT = 8
 ROW_OVERHEAD_BYTES = 32
 
 
@@ -26,10 +28,12 @@ def city_suggestions(addresses: DataFrame, ratio: int = 5) -> DataFrame:
     counts = addresses.where(is_filled(F.col("city"))).groupBy("city").count()
     cities = materialize(counts.toDF("city", "city_rows"), "cities")
     common = cities.where(F.col("city_rows") >= ratio).toDF("suggestion", "suggestion_rows")
+    most_rows = cities.agg(F.max("city_rows")).first()[0] or 0
+    rare = cities.where(ratio * F.col("city_rows") <= most_rows)
     distance = F.levenshtein("city", "suggestion", MAX_DISTANCE).alias("distance")
     preference = F.struct(distance, -F.col("suggestion_rows"), "suggestion", "suggestion_rows")
     return (
-        union_all([_short_candidates(cities, common), _long_candidates(cities, common)])
+        _candidates(rare, common)
         .where((F.col("suggestion_rows") >= ratio * F.col("city_rows")) & (distance > 0))
         .groupBy("city", "city_rows")
         .agg(F.min(preference).alias("best"))
@@ -37,43 +41,59 @@ def city_suggestions(addresses: DataFrame, ratio: int = 5) -> DataFrame:
     )
 
 
-def _short_candidates(cities: DataFrame, common: DataFrame) -> DataFrame:
+def _candidates(cities: DataFrame, common: DataFrame) -> DataFrame:
+    """Pairs of a city and a common spelling, among which is every city's best suggestion.
+
+    Names are paired by a shared segment unless it is crowded. Those in a crowd are cut again on
+    the rest of their text, and those that have no text left to cut go by edit patterns.
+    """
+    probes = cities.withColumns({"rest": F.col("city"), "pattern": F.lit(0)})
+    targets = common.withColumns({"rest": F.col("suggestion"), "pattern": F.lit(0)})
+    length = F.length("rest")
+    pairs, uncut_probes, uncut_targets = [], [], []
+    while True:
+        uncut_probes.append(probes.where(length <= SHORT_TEXT + MAX_DISTANCE))
+        uncut_targets.append(targets.where(length <= SHORT_TEXT))
+        probes = with_segments(probes.where(length > SHORT_TEXT - MAX_DISTANCE), MAX_DISTANCE, True)
+        targets = with_segments(targets.where(length > SHORT_TEXT), MAX_DISTANCE)
+        targets = with_group_totals(targets, ["pattern"], {"sharers": F.count("*")})
+        targets, is_crowded = materialize(targets, "segments"), F.col("sharers") > CROWD
+        met = lookup(probes, targets.where(~is_crowded).drop("rest"), ["pattern"])
+        pairs.append(met.select(*cities.columns, *common.columns))
+        targets = targets.where(is_crowded).drop("sharers")
+        if targets.isEmpty():
+            break
+        probes = lookup(probes, targets.select("pattern").distinct(), ["pattern"], "left_semi")
+        probes = materialize(probes.distinct(), "crowded-cities")
+    dense_cities = union_all(uncut_probes).select(*cities.columns).distinct()
+    dense_common = union_all(uncut_targets).select(*common.columns).distinct()
+    return union_all([*pairs, _best_by_pattern(dense_cities, dense_common)])
+
+
+def _best_by_pattern(cities: DataFrame, common: DataFrame) -> DataFrame:
     """All spellings with one pattern are close enough, so only its most common one can win.
 
     That leaves one row per pattern, and a cluster of misspellings never meets itself pairwise.
     """
 
-    def patterns(rows: DataFrame, column: str, longest: int) -> DataFrame:
+    def patterns(rows: DataFrame, column: str) -> DataFrame:
         # The few names become many patterns, so spread them over the cluster first.
-        short = rows.where(F.length(column) <= longest).repartition(parallelism, column)
+        spread = rows.repartition(cities.sparkSession.sparkContext.defaultParallelism, column)
         return union_all(
-            with_edit_patterns(short, column, edits).withColumn("edits", F.lit(edits))
+            with_edit_patterns(spread, column, edits).withColumn("edits", F.lit(edits))
             for edits in range(1, MAX_DISTANCE + 1)
         )
 
-    parallelism = cities.sparkSession.sparkContext.defaultParallelism
     most_common = F.min(F.struct(-F.col("suggestion_rows"), *common.columns)).alias("best")
-    best = (
-        patterns(common, "suggestion", LONG_NAME + MAX_DISTANCE)
-        .groupBy("edits", "pattern")
-        .agg(most_common)
-    )
+    best = patterns(common, "suggestion").groupBy("edits", "pattern").agg(most_common)
     return (
-        patterns(cities, "city", LONG_NAME)
+        patterns(cities, "city")
         .join(best.hint("merge"), ["edits", "pattern"])
         .select(*cities.columns, "best.suggestion", "best.suggestion_rows")
         .distinct()
     )
 
 
-def _long_candidates(cities: DataFrame, common: DataFrame) -> DataFrame:
-    long_cities = cities.where(F.length("city") > LONG_NAME)
-    long_common = common.where(F.length("suggestion") > LONG_NAME - MAX_DISTANCE)
-    probes = with_segments(long_cities, "city", MAX_DISTANCE, probe=True)
-    segments = with_segments(long_common, "suggestion", MAX_DISTANCE)
-    return lookup(probes, segments.hint("merge"), ["pattern"]).drop("pattern")
-
-
 def vin_matches(sales: DataFrame, visits: DataFrame) -> DataFrame:
     """Pairs of a serviced VIN that was never sold and a sold VIN one character away.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def with_edit_patterns(rows: DataFrame, column: str, edits: int) -> DataFrame:
-    """One row per ``pattern`` of the text with ``edits`` wildcards.
+    """One row per hashed ``pattern`` of the text with ``edits`` wildcards.
 
     A wildcard stands for one character or none. Two texts share a pattern exactly if their
     Levenshtein distance is at most ``edits``, so there are no false candidates to weed out. A
@@ -24,28 +24,36 @@ def with_edit_patterns(rows: DataFrame, column: str, edits: int) -> DataFrame:
         pieces.append(F.substr(text, start + 1, F.shiftright(place, 1) - start))
         next_place = place + place.bitwiseAND(1)
     rest = F.substr(text, F.shiftright(next_place, 1) + 1)
-    pattern = F.concat_ws(":", *map(F.length, pieces), F.concat(*pieces, rest))
+    pattern = F.xxhash64(*map(F.length, pieces), *pieces, rest)
     return rows.select(*columns, pattern.alias("pattern"))
 
 
-def with_segments(rows: DataFrame, column: str, edits: int, probe: bool = False) -> DataFrame:
-    """One row per ``pattern`` that is one of ``edits + 1`` segments of the text.
+def with_segments(rows: DataFrame, edits: int, probe: bool = False) -> DataFrame:
+    """Move each of ``edits + 1`` segments of the text ``rest`` into the hash ``pattern``.
 
-    ``edits`` changes leave at least one segment whole, shifted by at most ``edits``. With
-    ``probe``, the patterns are those that any such neighbour could have. Their number does not
-    grow with the text, but matches must be verified.
+    ``edits`` changes leave at least one segment whole, and shift it by no more than there are
+    segments on either side (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011). With ``probe``, the
+    segments are those that any such neighbour could have. So near texts share a pattern under
+    which their rests are just as near, and the step can be applied to those again.
     """
-    text = F.col(column)
+    text, segment, longer_by = F.col("rest"), F.col("_segment"), F.col("_longer_by")
     slack = F.explode(F.lit(list(range(-edits, edits + 1)) if probe else [0]))
-    length, segment = F.length(text) + F.col("_longer_by"), F.col("_segment")
-    start, end = (F.floor(n * length / (edits + 1)).cast("int") for n in (segment, segment + 1))
-    piece = F.substr(text, F.greatest(start + F.col("_shift"), F.lit(0)) + 1, end - start)
+    length, shift = F.length(text) + longer_by, F.col("_shift")
+    start, end = (
+        F.floor(n * length / (edits + 1)).cast("int") + shift for n in (segment, segment + 1)
+    )
+    moved = {
+        "pattern": F.xxhash64("pattern", length, segment, F.substr(text, start + 1, end - start)),
+        "rest": F.concat(F.left(text, start), F.substr(text, end + 1)),
+    }
     return (
         rows.withColumn("_segment", F.explode(F.lit(list(range(edits + 1)))))
         .withColumn("_longer_by", slack)
         .withColumn("_shift", slack)
-        .select(*rows.columns, F.concat_ws(":", length, segment, piece).alias("pattern"))
-        .distinct()
+        .where((F.abs(shift) <= segment) & (F.abs(shift + longer_by) <= edits - segment))
+        .where((start >= 0) & (end <= F.length(text)))
+        .withColumns(moved)
+        .select(*rows.columns)
     )
 
 
@@ -76,7 +84,7 @@ def deletion_signatures(text: Column) -> Column:
 
 
 def word_signatures(words: Column, min_words: int) -> Column:
-    """Hashes of a set of words, and of each subset that lacks one word and keeps ``min_words``.
+    """Hashes of each subset that lacks one word and keeps ``min_words``, and last of the whole set.
 
     Sets share a hash if they differ by one added or one replaced word, in any order.
     """

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
 from forecourt.matching import fuzzy, identity, typos
 from forecourt.operators import components
 from forecourt.operators.signatures import with_edit_patterns
+from forecourt.operators.skew import lookup
 from forecourt.session import materialize, small_table
 from tests.helpers import ADDRESS_SCHEMA, RAW_CUSTOMER_SCHEMA, bag, duckdb_over, ordered
 
@@ -42,9 +43,36 @@ def test_texts_share_an_edit_pattern_exactly_if_they_are_near(spark, edits):
         assert bool(patterns[one] & patterns[other]) == (edit_distance(one, other) <= edits)
 
 
-def test_city_suggestions_equal_brute_force_for_names_of_any_length(spark, small_hot_keys):
+def count_joined_rows(monkeypatch, module) -> list[int]:
+    """Record the size of every join that the module makes through ``lookup``."""
+    sizes = []
+
+    def measured(*arguments):
+        joined = lookup(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(module, "lookup", measured)
+    return sizes
+
+
+def test_long_names_with_one_opening_do_not_all_meet(spark, monkeypatch):
+    chance, sizes = random.Random(3), count_joined_rows(monkeypatch, typos)
+    endings = ["".join(chance.choices("ABCDEFGH", k=22)) for _ in range(1000)]
+    names = [f"KABUPATEN ADMINISTRASI {ending}" for ending in endings]
+    cities = [*names * 5, *[name[:30] + name[31:] for name in names]]
+    found = typos.city_suggestions(small_table(spark, zip(cities), "city string"))
+    assert ordered(found, "suggestion") == sorted(names)
+    assert sum(sizes) < 30 * len(names)
+
+
+@pytest.mark.parametrize("crowd", [1, 8])
+def test_city_suggestions_equal_brute_force_for_names_of_any_length(
+    spark, small_hot_keys, monkeypatch, crowd
+):
+    monkeypatch.setattr(typos, "CROWD", crowd)
     chance, counts = random.Random(4), Counter()
-    for length in (1, 3, 9, typos.LONG_NAME - 1, typos.LONG_NAME + 1, 120):
+    for length in (1, 3, 9, 39, 41, 120):
         name = "".join(chance.choices("ABC ", k=length))
         for _ in range(14):
             counts[mistyped(chance, name, chance.randrange(4))] += chance.choice([1, 1, 5, 25])
@@ -117,6 +145,86 @@ def test_catch_all_ids_are_linked_without_combining_all_their_names_and_dates(sp
     assert max(sizes) <= len(customers)
 
 
+def test_branches_of_one_company_are_not_paired(spark, monkeypatch):
+    sizes = count_joined_rows(monkeypatch, identity)
+    customers = [(id_, "PT Sama", None, None) for id_ in range(100)]
+    places = [
+        (0, id_, f"JL. {id_ // 2} NO. {number}", "KOTA", None, None)
+        for id_, number in product(range(100), range(140))
+    ]
+    masters = identity.master_ids(
+        small_table(spark, customers, RAW_CUSTOMER_SCHEMA),
+        small_table(spark, places, ADDRESS_SCHEMA),
+    )
+    assert ordered(masters) == [(id_, id_ // 2 * 2, 2) for id_ in range(100)]
+    assert max(sizes) <= len(places)
+
+
+def fuzzy_pairs(spark, people: dict):
+    """From each id's name, birth date and street."""
+    customers = [(id_, name, dob, None) for id_, (name, dob, _) in people.items()] * 2
+    addresses = [(id_, id_, street, None, None, None) for id_, (*_, street) in people.items()]
+    return fuzzy.probable_duplicates(
+        small_table(spark, customers, RAW_CUSTOMER_SCHEMA),
+        small_table(spark, addresses, ADDRESS_SCHEMA),
+    )
+
+
+def log_odds(one: tuple, other: tuple) -> float:
+    def slips(text):
+        return {text[:at] + text[at + 1 :] for at in range(len(text) + 1)}
+
+    def names_are_close(a, b):
+        x, y = set(a.split()), set(b.split())
+        return slips(a) & slips(b) or len(x ^ y) <= 1 < len(x & y)
+
+    def dates_are_close(a, b):
+        return sum(x != y for x, y in zip(a, b)) == 1 or a == f"{b[:4]}-{b[8:]}-{b[5:7]}"
+
+    def streets_are_close(a, b):
+        x, y = set(a.split()), set(b.split())
+        return max(len(x - y), len(y - x)) <= 1 and len(x & y) >= 3
+
+    def graded(a, b, are_close):
+        if None in (a, b):
+            return "unknown"
+        return "same" if a == b else "close" if are_close(a, b) else "different"
+
+    grades = map(graded, one, other, (names_are_close, dates_are_close, streets_are_close))
+    return fuzzy.PRIOR + sum(w[grade] for w, grade in zip(fuzzy.WEIGHTS.values(), grades))
+
+
+def test_fuzzy_groups_equal_those_of_scoring_every_pair(spark):
+    chance, home = random.Random(11), "JL MAWAR NO 1"
+    people = {
+        1: ("BUDI SANTOSO", "1960-05-05", home),
+        2: ("BUDI SANTOSO", "1990-01-12", home),
+        3: ("BUDI SANTOSA", "1990-01-13", home),
+    }
+    for house in range(150):
+        family = "".join(chance.choices("KLMNOPRS", k=9))
+        names = [f"{first} {family}" for first in ("AYU", "AYO", "AYU NUR", "AYU SRI", "BIMA")]
+        births = [None, "1990-03-04", "1990-04-03", "1990-03-05", "1991-03-05", "1955-12-30"]
+        streets = [None, f"JL {family} NO 1", f"JL {family} NO 2", f"GG {family}"]
+        for member in range(4):
+            people[10 + 4 * house + member] = tuple(map(chance.choice, (names, births, streets)))
+
+    def groups(pairs):
+        found = {id_: frozenset([id_]) for id_ in people}
+        for a, b in pairs:
+            found |= dict.fromkeys(found[a] | found[b], found[a] | found[b])
+        return set(found.values())
+
+    every_pair = {(b, a) for a, b in combinations(people, 2) if log_odds(people[a], people[b]) >= 0}
+    pairs = set(bag(fuzzy_pairs(spark, people), "customer_id", "match_id"))
+    assert (3, 2) in pairs and pairs <= every_pair and groups(pairs) == groups(every_pair)
+
+
+def test_fuzzy_pairs_of_one_common_profile_are_linear(spark):
+    people = dict.fromkeys(range(2000), ("Ayu Lestari", "1990-03-04", "JL. MAWAR NO. 1"))
+    assert bag(fuzzy_pairs(spark, people), "match_id") == {(0,): 1999}
+
+
 def test_fuzzy_matching_forgives_slips_but_not_relatives_or_namesakes(spark):
     people = {
         1: ("Ayu Lestari", "1990-03-04", "JL. MAWAR NO. 1, RT 2"),
@@ -131,17 +239,14 @@ def test_fuzzy_matching_forgives_slips_but_not_relatives_or_namesakes(spark):
         10: ("Citra Dewi", "1900-01-01", ""),
         11: (None, "1990-03-04", "JL. MAWAR NO. 1, RT 2"),
     }
-    customers = [(id_, name, dob, None) for id_, (name, dob, _) in people.items()] * 2
-    addresses = [(id_, id_, street, None, None, None) for id_, (*_, street) in people.items()]
-    pairs = fuzzy.probable_duplicates(
-        small_table(spark, customers, RAW_CUSTOMER_SCHEMA),
-        small_table(spark, addresses, ADDRESS_SCHEMA),
-    )
-    assert ordered(pairs.drop("score")) == [
+    # Without a birth date, 3 and 5 fit the older namesake 6 as well as they fit 1.
+    assert ordered(fuzzy_pairs(spark, people).drop("score")) == [
         (2, 1, "close", "same", "different"),
         (3, 1, "close", "unknown", "same"),
         (4, 1, "same", "close", "unknown"),
         (5, 1, "same", "unknown", "close"),
+        (6, 3, "close", "unknown", "same"),
+        (6, 5, "same", "unknown", "close"),
     ]
 
 
