@@ -1,7 +1,8 @@
-"""Splitting CSV text that is already held in a column.
+"""The CSV grammar, and splitting CSV text that is held in a column.
 
-``from_csv`` needs one fixed schema. These return arrays, so that records of files with
-different headers can share a plan and a wrong number of fields can be seen.
+It is RFC 4180, in which a quote opens a quoted field only at the field's start and is ordinary
+text anywhere else. ``from_csv`` needs one fixed schema. These return arrays, so that records of
+files with different headers can share a plan and a wrong number of fields can be seen.
 """
 
 from __future__ import annotations
@@ -9,8 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma and the field after it. Possessive quantifiers keep long fields off the regex stack.
-_NEXT_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+# Possessive quantifiers keep long fields off the regex stack.
+_QUOTED = r'(?:"[^"]*+")*+'
+_NEXT_FIELD = rf",({_QUOTED}[^,]*+)"
+
+
+def record_pattern(line_breaks: str) -> str:
+    """Matches a record up to an unquoted one of these characters, unless a quote never closes."""
+    field = rf'{_QUOTED}(?!")[^,{line_breaks}]*+'
+    return f"{field}(?:,{field})*+"
+
+
+def split_records(text: Column, line_break: str) -> Column:
+    """The records of a text that ends in ``line_break``, each with its own.
+
+    If the text ends inside a quoted field, an empty string stands for that last record.
+    """
+    pattern = f"({record_pattern(line_break)}{line_break})|(?s:.++)"
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
 
 
 def split_fields(record: Column) -> Column:
@@ -27,7 +44,8 @@ def field_value(written: Column) -> Column:
     """What a written field stands for. An empty one is null unless it is quoted."""
     inside_quotes = F.substring(written, 2, F.length(written) - 2)
     unescaped = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
-    return F.when(written.startswith('"'), unescaped).when(written != "", written)
+    is_quoted = written.startswith('"') & written.endswith('"')
+    return F.when(is_quoted, unescaped).when(written != "", written)
 
 
 def header_names(header_line: Column) -> Column:

@@ -5,29 +5,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.jobs.ingest import archive_loaded, not_loaded, read_prepared
-from forecourt.operators.conversion import FAULT
+from forecourt.operators.conversion import FAULT, UNCLOSED_QUOTE
 from forecourt.plans.admission import classify_addresses
 from forecourt.schemas import LOAD_ID, Field, Table
 from forecourt.session import materialize, run_all
+from forecourt.sources.files import FileInfo
 from forecourt.sources.landing import AddressFeed, file_date
 from forecourt.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-class RowLoad(NamedTuple):
-    """The load ids of some files, and every row of them with its ``outcome``."""
-
-    loads: Sequence[str]
-    outcomes: DataFrame
-
-
 def address_quarantine(table: Table) -> Table:
     """Where an address table's invalid and conflicting rows go, as cleaned."""
     notes = (Field("file_date", "date"), Field("outcome", "string"), Field(FAULT, "string"))
@@ -37,28 +30,26 @@ def address_quarantine(table: Table) -> Table:
 
 def backfill_waiting(warehouse: Warehouse, feed: AddressFeed) -> DataFrame:
     """Load and archive all waiting daily files at once. Returns each row with its ``outcome``."""
-    files = not_loaded(warehouse, feed.table, feed.waiting_files(warehouse.spark))
-    prepared = read_prepared(warehouse, feed, files)
-    loaded = load_rows(warehouse, feed.table, prepared, [file.load_id for file in files])
+    outcomes = load_rows(warehouse, feed, feed.waiting_files(warehouse.spark))
     archive_loaded(warehouse, feed)
-    return loaded.outcomes
+    return outcomes
 
 
-def load_rows(
-    warehouse: Warehouse, table: Table, prepared: DataFrame, loads: Sequence[str] | None = None
-) -> RowLoad:
+def load_rows(warehouse: Warehouse, feed: AddressFeed, files: Sequence[FileInfo]) -> DataFrame:
     """Append the first valid row of each new id, skip replays and quarantine all other rows.
 
-    ``prepared`` holds whole files, whose load ids are ``loads`` if the caller knows them. Both
-    tables take a file only once, so the same files may be passed again after a failure.
+    Both tables take a file only once, so the same files may be passed again after a failure. A
+    file with a quote that never closes cannot be split into rows, and neither table takes it.
     """
-    quarantine = address_quarantine(table)
-    warehouse.create(table, quarantine)
+    table, quarantine = feed.table, address_quarantine(feed.table)
+    warehouse.create(quarantine)
+    files = not_loaded(warehouse, table, files)
+    prepared = read_prepared(warehouse, feed, files)
     # The steps that follow read this copy several times, instead of parsing CSV again.
     rows = materialize(prepared.withColumn("file_date", file_date(F.col("file_name"))), "incoming")
-    if loads is None:
-        loads = sorted(row[LOAD_ID] for row in rows.select(LOAD_ID).distinct().collect())
-    outcomes = classify_addresses(rows, warehouse.read(table))
+    broken = unsplittable_loads(rows)
+    loads = [file.load_id for file in files if file.load_id not in broken]
+    outcomes = classify_addresses(rows.where(~F.col(LOAD_ID).isin(broken)), warehouse.read(table))
 
     def stage(target: Table) -> Staged:
         taken = ("loaded",) if target == table else ("invalid", "conflict")
@@ -69,4 +60,13 @@ def load_rows(
     for target, staged in run_all(warehouse.spark, stage, (quarantine, table)).items():
         warehouse.publish(staged, *loads)
         log.info("%s: %d rows from %d files", target.name, staged.counts["rows"], len(loads))
-    return RowLoad(loads, outcomes)
+    return outcomes
+
+
+def unsplittable_loads(rows: DataFrame) -> list[str]:
+    """The loads among the rows whose file ends inside a quoted field."""
+    broken = rows.where(F.col(FAULT) == UNCLOSED_QUOTE).select(LOAD_ID)
+    loads = [load for (load,) in broken.collect()]
+    for load in loads:
+        log.warning("%s was not loaded: one of its quotes never closes", load)
+    return loads

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import MissingFileError, RejectedDataError
 from forecourt.operators.constraints import Rule, column_rules, key_problems
-from forecourt.operators.conversion import FAULT
+from forecourt.operators.conversion import FAULT, UNCLOSED_QUOTE
 from forecourt.operators.frames import stack_labelled, union_all
 from forecourt.operators.skew import repeat_rows
 from forecourt.plans.admission import classify_export
@@ -64,16 +64,16 @@ def load_folder(warehouse: Warehouse, folder: str) -> LoadReport:
     load = _begin(warehouse, datasets)
     if load is None:
         return LoadReport("already_loaded")
-    known = [EXPORT_TABLES[name] for name in datasets if name in EXPORT_TABLES]
+    problems = _layout_problems(warehouse, datasets)
+    known = [] if problems else [EXPORT_TABLES[name] for name in datasets]
     checked = run_all(spark, lambda t: _stage_checked(warehouse, t, datasets[t.name], load), known)
     staged = [rows for rows, _ in checked.values()]
     rows_read = {rows.table.name: rows.counts["rows"] for rows in staged}
-    problems = _layout_problems(warehouse, datasets)
     problems += [problem for _, found in checked.values() for problem in found]
     if problems:
         log.warning("Nothing was loaded from %s: %s", folder, "; ".join(problems))
-        for name in datasets.keys() - rows_read.keys():
-            rows_read[name] = read_text(spark, datasets[name], []).count()
+        unread = datasets.keys() - rows_read.keys()
+        rows_read |= run_all(spark, lambda n: read_text(spark, datasets[n], []).count(), unread)
         return LoadReport("rejected", rows_read, dict.fromkeys(rows_read, 0), problems)
     _commit(warehouse, folder, load, staged)
     return LoadReport("loaded", rows_read, rows_read)
@@ -82,7 +82,8 @@ def load_folder(warehouse: Warehouse, folder: str) -> LoadReport:
 def load_folder_with_quarantine(warehouse: Warehouse, folder: str) -> LoadReport:
     """Load the sound rows of a folder's exports and set the others aside with their outcome.
 
-    Unknown tables and columns are no matter of single rows, and still refuse the whole folder.
+    Unknown tables and columns, and a quote that never closes, are no matter of single rows. They
+    still refuse the whole folder.
     """
     spark = warehouse.spark
     datasets = _datasets(spark, folder)
@@ -197,7 +198,11 @@ def _stage_sorted(
         others=["raw", "outcome", "copies", LOAD_ID],
     )
     others = repeat_rows(rest, "copies").select("raw.*", "outcome", LOAD_ID)
-    return sound, warehouse.stage(export_quarantine(table), others)
+    is_unclosed = F.col("outcome") == UNCLOSED_QUOTE
+    set_aside = warehouse.stage(export_quarantine(table), others, unclosed=is_unclosed)
+    if set_aside.counts["unclosed"]:
+        raise RejectedDataError(f"{table.name}: a file has a quote that never closes")
+    return sound, set_aside
 
 
 def _begin(warehouse: Warehouse, datasets: Datasets) -> str | None:

@@ -8,12 +8,13 @@ archiving it is finished by the next one.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from forecourt.errors import MissingFileError, RejectedDataError
+from forecourt.operators.conversion import FAULT
 from forecourt.plans.addresses import first_rows, prepare_addresses
 from forecourt.plans.admission import FileVerdict, judge_files, mark_invalid
 from forecourt.schemas import LOAD_ID, Field, Table
@@ -22,7 +23,7 @@ from forecourt.sources.csv_files import list_csv_files, read_typed
 from forecourt.sources.dictionary import load_dictionary
 from forecourt.sources.files import FileInfo, list_files
 from forecourt.sources.landing import AddressFeed, daily_file_name, day_of_load
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Staged, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -85,15 +86,12 @@ def ingest_files(
 def _append_accepted(
     warehouse: Warehouse, feed: AddressFeed, files: Sequence[FileInfo]
 ) -> dict[str, FileVerdict]:
-    stored = warehouse.read(feed.table)
-    rows = read_prepared(warehouse, feed, files).select(*feed.table.columns, "invalid", LOAD_ID)
-    staged = warehouse.stage(feed.table, rows)
+    staged, verdicts = stage_and_judge(warehouse, feed, files)
     if log.isEnabledFor(logging.DEBUG):
         log.debug("First cleaned rows: %s", first_rows(staged.rows, LOAD_ID).collect())
 
-    verdicts = judge_files(staged.rows, LOAD_ID, [file.load_id for file in files], stored)
     # Logging first means that no loaded file can lack its line. A retry overwrites the rest.
-    record_verdicts(warehouse, verdicts, stored.count())
+    record_verdicts(warehouse, verdicts, warehouse.read(feed.table).count())
     for file in files:
         verdict = verdicts[file.load_id]
         level = logging.INFO if verdict.accepted else logging.WARNING
@@ -102,9 +100,19 @@ def _append_accepted(
     return {file.name: verdicts[file.load_id] for file in files}
 
 
+def stage_and_judge(
+    warehouse: Warehouse, feed: AddressFeed, files: Sequence[FileInfo]
+) -> tuple[Staged, dict[str, FileVerdict]]:
+    """The files' cleaned rows, ready to be published, and the verdict on each file by load id."""
+    columns = *feed.table.columns, "invalid", FAULT, LOAD_ID
+    staged = warehouse.stage(feed.table, read_prepared(warehouse, feed, files).select(*columns))
+    loads = [file.load_id for file in files]
+    return staged, judge_files(staged.rows, LOAD_ID, loads, warehouse.read(feed.table))
+
+
 def read_prepared(warehouse: Warehouse, feed: AddressFeed, files: Sequence[FileInfo]) -> DataFrame:
     """The rows of some of the feed's files, typed and passed through :func:`prepare_rows`."""
-    return prepare_rows(read_typed(warehouse.spark, files, feed.table, fractions=True), feed)
+    return prepare_rows(read_typed(warehouse.spark, files, feed.table, feed.fractions), feed)
 
 
 def prepare_rows(typed: DataFrame, feed: AddressFeed) -> DataFrame:
@@ -113,12 +121,12 @@ def prepare_rows(typed: DataFrame, feed: AddressFeed) -> DataFrame:
     return mark_invalid(prepare_addresses(typed, dictionary, feed.abbreviations), feed.table)
 
 
-def archive_loaded(warehouse: Warehouse, feed: AddressFeed, keep: Collection[str] = ()) -> None:
-    """Archive the landing folder's files that the table holds, except the loads to ``keep``.
+def archive_loaded(warehouse: Warehouse, feed: AddressFeed) -> None:
+    """Archive the landing folder's files that the table holds.
 
     The folder is listed afresh, so a file that was overwritten after it was read stays there.
     """
-    done = warehouse.partitions(feed.table) - set(keep)
+    done = warehouse.partitions(feed.table)
     for file in list_csv_files(warehouse.spark, feed.landing_folder):
         if file.load_id in done:
             feed.archive(warehouse.spark, file)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from forecourt.functions import parsing
 from forecourt.schemas import Field, Table
 
-# Why a record is unreadable: FIELD_COUNT, or the name of its first column that does not parse.
-# Null for a sound record.
+# Why a record is unreadable: one of the two below, or the name of its first column that does not
+# parse. Null for a sound record.
 FAULT = "fault"
 FIELD_COUNT = "field_count"
+# This record swallows the rest of its file, so no job may take the file as read.
+UNCLOSED_QUOTE = "unclosed_quote"
 
 
 def parse_field(field: Field, fractions: bool = False) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from forecourt.operators.constraints import (
     length_rules,
     required_rules,
 )
-from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert, parse_field
+from forecourt.operators.conversion import FAULT, FIELD_COUNT, UNCLOSED_QUOTE, convert, parse_field
 from forecourt.operators.frames import union_all
 from forecourt.operators.keyed import comparison_key
 from forecourt.operators.skew import hot_keys, lookup, with_group_totals
@@ -40,6 +40,8 @@ class FileVerdict:
     invalid_rows: int = 0
     repeated_ids: int = 0
     stored_ids: int = 0
+    # Those of the invalid rows that could not even be parsed.
+    unreadable_rows: int = field(default=0, compare=False)
 
     @property
     def accepted(self) -> bool:
@@ -49,6 +51,13 @@ class FileVerdict:
     def status(self) -> str:
         return "loaded" if self.accepted else "rejected"
 
+    @property
+    def outcome(self) -> str:
+        """The status, or more precisely ``empty`` or ``unreadable`` where one of these applies."""
+        if not self.rows_read:
+            return "empty"
+        return "unreadable" if self.unreadable_rows else self.status
+
     @property
     def rows_loaded(self) -> int:
         return self.rows_read if self.accepted else 0
@@ -73,31 +82,36 @@ def judge_files(
     decision, on one row per file, is taken in order.
     """
     verdicts: dict[Hashable, FileVerdict] = {}
+    unreadable = (F.isnotnull(FAULT) if FAULT in rows.columns else F.lit(False)).alias("unreadable")
     for group in batched(files, FILES_PER_GROUP):
         accepted = [name for name, verdict in verdicts.items() if verdict.accepted]
         taken = stored.select("id").union(rows.where(F.col(file).isin(accepted)).select("id"))
         slot = F.array_position(F.lit(list(group)), F.col(file)).cast("int").alias("slot")
-        slotted = rows.where(F.col(file).isin(*group)).select(slot, "id", "invalid")
+        slotted = rows.where(F.col(file).isin(*group)).select(slot, "id", "invalid", unreadable)
         by_slot = _judge_group(slotted, taken)
         verdicts |= {name: by_slot.get(n, FileVerdict()) for n, name in enumerate(group, start=1)}
     return verdicts
 
 
 def _judge_group(rows: DataFrame, taken: DataFrame) -> dict[int, FileVerdict]:
+    flags = ("invalid", "unreadable")
     summaries = (
         rows.groupBy("slot", "id")
-        .agg(F.count("*").alias("copies"), F.count_if("invalid").alias("invalid"))
+        .agg(F.count("*").alias("copies"), *[F.count_if(flag).alias(flag) for flag in flags])
         .groupBy("slot")
         .agg(
             F.sum("copies").alias("read"),
-            F.sum("invalid").alias("invalid"),
+            *[F.sum(flag).alias(flag) for flag in flags],
             F.count_if(F.isnotnull("id") & (F.col("copies") > 1)).alias("repeated"),
             F.min("id").alias("least"),
             F.max("id").alias("greatest"),
         )
         .collect()
     )
-    verdicts = {s.slot: FileVerdict(s.read, s.invalid, s.repeated) for s in summaries}
+    verdicts = {
+        s.slot: FileVerdict(s.read, s.invalid, s.repeated, unreadable_rows=s.unreadable)
+        for s in summaries
+    }
     bounds = [bound for s in summaries for bound in (s.least, s.greatest) if bound is not None]
     if not bounds:
         return verdicts
@@ -148,13 +162,14 @@ def classify_addresses(rows: DataFrame, stored: DataFrame) -> DataFrame:
     contested = materialize(clashing_keys(valid, ADDRESSES, nearby), "contested")
 
     hot = hot_keys(valid, ["id"])
-    claims = valid.unionByName(nearby, allowMissingColumns=True)
+    claims = valid.withColumn("is_new", F.lit(True)).unionByName(
+        nearby.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+    )
     claims = lookup(claims, contested, ["id"], "left_semi", hot)
     # The numbers tell identical copies apart. Writing them down keeps them stable.
     claims = materialize(claims.withColumn("row_no", F.monotonically_increasing_id()), "claims")
     values = F.struct(*FIRST_ROW_ORDER[1:])
-    # A stored row has no file date, which sorts first, so it always holds its id.
-    holder = F.min(F.struct("file_date", values.alias("values"), "row_no"))
+    holder = F.min(F.struct("is_new", "file_date", values.alias("values"), "row_no"))
     outcome = (
         F.when(F.col("holder.row_no") == F.col("row_no"), "loaded")
         .when(values.eqNullSafe(F.col("holder.values")), "replay")
@@ -164,7 +179,7 @@ def classify_addresses(rows: DataFrame, stored: DataFrame) -> DataFrame:
     groups = [
         (rows.where("invalid"), F.lit("invalid")),
         (lookup(valid, contested, ["id"], "left_anti", hot), F.lit("loaded")),
-        (settled.where(F.isnotnull("invalid")), outcome),
+        (settled.where("is_new"), outcome),
     ]
     return union_all(group.select(*rows.columns, its.alias("outcome")) for group, its in groups)
 
@@ -205,7 +220,8 @@ def _with_flaws(rows: DataFrame, table: Table) -> DataFrame:
     """Add the typed values of ``raw``, and the row's first ``flaw`` that is not about its key."""
     text = rows.select("*", "raw.*").withColumn("incomplete", breaks_any(required_rules(table)))
     flaw = (
-        F.when(F.col(FAULT) == FIELD_COUNT, "unreadable")
+        F.when(F.col(FAULT) == UNCLOSED_QUOTE, UNCLOSED_QUOTE)
+        .when(F.col(FAULT) == FIELD_COUNT, "unreadable")
         .when(F.col("incomplete"), "missing_value")
         .when(F.col(FAULT) == "price", "bad_price")
         .when(F.isnotnull(FAULT), "unreadable")

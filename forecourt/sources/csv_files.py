@@ -1,12 +1,9 @@
 """Reading CSV files whose columns are bound by header name.
 
-Files follow RFC 4180 in UTF-8, with any one line ending. Nothing is trimmed, an empty field
-is null unless it is quoted, and blank lines between records are skipped. A bad record never
-fails the read: it is marked in column ``fault``, and the job decides what that costs.
-
-Because quoted fields may hold line breaks, Spark's CSV reader gives each file to one task.
-A file so large that this task would hold up the job is read as lines by many tasks instead, and
-the lines are put back together into records.
+Files are UTF-8 in the grammar of :mod:`forecourt.functions.csv_text`, whatever their size. Nothing
+is trimmed, an empty field is null unless it is quoted, and a blank line is a record of one null
+field. A bad record never fails the read: it is marked in column ``fault``, and the job decides
+what that costs.
 """
 
 from __future__ import annotations
@@ -16,55 +13,30 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt import settings
-from forecourt.operators.conversion import FAULT, FIELD_COUNT, convert
+from forecourt.functions.csv_text import field_value, record_pattern, split_records, written_fields
+from forecourt.operators.conversion import FAULT, FIELD_COUNT, UNCLOSED_QUOTE, convert
 from forecourt.operators.frames import union_all
 from forecourt.schemas import LOAD_ID, Table
-from forecourt.session import small_table
-from forecourt.sources.files import FileInfo, list_files, literal_path, read_start
+from forecourt.session import run_all, small_table
+from forecourt.sources.csv_chunks import read_chunks
+from forecourt.sources.files import FileInfo, list_files, read_start
 
 CRLF = "\r\n"
-MAX_HEADER_BYTES = 16 * 1024
-# A longer record is taken for a quote that was never closed, and is marked as faulty.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
-# Loading a file in blocks takes about this many times the processor time of loading it whole.
-BLOCK_READ_COST = 2
-# A file of no more blocks than this is always read whole.
-MIN_BLOCKS = 2
-
-_PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
-_MALFORMED = "_malformed"
-_RECORD_OPTIONS = {
-    "escape": '"',
-    # By default Spark also reads "" as null. These two Unicode noncharacters occur in no text.
-    "nullValue": "\ufffe\uffff",
-    "columnNameOfCorruptRecord": _MALFORMED,
-}
-_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": "true", "multiLine": "true"}
+_FIRST_READ_BYTES = 512
+_HEADER = re.compile(f"({record_pattern(CRLF)})(?:\r?\n|(\r)(?=[^\n]))")
 
 
 @dataclass(frozen=True)
 class Header:
-    """The lower-cased column names of a file, and the line ending that follows them."""
+    """The lower-cased column names of a file, and the character that ends its lines."""
 
     names: tuple[str, ...]
-    line_ending: str
-
-    @property
-    def fields(self) -> list[str]:
-        """A column name for each field: its own if Spark can use that, otherwise its number."""
-        return [
-            name if _PLAIN_NAME.fullmatch(name) and self.names.count(name) == 1 else f"_field_{at}"
-            for at, name in enumerate(self.names)
-        ]
-
-    @property
-    def schema(self) -> str:
-        return _text_schema([*self.fields, _MALFORMED])
+    line_break: str
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[FileInfo]:
@@ -80,12 +52,16 @@ def list_datasets(spark: SparkSession, folder: str) -> dict[str, list[FileInfo]]
     return dict(datasets)
 
 
+@lru_cache(maxsize=2**14)
 def read_header(spark: SparkSession, file: FileInfo) -> Header:
-    first_line = read_start(spark, file.path, MAX_HEADER_BYTES, until=b"\n")
-    text = first_line.decode("utf-8-sig", errors="replace")
-    line, carriage_return, beyond = text.partition("\r")
-    names = next(csv.reader([line.lower()])) or [""]
-    return Header(tuple(names), carriage_return if beyond else f"{carriage_return}\n")
+    """The file's first record, however long it is."""
+    wanted, found, is_whole = _FIRST_READ_BYTES, None, False
+    while not found and not is_whole:
+        content = read_start(spark, file.path, wanted)
+        is_whole, wanted = len(content) < wanted, 8 * wanted
+        found = _HEADER.match(content.decode("utf-8-sig", errors="replace") + "\n" * is_whole)
+    line, lone_return = found.groups() if found else ("", None)
+    return Header(tuple(next(csv.reader([line.lower()])) or [""]), lone_return or "\n")
 
 
 def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[str]) -> DataFrame:
@@ -95,21 +71,22 @@ def read_text(spark: SparkSession, files: Sequence[FileInfo], columns: Sequence[
     same header share one scan. Reading a file that has changed since it was listed fails, because
     its rows would go unnoticed under another ``load_id``.
     """
-    even_share = sum(file.size for file in files) / settings.shuffle_partitions(spark)
-    quickly_read = MIN_BLOCKS * settings.partition_bytes(spark)
-    split_above = max(quickly_read, BLOCK_READ_COST * even_share)
     alike = defaultdict(list)
-    for file in files:
-        alike[read_header(spark, file), file.size > split_above].append(literal_path(file.path))
+    for file, header in run_all(spark, lambda file: read_header(spark, file), files).items():
+        alike[header].append(file)
+
+    def bound(header: Header, name: str) -> Column:
+        value = field_at(header.names.index(name)) if name in header.names else F.lit(None)
+        return value.cast("string").alias(name)
+
     scans = [
-        _bind((_read_in_blocks if split else _read_whole)(spark, paths, header), header, columns)
-        for (header, split), paths in alike.items()
+        read_fields(spark, same, header).select(
+            LOAD_ID, *[bound(header, name) for name in columns], FAULT, "file_name"
+        )
+        for header, same in alike.items()
     ]
-    scans = scans or [small_table(spark, [], _text_schema([LOAD_ID, *columns, FAULT]))]
-    load = F.col(LOAD_ID)
-    changed = F.raise_error(F.concat(load, F.lit(" has changed since it was listed")))
-    listed = F.when(load.isin(*[file.load_id for file in files]), load).otherwise(changed)
-    return _with_file_name(union_all(scans)).withColumn(LOAD_ID, listed)
+    schema = ", ".join(f"`{name}` string" for name in (LOAD_ID, *columns, FAULT, "file_name"))
+    return union_all(scans) if scans else small_table(spark, [], schema)
 
 
 def read_typed(
@@ -119,130 +96,23 @@ def read_typed(
     return convert(read_text(spark, files, table.columns), table, fractions)
 
 
-def stream_typed(
-    spark: SparkSession,
-    folder: str,
-    name_glob: str,
-    table: Table,
-    files_per_batch: int | None = None,
-    line_ending: str = CRLF,
-) -> DataFrame:
-    """Watch a folder and read matching files as they land, oldest first, like :func:`read_typed`.
-
-    A stream needs its schema in advance, so a file whose header is not the table's column list
-    stops the stream instead of being read into the wrong columns. One task splits a file into
-    fields. A large file's rows are then spread over many, for the far costlier steps that follow.
-    """
-    header = Header(tuple(table.columns), line_ending)
-    reader = (
-        spark.readStream.schema(header.schema)
-        .options(**_FILE_OPTIONS, enforceSchema="false", lineSep=line_ending)
-        # By default Spark skips a file that is a week older than the newest one.
-        .option("maxFileAge", "36500d")
-    )
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    records = reader.csv(f"{literal_path(folder.rstrip('/'))}/{name_glob}")
-    blocks = F.ceil(F.col("_metadata.file_size") / settings.partition_bytes(spark))
-    # Seeded and straight after the scan, these draws repeat if a lost task runs again.
-    block = F.floor(F.rand(seed=0) * blocks).alias("block")
-    spread = records.select(_load_id(), block, "*").repartition(LOAD_ID, "block")
-    return convert(_with_file_name(_bind(spread, header, table.columns)), table, fractions=True)
-
-
-def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in names)
-
-
-def _load_id() -> Column:
-    """The delivery of each row, named as :func:`forecourt.sources.files.list_files` names it."""
-    modified = F.unix_millis(F.col("_metadata.file_modification_time"))
-    version = F.concat_ws("-", F.col("_metadata.file_size"), modified)
-    return F.concat_ws("@", F.col("_metadata.file_name"), version).alias(LOAD_ID)
-
-
-def _with_file_name(rows: DataFrame) -> DataFrame:
-    encoded = F.regexp_extract(LOAD_ID, "(.*)@", 1)
-    return rows.withColumn("file_name", F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
-
-
-def _bind(records: DataFrame, header: Header, columns: Sequence[str]) -> DataFrame:
-    """Pick the wanted columns from records in the header's schema, and mark the malformed ones."""
-
-    def bound(name: str) -> Column:
-        if name not in header.names:
-            return F.lit(None).cast("string").alias(name)
-        return F.col(header.fields[header.names.index(name)]).alias(name)
-
-    # Spark counts a record's fields only if the query uses all of them. The second condition
-    # is always true, and keeps the optimizer from pruning any.
-    malformed = F.isnotnull(_MALFORMED) & F.coalesce(_MALFORMED, *header.fields).isNotNull()
-    fault = F.when(malformed, FIELD_COUNT).alias(FAULT)
-    return records.select(LOAD_ID, *map(bound, columns), fault)
-
-
-def _read_whole(spark: SparkSession, paths: list[str], header: Header) -> DataFrame:
-    reader = spark.read.schema(header.schema).options(**_FILE_OPTIONS, lineSep=header.line_ending)
-    return reader.csv(paths).select(_load_id(), "*")
-
-
-def _read_in_blocks(spark: SparkSession, paths: list[str], header: Header) -> DataFrame:
-    # A text scan splits on one character, which leaves the rest of a CRLF on each record.
-    leftover, separator = header.line_ending[:-1], header.line_ending[-1]
-    fields = F.from_csv(F.rtrim("text", F.lit(leftover)), header.schema, _RECORD_OPTIONS)
-    return (
-        _join_lines(_read_lines(spark, paths, separator), separator)
-        .where(~F.col("text").eqNullSafe(leftover))
-        .select(LOAD_ID, "text", F.inline(F.array(fields)))
-        .withColumn(_MALFORMED, F.nvl2("text", _MALFORMED, F.lit("too long")))
-    )
-
-
-def _read_lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
-    """The lines below the header, each with the number of *turns* before it in its file.
-
-    A turn is a line with an odd number of quotes: it enters or leaves a multi-line record. Turns
-    are counted within each file block, and a table with one row per block adds up the rest.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(paths, lineSep=separator).select(
-        _load_id(),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        (quotes % 2).alias("turn"),
-        F.col("value").alias("text"),
-    )
-    turns_so_far = F.sum("turns").over(Window.partitionBy(LOAD_ID).orderBy("block"))
-    blocks = (
-        lines.groupBy(LOAD_ID, "block")
-        .agg(F.sum("turn").alias("turns"))
-        .select(LOAD_ID, "block", (turns_so_far - F.col("turns")).alias("block_offset"))
-    )
-    in_block = Window.partitionBy(LOAD_ID, "block").orderBy("line")
-    # The two scans cut blocks alike, unless the cluster is resized between planning them.
-    offset = F.coalesce("block_offset", F.raise_error("The file's blocks have changed, run again"))
-    turns_before = offset + F.sum("turn").over(in_block) - F.col("turn")
-    is_header = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
+def read_fields(spark: SparkSession, files: Sequence[FileInfo], header: Header) -> DataFrame:
+    """The records of files with one header: ``load_id``, ``file_name``, ``fields``, ``fault``."""
+    records = F.posexplode(split_records(F.col("text"), header.line_break))
+    record = F.col("record")
+    line = F.left(record, F.length(record) - F.when(record.endswith(CRLF), 2).otherwise(1))
+    is_miscounted = F.size("fields") != len(header.names)
+    fault = F.when(record == "", UNCLOSED_QUOTE).when(is_miscounted, FIELD_COUNT)
     return (
-        lines.join(blocks, [LOAD_ID, "block"], "left")
-        .withColumns({"turns_before": turns_before, "is_header": is_header})
-        .where(~F.col("is_header"))
+        read_chunks(spark, files, header.line_break)
+        .select(LOAD_ID, "file_name", "is_first", records.alias("number", "record"))
+        .where("NOT is_first OR number > 0 OR record = ''")
+        # Behind a generator the split is computed once, however many filters use its result.
+        .withColumn("fields", F.explode(F.array(written_fields(line))))
+        .select(LOAD_ID, "file_name", "fields", fault.alias(FAULT))
     )
 
 
-def _join_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """One row per record. The lines from one turn to the next make up a multi-line record."""
-    stands_alone = (F.col("turn") == 0) & (F.col("turns_before") % 2 == 0)
-    record = [LOAD_ID, "record"]
-    record_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy(*record))
-    piece = F.when(F.col("bytes") <= MAX_RECORD_BYTES, F.struct("block", "line", "text"))
-    text = F.array_join(F.sort_array(F.collect_list(piece))["text"], separator)
-    joined = (
-        lines.where(~stands_alone)
-        .withColumn("record", F.shiftright("turns_before", 1))
-        .withColumn("bytes", record_bytes)
-        .groupBy(*record)
-        .agg(F.nullif(text, F.lit("")).alias("text"))
-    )
-    single = lines.where(stands_alone)
-    return union_all(rows.select(LOAD_ID, "text") for rows in (single, joined))
+def field_at(position: int) -> Column:
+    """The value of one of the ``fields`` of :func:`read_fields`."""
+    return field_value(F.get("fields", position))

@@ -11,8 +11,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-CHUNK_BYTES = 4096
-
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -42,15 +40,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def list_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """The files directly in a folder, by name.
-
-    Names that start with a dot or an underscore are left out, since Spark will not read them.
-    """
+    """The files directly in a folder, by name."""
     found = []
     for status in _entries(spark, folder):
         uri = status.getPath().toUri().toString()
         encoded_name = uri.rpartition("/")[2]
-        if not encoded_name.startswith((".", "_")) and status.isFile():
+        if status.isFile():
             size = status.getLen()
             load_id = f"{encoded_name}@{size}-{status.getModificationTime()}"
             found.append(FileInfo(unquote(uri), unquote(encoded_name), size, load_id))
@@ -62,16 +57,17 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in _entries(spark, folder) if s.isDirectory())
 
 
-def read_start(spark: SparkSession, path: str, max_bytes: int, until: bytes | None = None) -> bytes:
-    """The start of a file, up to ``max_bytes`` or ``until``. For headers and configuration only."""
+def read_start(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """The start of a file. For headers and configuration only."""
     system, location = resolve(spark, path)
-    content = b""
     with closing(system.open(location)) as stream:
-        while chunk := stream.readNBytes(min(CHUNK_BYTES, max_bytes - len(content))):
-            content += chunk
-            if until and until in content:
-                return content.partition(until)[0]
-    return content
+        return bytes(stream.readNBytes(max_bytes))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    places = *resolve(spark, source), *resolve(spark, target)
+    if not spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, _hadoop(spark)[1]):
+        raise OSError(f"Could not copy {source} to {target}")
 
 
 def move_into(spark: SparkSession, file: FileInfo, folder: str) -> str:

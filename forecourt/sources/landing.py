@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.schemas import ADDRESSES, Table
-from forecourt.sources.csv_files import CRLF, list_csv_files
+from forecourt.sources.csv_files import list_csv_files
 from forecourt.sources.files import FileInfo, move_into
 
 log = logging.getLogger(__name__)
@@ -61,8 +61,9 @@ def choose_file(files: Sequence[FileInfo], day: date, strict: bool = False) -> F
 class AddressFeed:
     """Where daily files land and are archived, the dictionary to apply and the table to fill.
 
-    ``abbreviations`` spells out short city names before regions are standardised. Only streams
-    need ``line_ending``: batch jobs see it in each file's header.
+    ``abbreviations`` spells out short city names before regions are standardised. Without
+    ``fractions``, a time with fractions of a second is unreadable. Streams move the files that they
+    cannot load into the landing folder's subfolder ``rejected``.
     """
 
     landing_folder: str
@@ -70,7 +71,7 @@ class AddressFeed:
     dictionary_path: str | None = None
     table: Table = ADDRESSES
     abbreviations: bool = False
-    line_ending: str = CRLF
+    fractions: bool = True
 
     def waiting_files(self, spark: SparkSession) -> list[FileInfo]:
         """The daily files in the landing folder, in date order."""
@@ -81,3 +82,6 @@ class AddressFeed:
 
     def archive(self, spark: SparkSession, file: FileInfo) -> None:
         log.info("Archived %s", move_into(spark, file, self.archive_folder))
+
+    def set_aside(self, spark: SparkSession, file: FileInfo) -> None:
+        log.warning("Set aside %s", move_into(spark, file, f"{self.landing_folder}/rejected"))

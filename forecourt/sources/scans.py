@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -11,19 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.conversion import FAULT, inferred_type
+from forecourt.operators.frames import union_all
 from forecourt.schemas import ADDRESSES, Table
-from forecourt.session import small_table
+from forecourt.session import run_all, small_table
 from forecourt.sources.csv_files import (
+    field_at,
     list_csv_files,
     list_datasets,
+    read_fields,
     read_header,
     read_text,
     read_typed,
 )
+from forecourt.sources.files import FileInfo, list_folders
 from forecourt.sources.landing import choose_file, daily_file_name
 
 log = logging.getLogger(__name__)
 
+INFERRED_TYPES = ("bigint", "double", "boolean", "string")
+
 
 class FolderScan(NamedTuple):
     """The rows of the readable files, and the number of bad records in each other file."""
@@ -32,6 +38,13 @@ class FolderScan(NamedTuple):
     failed_files: dict[str, int]
 
 
+class InferredScan(NamedTuple):
+    """By folder and file name: each readable file as a table, and the others' bad records."""
+
+    tables: dict[tuple[str, str], DataFrame]
+    failed_files: dict[tuple[str, str], int]
+
+
 def scan_typed(spark: SparkSession, folder: str, table: Table = ADDRESSES) -> FolderScan:
     """Read a folder's CSV files in the table's types. One bad record fails its whole file."""
     files = list_csv_files(spark, folder)
@@ -58,6 +71,51 @@ def scan_inferred(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return datasets
 
 
+def scan_files_inferred(spark: SparkSession, root: str) -> InferredScan:
+    """Read every CSV file under ``root`` with column types inferred from all its own records.
+
+    A record with the wrong number of fields fails its file. Folders are named relative to the root.
+    """
+    files = _csv_files_under(spark, root)
+
+    def infer(place: tuple[str, str]) -> tuple[DataFrame, int]:
+        header = read_header(spark, files[place])
+        records = read_fields(spark, [files[place]], header)
+        values = list(map(field_at, range(len(header.names))))
+        faults, *types = records.agg(F.count(FAULT), *map(inferred_type, values)).first()
+        typed = records.select(*[value.cast(type_) for value, type_ in zip(values, types)])
+        return typed.toDF(*header.names), faults
+
+    scan = InferredScan({}, {})
+    for place, (table, faults) in run_all(spark, infer, files).items():
+        if faults:
+            log.warning("%s was not read: it has %d bad records", files[place].path, faults)
+            scan.failed_files[place] = faults
+        else:
+            scan.tables[place] = table
+    return scan
+
+
+def typed_cells(spark: SparkSession, tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    """Tables of any columns in one layout: a row per field, with a value column per type."""
+    labels = "folder string, file_name string, column_pos int, column_name string"
+    values = ", ".join(f"{type_}_value {type_}" for type_ in INFERRED_TYPES)
+    empty = small_table(spark, [], f"{labels}, inferred_type string, {values}")
+
+    def cells(place: tuple[str, str], table: DataFrame) -> DataFrame:
+        fields = [
+            F.struct(
+                *map(F.lit, (*place, number, name, own)),
+                *[F.col(str(number)) if type_ == own else F.lit(None) for type_ in INFERRED_TYPES],
+            ).cast(empty.schema)
+            for number, (name, own) in enumerate(table.dtypes, start=1)
+        ]
+        numbered = table.toDF(*map(str, range(1, len(fields) + 1)))
+        return numbered.select(F.inline(F.array(*fields)))
+
+    return union_all([empty, *(cells(place, table) for place, table in tables.items())])
+
+
 def scan_days(
     spark: SparkSession, folder: str, days: Iterable[date], strict: bool = False
 ) -> DataFrame:
@@ -77,3 +135,13 @@ def scan_days(
     records = read_text(spark, [file for file in files if file in chosen.values()], [])
     sizes = records.groupBy("file_name").agg(F.count("*").alias("rows_read"))
     return choices.join(sizes, "file_name", "left").select(*choices.columns, "rows_read").fillna(0)
+
+
+def _csv_files_under(
+    spark: SparkSession, root: str, folder: str = ""
+) -> dict[tuple[str, str], FileInfo]:
+    path = f"{root}/{folder}"
+    found = {(folder, file.name): file for file in list_csv_files(spark, path)}
+    for name in list_folders(spark, path):
+        found |= _csv_files_under(spark, root, f"{folder}/{name}".lstrip("/"))
+    return found

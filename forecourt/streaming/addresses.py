@@ -1,25 +1,31 @@
-"""Streams of daily address files and address rows."""
+"""Streams of daily address files and address rows.
+
+A file stream only discovers files. Each batch is parsed by the batch reader, so every file is
+read by its own header and a large one by many tasks. Tables know which files they hold, so a batch
+that Spark delivers again adds nothing.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from collections.abc import Callable
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.jobs.backfill import load_rows
-from forecourt.jobs.ingest import archive_loaded, prepare_rows
+from forecourt.jobs.backfill import load_rows, unsplittable_loads
+from forecourt.jobs.ingest import archive_loaded, not_loaded, read_prepared, stage_and_judge
 from forecourt.jobs.marts import refresh_marts
-from forecourt.operators.conversion import FAULT
-from forecourt.operators.keyed import greatest_per_key
+from forecourt.operators.conversion import FAULT, UNCLOSED_QUOTE
 from forecourt.plans.addresses import TEXT_COLUMNS, clean_addresses
-from forecourt.schemas import ADDRESSES, MARTS, Field, Table
-from forecourt.session import materialize
-from forecourt.sources.csv_files import stream_typed
-from forecourt.sources.landing import DAILY_GLOB, AddressFeed, day_of_load, file_date
+from forecourt.schemas import ADDRESSES, LOAD_ID, MARTS, Field, Table
+from forecourt.session import small_table
+from forecourt.sources.files import FileInfo, literal_path
+from forecourt.sources.landing import DAILY_GLOB, AddressFeed, day_of, day_of_load, file_date
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.sinks import append_rows, for_each_batch
+from forecourt.streaming.changes import DeltaTable
+from forecourt.streaming.sinks import for_each_batch
 
 ADDRESS_STAGING = Table(
     "customer_address_staging",
@@ -28,6 +34,19 @@ ADDRESS_STAGING = Table(
         Field("file_date", "date", required=False),
         Field(FAULT, "string", required=False),
     ),
+    partition=LOAD_ID,
+)
+
+FILE_OUTCOMES = Table(
+    "address_file_outcomes",
+    (
+        Field("delivery", "string"),
+        Field("file_name", "string"),
+        Field("outcome", "string"),
+        Field("findings", "string"),
+    ),
+    key=("delivery",),
+    exact_key=True,
 )
 
 CURRENT_ADDRESSES = Table(
@@ -38,8 +57,11 @@ CURRENT_ADDRESSES = Table(
         *[Field(name, "string", required=False) for name in TEXT_COLUMNS],
     ),
     key=("customer_id",),
+    partition=LOAD_ID,
 )
 
+_LISTED_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stage_files(
     warehouse: Warehouse,
@@ -48,9 +70,17 @@ def stage_files(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the cleaned rows of daily files to a staging table, unchecked, as the files land."""
-    rows = _prepared_stream(warehouse, feed, files_per_batch)
-    dated = rows.withColumn("file_date", file_date(F.col("file_name")))
-    return append_rows(warehouse, ADDRESS_STAGING, dated, interval)
+    table = ADDRESS_STAGING
+
+    def append(files: list[FileInfo]) -> None:
+        rows = read_prepared(warehouse, feed, files)
+        rows = rows.withColumn("file_date", file_date(F.col("file_name")))
+        is_unclosed = F.col(FAULT) == UNCLOSED_QUOTE
+        staged = warehouse.stage(table, rows.select(*table.columns, LOAD_ID), unclosed=is_unclosed)
+        broken = unsplittable_loads(staged.rows) if staged.counts["unclosed"] else []
+        warehouse.publish(staged, *[file.load_id for file in files if file.load_id not in broken])
+
+    return _watch(warehouse, feed, table, append, files_per_batch, interval)
 
 
 def load_files(
@@ -59,24 +89,26 @@ def load_files(
     refresh: bool = False,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    whole_files: bool = False,
 ) -> StreamingQuery:
-    """Load daily files into the address table exactly once, quarantining bad rows.
+    """Load daily files into the address table exactly once, and archive them.
 
-    With ``refresh``, both marts are refreshed after each batch, stamped with the start of the day
-    after the newest file. Files are archived during the next batch, because Spark reads those of
-    the last one again if it is interrupted. A file without records goes unseen and stays.
+    Bad rows go to a quarantine. With ``whole_files``, one bad row sets its whole file aside
+    instead, and ``address_file_outcomes`` says why. With ``refresh``, both marts are refreshed
+    after each batch, stamped with the start of the day after the newest file.
     """
-    warehouse.create(feed.table, *(MARTS if refresh else ()))
+    warehouse.create(*(MARTS if refresh else ()))
 
-    def load(batch: DataFrame, _: int) -> None:
-        archive_loaded(warehouse, feed, keep=load_rows(warehouse, feed.table, batch).loads)
+    def load(files: list[FileInfo]) -> None:
+        if files:
+            (_load_whole if whole_files else load_rows)(warehouse, feed, files)
+        archive_loaded(warehouse, feed)
         days = list(filter(None, map(day_of_load, warehouse.partitions(feed.table))))
         if refresh and days:
             as_of = datetime.combine(max(days) + timedelta(days=1), time.min)
             refresh_marts(warehouse, as_of, feed.table)
 
-    rows = _prepared_stream(warehouse, feed, files_per_batch)
-    return for_each_batch(warehouse, feed.table, rows, load, interval=interval)
+    return _watch(warehouse, feed, feed.table, load, files_per_batch, interval)
 
 
 def load_available(
@@ -84,10 +116,19 @@ def load_available(
     feed: AddressFeed,
     refresh: bool = False,
     files_per_batch: int | None = None,
+    whole_files: bool = False,
 ) -> None:
-    """Run :func:`load_files` until nothing is left, then archive the files of its last batch."""
-    load_files(warehouse, feed, refresh, files_per_batch).awaitTermination()
-    archive_loaded(warehouse, feed)
+    """Run :func:`load_files` until nothing is left."""
+    load_files(warehouse, feed, refresh, files_per_batch, None, whole_files).awaitTermination()
+
+
+def rows_by_file(warehouse: Warehouse, feed: AddressFeed) -> DataFrame:
+    """Each file that was judged as a whole with its ``outcome``, once per row that it added."""
+    warehouse.create(feed.table, FILE_OUTCOMES)
+    files = warehouse.read(FILE_OUTCOMES).withColumnRenamed("delivery", LOAD_ID)
+    rows = warehouse.read_stored(feed.table).join(files, LOAD_ID)
+    both = rows.unionByName(files.where("outcome != 'loaded'"), allowMissingColumns=True)
+    return both.select("file_name", "outcome", *feed.table.columns)
 
 
 def track_current_addresses(
@@ -95,32 +136,60 @@ def track_current_addresses(
 ) -> StreamingQuery:
     """Keep each customer's row with the greatest id, starting from the ``stored`` addresses.
 
-    The table itself is the state. Keeping a maximum does not depend on order or repetition, and
-    only the customers in a batch are compared.
+    Keeping a maximum does not depend on order or repetition, so a batch writes its own winners
+    and reads nothing. :func:`read_current_addresses` gives the result.
     """
     table = CURRENT_ADDRESSES
+    current = DeltaTable(warehouse, table)
 
-    def winners(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, table.key, ["id", *TEXT_COLUMNS])
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        arrived = materialize(winners(batch), "arrived")
-        current, movers = warehouse.read(table), arrived.select("customer_id")
-        changed = winners(current.join(movers, "customer_id", "left_semi").unionByName(arrived))
-        unchanged = current.join(movers, "customer_id", "left_anti")
-        warehouse.replace(table, unchanged.unionByName(changed))
+    def upsert(batch: DataFrame, number: int) -> None:
+        current.upsert(current.winners(batch), number)
 
     if not warehouse.exists(table):
-        warehouse.replace(table, winners(stored))
+        warehouse.replace(table, current.winners(stored))
     rows = clean_addresses(incoming.dropna(subset=["id", "customer_id"]).select(*table.columns))
     return for_each_batch(warehouse, table, rows, upsert, interval=interval)
 
 
-def _prepared_stream(
-    warehouse: Warehouse, feed: AddressFeed, files_per_batch: int | None
-) -> DataFrame:
-    folder, table = feed.landing_folder, feed.table
-    typed = stream_typed(
-        warehouse.spark, folder, DAILY_GLOB, table, files_per_batch, feed.line_ending
-    )
-    return prepare_rows(typed, feed)
+def read_current_addresses(warehouse: Warehouse) -> DataFrame:
+    return DeltaTable(warehouse, CURRENT_ADDRESSES).read()
+
+
+def _load_whole(warehouse: Warehouse, feed: AddressFeed, files: list[FileInfo]) -> None:
+    staged, verdicts = stage_and_judge(warehouse, feed, files)
+    lines = [
+        (file.load_id, file.name, verdict.outcome, str(verdict))
+        for file, verdict in zip(files, verdicts.values())
+    ]
+    warehouse.upsert(FILE_OUTCOMES, small_table(warehouse.spark, lines, FILE_OUTCOMES.ddl))
+    warehouse.publish(staged, *[load for load, verdict in verdicts.items() if verdict.accepted])
+
+
+def _watch(
+    warehouse: Warehouse,
+    feed: AddressFeed,
+    table: Table,
+    load: Callable[[list[FileInfo]], None],
+    files_per_batch: int | None,
+    interval: str | None,
+) -> StreamingQuery:
+    """Call ``load`` with new daily files in date order, and set aside those that it leaves out."""
+    spark = warehouse.spark
+    warehouse.create(table)
+    # By default Spark skips a file that is a week older than the newest one.
+    options = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
+    reader = spark.readStream.format("binaryFile").schema(_LISTED_FILE).options(**options)
+    found = reader.load(f"{literal_path(feed.landing_folder.rstrip('/'))}/{DAILY_GLOB}")
+
+    def take(batch: DataFrame, _: int) -> None:
+        days = [day_of(path.rpartition("/")[2]) for (path,) in batch.collect()]
+        # Spark goes by modification time, so files of earlier days are taken along.
+        latest = max(filter(None, days), default=date.min)
+        due = [file for file in feed.waiting_files(spark) if day_of(file.name) <= latest]
+        load(not_loaded(warehouse, table, due))
+        for file in not_loaded(warehouse, table, due):
+            feed.set_aside(spark, file)
+
+    return for_each_batch(warehouse, table, found.select("path"), take, interval=interval)

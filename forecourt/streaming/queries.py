@@ -25,7 +25,7 @@ def stream_latest_address(spark: SparkSession, source: str) -> DataFrame:
     tables, warehouse = Tables(spark, source), Warehouse.scratch(spark)
     incoming = tables.stream(DROPS)
     addresses.track_current_addresses(warehouse, tables.addresses, incoming).awaitTermination()
-    return warehouse.read(addresses.CURRENT_ADDRESSES)
+    return addresses.read_current_addresses(warehouse)
 
 
 def stream_workshop_load(spark: SparkSession, source: str) -> DataFrame:
@@ -54,4 +54,4 @@ def stream_repair_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Runs of closely spaced visits, which point to work that was not right the first time."""
     tables, warehouse = Tables(spark, source), Warehouse.scratch(spark)
     workshop.track_episodes(warehouse, tables.stream(VISITS.name)).awaitTermination()
-    return warehouse.read(workshop.REPAIR_EPISODES)
+    return workshop.read_episodes(warehouse)

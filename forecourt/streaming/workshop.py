@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,9 @@ from forecourt.operators.frames import map_columns
 from forecourt.operators.skew import distinct_stream
 from forecourt.plans.vehicles import vehicle_visits
 from forecourt.schemas import LOAD_ID, Field, Table
+from forecourt.session import materialize
 from forecourt.sources.warehouse import Warehouse
+from forecourt.streaming.changes import DeltaTable
 from forecourt.streaming.sinks import append_rows, for_each_batch, replace_whole
 
 REPAIR_TYPES = ("REPAIR", "WARRANTY")
@@ -55,15 +57,16 @@ EARLY_REPAIRS = Table(
     ),
 )
 
+# One row per vehicle. A run is an episode, or a lone day that a later visit may yet extend.
 REPAIR_EPISODES = Table(
     "repair_episodes",
     (
         Field("vin", "string"),
-        Field("first_service", "date"),
-        Field("last_service", "date"),
-        Field("visit_rows", "bigint"),
+        Field("batch", "bigint"),
+        Field("runs", "array<struct<first_service:date,last_service:date,visit_rows:bigint>>"),
     ),
-    key=("vin", "first_service"),
+    key=("vin",),
+    partition=LOAD_ID,
     exact_key=True,
 )
 
@@ -178,31 +181,54 @@ def track_early_repairs(
     return append_rows(warehouse, EARLY_REPAIRS, early_repairs(sales, visits), interval)
 
 
-def repair_episodes(visits: DataFrame, gap_days: int = 14) -> DataFrame:
-    """Runs of a vehicle's visits at most ``gap_days`` apart that cover two days or more."""
-    # The extra half day puts the session's end between two possible visit days.
-    session = F.session_window(_midnight(), f"{gap_days} days 12 hours")
+def merge_runs(runs: DataFrame, gap_days: int = 14) -> DataFrame:
+    """Join the runs of a vehicle's visits that overlap or are at most ``gap_days`` apart."""
+    in_order = Window.partitionBy("vin").orderBy("first_service", "last_service")
+    reached = F.max("last_service").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        vehicle_visits(visits)
-        .groupBy("vin", session)
+        runs.withColumn("is_apart", F.datediff("first_service", reached) > gap_days)
+        .withColumn("run", F.count_if("is_apart").over(in_order))
+        .groupBy("vin", "run")
         .agg(
-            F.min("service_date").alias("first_service"),
-            F.max("service_date").alias("last_service"),
-            F.count("*").alias("visit_rows"),
+            F.min("first_service").alias("first_service"),
+            F.max("last_service").alias("last_service"),
+            F.sum("visit_rows").alias("visit_rows"),
         )
-        .where(F.col("first_service") < F.col("last_service"))
-        .select(*REPAIR_EPISODES.columns)
+        .drop("run")
     )
 
 
 def track_episodes(
     warehouse: Warehouse, visits: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`repair_episodes` in its table.
+    """Keep each vehicle's runs of closely spaced visits. :func:`read_episodes` gives the result.
 
-    A late visit can join two stored episodes into one, so each batch replaces the table.
+    A late visit can join two runs into one, so a batch merges its days with the stored runs of
+    its own vehicles and writes only those. Visits are counted per day first, so the calendar
+    bounds what even the busiest vehicle sends to one task.
     """
-    return replace_whole(warehouse, REPAIR_EPISODES, repair_episodes(visits), interval=interval)
+    warehouse.create(REPAIR_EPISODES)
+    stored = DeltaTable(warehouse, REPAIR_EPISODES)
+    run = ["first_service", "last_service", "visit_rows"]
+
+    def update(batch: DataFrame, number: int) -> None:
+        if stored.has_batch(number):
+            return
+        days = materialize(batch.groupBy("vin", "service_date").count(), "visit-days")
+        new = days.select("vin", "service_date", "service_date", "count").toDF("vin", *run)
+        known = stored.read(days).select("vin", F.inline("runs"))
+        runs = F.sort_array(F.collect_list(F.struct(*run))).alias("runs")
+        merged = merge_runs(known.unionByName(new)).groupBy("vin").agg(runs)
+        stored.upsert(merged.withColumn("batch", F.lit(number).cast("bigint")), number)
+
+    days = vehicle_visits(visits).select("vin", "service_date")
+    return for_each_batch(warehouse, REPAIR_EPISODES, days, update, interval=interval)
+
+
+def read_episodes(warehouse: Warehouse) -> DataFrame:
+    """The stored runs of visits that cover two days or more."""
+    runs = DeltaTable(warehouse, REPAIR_EPISODES).read().select("vin", F.inline("runs"))
+    return runs.where("first_service < last_service")
 
 
 def _midnight() -> Column:

@@ -1,21 +1,25 @@
+import csv
+import io
 import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from forecourt.errors import RejectedDataError
+from forecourt.jobs import backfill, first_load
 from forecourt.schemas import ADDRESSES
 from forecourt.session import configured
-from forecourt.sources import csv_files, scans
+from forecourt.sources import scans
 from forecourt.sources.csv_files import list_csv_files, list_datasets, read_text, read_typed
-from tests.helpers import ADDRESS_HEADER, address_record, ordered, plan_of, write_csv
+from tests.helpers import ADDRESS_HEADER, address_record, bag, file_names, land, ordered, write_csv
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "257"}
 
 
 @pytest.fixture
-def block_reader(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "MIN_BLOCKS", 0)
-    monkeypatch.setattr(csv_files, "BLOCK_READ_COST", 0)
+def block_reader(spark):
     with configured(spark, TINY_BLOCKS):
         yield
 
@@ -63,35 +67,61 @@ def test_columns_bind_by_name(spark, tmp_path, either_reader):
 def test_a_wrong_field_count_is_seen_whichever_columns_are_used(spark, tmp_path, either_reader):
     write_csv(tmp_path / "a.csv", "x,y,z", "1,,", "2,b", "", "3,b,c,")
     rows = read(spark, tmp_path, "x")
-    assert ordered(rows, "x", "fault") == [("1", None), ("2", "field_count"), ("3", "field_count")]
-    assert rows.where("fault IS NOT NULL").count() == 2
-    assert rows.count() == 3
+    faults = {"1": None, "2": "field_count", None: "field_count", "3": "field_count"}
+    assert dict(ordered(rows, "x", "fault")) == faults
+    assert rows.where("fault IS NOT NULL").count() == 3
+    assert rows.count() == 4
 
 
 def test_rows_name_their_file_as_the_listing_does(spark, tmp_path, either_reader):
-    for name in ["plain.csv", "it's 100% [odd]+{é}*.csv"]:
+    for name in ["plain.csv", "_extra.csv", ".dot.csv", "it's 100% [odd]+{é}*.csv"]:
         write_csv(tmp_path / "a folder" / name, "x", "1")
     files = list_csv_files(spark, str(tmp_path / "a folder"))
     rows = read_text(spark, files, ["x"])
     assert ordered(rows, "file_name", "load_id") == [(file.name, file.load_id) for file in files]
 
 
-@pytest.mark.parametrize(
-    "files, partition_size, reader", [(1, "1k", "text"), (1, "2KB", "csv"), (8, "1k", "csv")]
-)
-def test_only_a_large_file_that_would_hold_up_the_job_is_read_in_blocks(
-    spark, tmp_path, files, partition_size, reader
-):
-    for number in range(files):
-        write_csv(tmp_path / f"{number}.csv", "x", *["123456"] * 500)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": partition_size}):
-        assert f"Scan {reader}" in plan_of(read(spark, tmp_path, "x"))
+@pytest.mark.parametrize("block_bytes", [61, 150, 10**6])
+def test_any_bytes_split_into_the_same_records_at_every_block_size(spark, tmp_path, block_bytes):
+    # The files are random on purpose: stray quotes, blank lines and quotes that never close.
+    chance, expected = random.Random(9), Counter()
+    for number in range(6):
+        body = "".join(chance.choices([*'"",,,\n\naaaaé', "\r\n"], k=250))
+        (tmp_path / f"{number}.csv").write_bytes(f"x,y\n{body}\n".encode())
+        *records, last = csv.reader(io.StringIO(f"{body}\nEND", newline=""))
+        expected[f"{number}.csv", "unclosed_quote", ""] += last != ["END"]
+        for fields in records:
+            fault = None if len(fields) == 2 else "field_count"
+            expected[f"{number}.csv", fault, "".join(fields[:2]).replace('"', "")] += 1
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        unquoted = F.replace(F.concat_ws("", "x", "y"), F.lit('"'))
+        assert bag(read(spark, tmp_path, "x", "y"), "file_name", "fault", unquoted) == expected
 
 
-def test_an_unclosed_quote_cannot_swallow_a_large_file(spark, tmp_path, block_reader, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
-    write_csv(tmp_path / "a.csv", "x,y", "1,a", '2,"never closed', *["3,b"] * 100)
-    assert ordered(read(spark, tmp_path, "x"), "x", "fault") == [(None, "field_count"), ("1", None)]
+def test_a_large_file_is_parsed_by_many_tasks_despite_a_stray_quote(spark, tmp_path, block_reader):
+    streets = ['pipa 5" no 1' if number == 10 else "Jl. Contoh" for number in range(200)]
+    write_csv(tmp_path / "a.csv", "n,x", *[f"{n:03},{street}" for n, street in enumerate(streets)])
+    rows = read(spark, tmp_path, "n", "x")
+    assert [row[1:] for row in ordered(rows, "n", "x", "fault")] == [(s, None) for s in streets]
+    assert len(bag(rows, F.spark_partition_id())) > 4
+
+
+def test_a_header_may_be_of_any_length(spark, tmp_path):
+    extra = [f"a column that nobody asked for {number}" for number in range(1000)]
+    write_csv(tmp_path / "a.csv", ",".join([*extra, '"two\nlines"', "x"]), "," * 1001 + "7")
+    assert ordered(read(spark, tmp_path, "x"), "x", "fault") == [("7", None)]
+
+
+def test_an_unclosed_quote_fails_its_file_even_row_by_row(warehouse, feed, tmp_path, either_reader):
+    land(feed, "20260301", *[address_record(n, street='"open' * (n == 2)) for n in range(20)])
+    land(feed, "20260302", address_record(50))
+    backfill.backfill_waiting(warehouse, feed)
+    assert ordered(warehouse.read(ADDRESSES), "id") == [50]
+    assert file_names(feed.landing_folder) == ["customer_address_20260301.csv"]
+
+    write_csv(tmp_path / "exports" / "customers_raw.csv", "id,name", '1,"open', "2,Ayu")
+    with pytest.raises(RejectedDataError, match="never closes"):
+        first_load.load_folder_with_quarantine(warehouse, str(tmp_path / "exports"))
 
 
 def test_the_first_unreadable_column_is_named(spark, tmp_path):
@@ -134,6 +164,17 @@ def test_types_are_inferred_from_all_records(spark, tmp_path):
     assert ordered(trips)[0] == (-2, 2.5, False, "2026-01-02", "5", None)
 
 
+def test_each_file_gets_its_own_types_or_fails(spark, tmp_path):
+    write_csv(tmp_path / "a" / "b" / "one.csv", "N,n,ok", "007,NULL,true", ',"",')
+    write_csv(tmp_path / "a" / "two.csv", "n", "1.5", "", "2")
+    write_csv(tmp_path / "bad.csv", "n,m", "1,2", "", "3,4")
+    scan = scans.scan_files_inferred(spark, str(tmp_path))
+    assert scan.failed_files == {("", "bad.csv"): 1}
+    assert ordered(scan.tables["a/b", "one.csv"]) == [(None, "", None), (7, "NULL", True)]
+    cells = ordered(scans.typed_cells(spark, scan.tables))
+    assert len(cells) == 9 and cells[1] == ("a", "two.csv", 1, "n", "double", None, 1.5, None, None)
+
+
 def test_a_missing_day_falls_back_unless_strict(spark, tmp_path, caplog):
     write_csv(tmp_path / "customer_address_20260501.csv", ADDRESS_HEADER)
     write_csv(tmp_path / "backlog.csv", ADDRESS_HEADER, address_record(1, street='"a\nb"'), "bad")

@@ -14,12 +14,14 @@ from forecourt.schemas import ADDRESSES, SALES, SALES_MONTHLY, SERVICE_YEARLY, V
 from forecourt.session import small_table
 from forecourt.sources.tables import DROPS, Tables
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming import addresses, sales, workshop
+from forecourt.streaming import addresses, changes, sales, workshop
 from tests.branch import SALES_MART, land_addresses, write_exports
 from tests.helpers import (
+    ADDRESS_SCHEMA,
     VISIT_SCHEMA,
     address_record,
     assert_equals_sql,
+    bag,
     file_names,
     land,
     ordered,
@@ -44,6 +46,14 @@ STREAMS = {
 }
 
 
+def result_of(warehouse, table):
+    readers = {
+        workshop.REPAIR_EPISODES: workshop.read_episodes,
+        addresses.CURRENT_ADDRESSES: addresses.read_current_addresses,
+    }
+    return readers[table](warehouse) if table in readers else warehouse.read(table)
+
+
 def fail_once_after(monkeypatch, owner, *methods):
     """Let the next call of any of the methods do its work and then fail, so its batch replays."""
     for method in methods:
@@ -81,7 +91,7 @@ def test_two_interleaved_deliveries_with_a_replay_equal_one(
         with pytest.raises(StreamingQueryException, match="Made-up failure"):
             run()
     run()
-    assert_equals_sql(warehouse.read(output).toArrow(), load_sql(f"streaming/{name}"), source)
+    assert_equals_sql(result_of(warehouse, output).toArrow(), load_sql(f"streaming/{name}"), source)
 
 
 def visits_on(spark, *days):
@@ -98,13 +108,42 @@ def after_delivery(warehouse, folder, start, table, rows):
 def test_a_late_visit_joins_two_episodes(spark, warehouse, tmp_path):
     def episodes(*days):
         stream = workshop.track_episodes, workshop.REPAIR_EPISODES
-        stored = after_delivery(warehouse, tmp_path, *stream, visits_on(spark, *days))
-        return [(first.day, last.day, rows) for _, first, last, rows in ordered(stored)]
+        after_delivery(warehouse, tmp_path, *stream, visits_on(spark, *days))
+        stored = ordered(workshop.read_episodes(warehouse))
+        return [(first.day, last.day, rows) for _, first, last, rows in stored]
 
     assert episodes(1, 2, 17, 31) == [(1, 2, 2), (17, 31, 2)]
     assert episodes(3) == [(1, 31, 5)]
 
 
+def test_a_batch_writes_only_its_own_vehicles(spark, warehouse, tmp_path):
+    stream = workshop.track_episodes, workshop.REPAIR_EPISODES
+    for days in (range(1, 29), [5]):
+        visits = visits_on(spark, *days)
+        visits = visits.withColumn("vin", visits.service_ticket)
+        stored = after_delivery(warehouse, tmp_path, *stream, visits)
+    assert bag(stored, "load_id") == {("batch-0",): 28, ("batch-1",): 1}
+
+
+def test_current_addresses_grow_by_deltas_until_compacted(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "DELTAS_BEFORE_COMPACTION", 2)
+
+    def rows(*pairs):
+        return small_table(spark, [(*p, None, None, None, None) for p in pairs], ADDRESS_SCHEMA)
+
+    def loads_after(*pairs):
+        rows(*pairs).write.mode("append").parquet(str(tmp_path / f"{DROPS}.parquet"))
+        stored, stream = rows(*zip(range(10, 60), range(50))), Tables(spark, tmp_path).stream(DROPS)
+        addresses.track_current_addresses(warehouse, stored, stream).awaitTermination()
+        return bag(warehouse.read_stored(addresses.CURRENT_ADDRESSES), "load_id")
+
+    loads_after((100, 0))
+    assert loads_after((1, 1)) == {("base",): 50, ("batch-0",): 1, ("batch-1",): 1}
+    assert loads_after((101, 2)) == {("base",): 50}
+    current = ordered(addresses.read_current_addresses(warehouse), "customer_id", "id")
+    assert current[:4] == [(0, 100), (1, 11), (2, 101), (3, 13)]
+
+
 def test_an_alert_is_raised_in_the_batch_that_reaches_its_threshold(spark, warehouse, tmp_path):
     stream = workshop.raise_alerts, workshop.PRIORITY_ALERTS
     for days in ([1, 2, 3, 4, 4], [5], range(5, 12)):
@@ -127,11 +166,46 @@ def test_staging_takes_late_files_once_and_ignores_other_names(warehouse, feed):
     ]
 
 
-def test_a_reordered_header_stops_the_stream_instead_of_swapping_values(warehouse, feed):
-    header = "customer_id,id,address,city,province,created_at"
+def test_a_bad_file_costs_only_its_own_day(warehouse, feed):
+    header = "CUSTOMER_ID,id,address,city,province,created_at"
     write_csv(f"{feed.landing_folder}/customer_address_20260301.csv", header, address_record(1, 2))
-    with pytest.raises(StreamingQueryException):
-        addresses.stage_files(warehouse, feed).awaitTermination()
+    land(feed, "20260302", address_record(3), address_record(4, street='"never closed'))
+    land(feed, "20260303", address_record(5))
+    addresses.stage_files(warehouse, feed).awaitTermination()
+    assert ordered(warehouse.read(addresses.ADDRESS_STAGING), "id") == [2, 5]
+    assert file_names(f"{feed.landing_folder}/rejected") == ["customer_address_20260302.csv"]
+
+
+def test_an_impossible_date_is_ignored_and_no_id_is_stored_twice(warehouse, feed):
+    land(feed, "20260301", address_record(1, street="old"))
+    addresses.load_available(warehouse, feed)
+    land(feed, "20260231", address_record(1, street="new"), address_record(2))
+    addresses.load_available(warehouse, feed)
+    assert ordered(warehouse.read(ADDRESSES), "id", "address") == [(1, "OLD")]
+    assert file_names(feed.landing_folder) == ["customer_address_20260231.csv"]
+
+
+def test_whole_files_are_judged_in_date_order_through_a_stop(warehouse, feed, monkeypatch):
+    land(feed, "20260305", address_record(1), address_record(5))
+    land(feed, "20260304", address_record(2))
+    land(feed, "20260303")
+    land(feed, "20260302", address_record(2), "", address_record(3))
+    land(feed, "20260301", address_record(1))
+    fail_once_after(monkeypatch, Warehouse, "publish")
+    with pytest.raises(StreamingQueryException, match="Made-up failure"):
+        addresses.load_available(warehouse, feed, files_per_batch=2, whole_files=True)
+    addresses.load_available(warehouse, feed, files_per_batch=2, whole_files=True)
+
+    judged = ordered(addresses.rows_by_file(warehouse, feed), "file_name", "outcome", "id")
+    assert [row[1:] for row in judged] == [
+        ("loaded", 1),
+        ("unreadable", None),
+        ("empty", None),
+        ("loaded", 2),
+        ("rejected", None),
+    ]
+    assert len(file_names(feed.archive_folder)) == 3
+    assert len(file_names(f"{feed.landing_folder}/rejected")) == 2
 
 
 def test_a_restart_completes_the_refresh_without_loading_twice(
