@@ -12,17 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.errors import ForecourtError, RejectedDataError
 from forecourt.functions.labels import now
-from forecourt.jobs import backfill, cleaning, first_load, ingest, marts, merges, runs
+from forecourt.jobs import (
+    backfill,
+    cleaning,
+    erasure,
+    first_load,
+    ingest,
+    marts,
+    merges,
+    rollback,
+    runs,
+)
 from forecourt.jobs import queries as job_queries
 from forecourt.matching import queries as matching_queries
 from forecourt.models import queries as model_queries
 from forecourt.plans import queries as plan_queries
 from forecourt.quality import queries as quality_queries
 from forecourt.reports import queries as report_queries
-from forecourt.schemas import ADDRESSES, MARTS, SALES, VISITS, WAREHOUSE_TABLES
+from forecourt.schemas import ADDRESSES, CUSTOMERS, MARTS, SALES, VISITS, WAREHOUSE_TABLES
 from forecourt.session import build_session
 from forecourt.sources import queries as source_queries
-from forecourt.sources.csv_files import CRLF
 from forecourt.sources.dictionary import load_dictionary
 from forecourt.sources.jdbc import Database
 from forecourt.sources.landing import AddressFeed
@@ -62,7 +71,6 @@ TRACKERS = {
     "early-repairs": (workshop_streams.track_early_repairs, SALES.name, VISITS.name),
 }
 TABLES = {table.name: table for table in WAREHOUSE_TABLES}
-LINE_ENDINGS = {"crlf": CRLF, "lf": "\n"}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -109,16 +117,17 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Load all waiting address files, setting bad rows aside."""
-    backfill.backfill_waiting(warehouse, _feed(options))
+    feed = _feed(options)
+    files = feed.waiting_files(warehouse.spark)
+    backfill.backfill_waiting(warehouse, feed)
+    if left := [file.name for file in ingest.not_loaded(warehouse, feed.table, files)]:
+        raise RejectedDataError(f"Left in the landing folder: {', '.join(left)}")
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Load address files as a stream, setting bad rows aside."""
     settings = warehouse, _feed(options), options.refresh, options.files_per_batch
-    if options.interval:
-        address_streams.load_files(*settings, options.interval).awaitTermination()
-    else:
-        address_streams.load_available(*settings)
+    address_streams.load_files(*settings, options.interval, options.whole_files).awaitTermination()
 
 
 def _track(warehouse: Warehouse, options: Namespace) -> None:
@@ -140,11 +149,27 @@ def _build(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
-    """Refresh both marts, or only the changed months of the sales mart."""
+    """Refresh both marts, or only the months or vehicles that new loads touch."""
+    as_of, stored = options.as_of or now(), warehouse.read_stored
     if options.touched_months:
-        marts.refresh_touched_months(warehouse, warehouse.read(SALES), options.as_of or now())
-    else:
-        marts.refresh_marts(warehouse, options.as_of)
+        marts.refresh_touched_months(warehouse, stored(SALES), as_of)
+    if options.touched_vehicles:
+        sources = map(stored, (VISITS, CUSTOMERS, ADDRESSES))
+        marts.refresh_touched_vehicles(warehouse, *sources, as_of)
+    if not options.touched_months and not options.touched_vehicles:
+        marts.refresh_marts(warehouse, as_of)
+
+
+def _withdraw(warehouse: Warehouse, options: Namespace) -> None:
+    """Take a wrongly loaded daily file out of the address table and repair the yearly mart."""
+    rollback.withdraw_day(warehouse, options.date, options.as_of)
+
+
+def _erase(warehouse: Warehouse, options: Namespace) -> None:
+    """Erase customers who were last active before a day. Lists old versions to be expired."""
+    activity = warehouse.read(SALES), warehouse.read(VISITS)
+    for folder in erasure.erase_inactive(warehouse, *activity, options.cutoff).folders_to_expire:
+        print(folder)
 
 
 def _clean(warehouse: Warehouse, options: Namespace) -> None:
@@ -168,7 +193,8 @@ def _merge_customers(warehouse: Warehouse, options: Namespace) -> None:
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Bring a table up to date in a relational database."""
     table, database = TABLES[options.name], Database(warehouse.spark, options.url)
-    (database.upsert if table in MARTS else database.append)(table, warehouse.read(table))
+    merge = database.upsert if table in MARTS else database.append
+    (database.replace if options.replace else merge)(table, warehouse.read(table))
 
 
 def _import(warehouse: Warehouse, options: Namespace) -> None:
@@ -209,7 +235,6 @@ def _feed(options: Namespace) -> AddressFeed:
         options.dictionary,
         ADDRESSES.named(options.table),
         options.abbreviations,
-        LINE_ENDINGS[options.line_ending],
     )
 
 
@@ -239,7 +264,6 @@ def _parser() -> ArgumentParser:
     feed.add_argument("--archive", required=True, help="folder to which loaded files move")
     feed.add_argument("--table", default=ADDRESSES.name, help="address table to fill")
     feed.add_argument("--abbreviations", action="store_true", help="spell out short city names")
-    feed.set_defaults(line_ending="crlf")
 
     command(_create)
     command(_inspect, exports)
@@ -253,18 +277,22 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--refresh", action="store_true", help="refresh marts after each batch")
     streaming.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
     streaming.add_argument("--files-per-batch", type=int)
-    streaming.add_argument("--line-ending", choices=LINE_ENDINGS, default="crlf")
+    streaming.add_argument("--whole-files", action="store_true", help="set bad files aside instead")
     tracking = command(_track)
     tracking.add_argument("name", choices=TRACKERS)
     tracking.add_argument("source", help="folder that holds a <table>.parquet folder per input")
     tracking.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
     command(_daily, feed, stamp).add_argument("date", type=date.fromisoformat)
     command(_build, exports, feed, stamp)
-    command(_refresh, stamp).add_argument("--touched-months", action="store_true")
+    refreshing = command(_refresh, stamp)
+    refreshing.add_argument("--touched-months", action="store_true", help="sales, by month")
+    refreshing.add_argument("--touched-vehicles", action="store_true", help="service, by key")
+    command(_withdraw, stamp).add_argument("date", type=date.fromisoformat)
+    command(_erase).add_argument("cutoff", type=date.fromisoformat)
     command(_clean).add_argument("--lenient", action="store_true", help="null unreadable prices")
     command(_restandardize, regions)
     command(_merge_customers)
-    command(_export, remote)
+    command(_export, remote).add_argument("--replace", action="store_true", help="swap it whole")
     command(_import, remote)
     querying = command(_query)
     querying.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")

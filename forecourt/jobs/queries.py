@@ -11,16 +11,24 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.jobs import cleaning, ingest, marts, merges
+from forecourt.jobs import cleaning, database_marts, erasure, ingest, marts, merges
 from forecourt.operators.frames import union_all
-from forecourt.periods import AS_OF, MONTH_CLOSE, VISITS_KEPT_FROM, YEAR_CLOSE
+from forecourt.periods import (
+    AS_OF,
+    INACTIVE_BEFORE,
+    MONTH_CLOSE,
+    SERVICE_CLOSE,
+    VISITS_KEPT_FROM,
+    YEAR_CLOSE,
+)
 from forecourt.plans.addresses import prepare_addresses
 from forecourt.plans.admission import judge_files, mark_invalid
 from forecourt.plans.history import entered_before, entered_since
-from forecourt.plans.sales import drop_superseded
+from forecourt.plans.sales import drop_superseded, monthly_sales
 from forecourt.plans.service import mart_changes, yearly_service
 from forecourt.schemas import ADDRESSES, CUSTOMERS, SALES, SALES_MONTHLY, SERVICE_YEARLY, Table
-from forecourt.session import run_all
+from forecourt.session import materialize, run_all
+from forecourt.sources.jdbc import Database
 from forecourt.sources.landing import daily_file_name
 from forecourt.sources.tables import Tables
 from forecourt.sources.warehouse import Warehouse
@@ -84,6 +92,46 @@ def service_yearly_upsert(
     return warehouse.read(SERVICE_YEARLY)
 
 
+def service_yearly_incremental(
+    spark: SparkSession, source: str, close: datetime = SERVICE_CLOSE, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The service mart as built at the close, with only the rows of later entries refreshed."""
+    tables, warehouse = Tables(spark, source), Warehouse.scratch(spark)
+    sources = tables.visits, tables.customers, tables.addresses
+    marts.refresh_touched_vehicles(warehouse, *[entered_before(s, close) for s in sources], close)
+    marts.refresh_touched_vehicles(warehouse, *sources, as_of)
+    return warehouse.read(SERVICE_YEARLY)
+
+
+def database_mart_upsert(
+    spark: SparkSession,
+    source: str,
+    close: datetime = YEAR_CLOSE,
+    as_of: datetime = AS_OF,
+    database: Database | None = None,
+) -> DataFrame:
+    """Both marts as a relational database holds them after the refreshes of the two upserts."""
+    tables, database = Tables(spark, source), database or Database.configured(spark)
+    then, now = _service_sources(tables, close, VISITS_KEPT_FROM)
+    for mart, rows in (
+        (SALES_MONTHLY, monthly_sales(entered_before(tables.sales, close), close)),
+        (SERVICE_YEARLY, yearly_service(*then, close)),
+        (SALES_MONTHLY, monthly_sales(drop_superseded(tables.sales), as_of)),
+        (SERVICE_YEARLY, yearly_service(*now, as_of)),
+    ):
+        database_marts.upsert_mart(database, mart, rows)
+    stacked = marts.stacked_marts(lambda mart: database_marts.read_mart(database, mart))
+    return materialize(stacked, "database-rows")
+
+
+def customer_erasure(spark: SparkSession, source: str, cutoff: date = INACTIVE_BEFORE) -> DataFrame:
+    """The log of erasing the customers who have been inactive since before the cutoff."""
+    tables = Tables(spark, source)
+    warehouse = scratch_copy(tables, CUSTOMERS, ADDRESSES)
+    marts.refresh_service_mart(warehouse, tables.visits, tables.customers, tables.addresses, AS_OF)
+    return erasure.erase_inactive(warehouse, tables.sales, tables.visits, cutoff).erased
+
+
 def service_mart_changes(
     spark: SparkSession,
     source: str,

@@ -9,3 +9,7 @@ MONTH_CLOSE = datetime(2026, 4, 1)
 YEAR_CLOSE = datetime(2026, 1, 1)
 # The workshop system purges visits from before this day.
 VISITS_KEPT_FROM = date(2022, 1, 1)
+# The last full build of the yearly service mart.
+SERVICE_CLOSE = datetime(2026, 2, 1)
+# Customers who have not been active since before this day are erased.
+INACTIVE_BEFORE = date(2023, 5, 1)

@@ -56,12 +56,12 @@ def totals_by_spelling(sales: DataFrame, classes: Bands = PRICE_CLASSES) -> Data
     """
     month = F.trunc("invoice_date", "month").alias("month")
     price_class = classes.label(F.col("price")).alias("class")
-    # Prices of rows that the mart sets aside stay out, so that they cannot overflow a sum.
-    counted_price = F.when(F.isnotnull("model") & F.isnotnull("invoice_date"), F.col("price"))
+    # A partial sum may leave the 64 bits that the whole sum fits in.
+    total = F.sum(F.col("price").cast("decimal(19,0)"))
     return (
         with_prices(sales)
         .groupBy(month, price_class, "model")
-        .agg(F.count("*").alias("sale_count"), F.try_sum(counted_price).alias("total_sales"))
+        .agg(F.count("*").alias("sale_count"), total.alias("total_sales"))
     )
 
 
@@ -72,7 +72,7 @@ def is_set_aside() -> Column:
 
 def monthly_mart_rows(totals: DataFrame, as_of: datetime) -> DataFrame:
     """Merge :func:`totals_by_spelling` over spellings that differ only in case and accents."""
-    exact = F.when(F.count("total_sales") == F.count("*"), F.try_sum("total_sales"))
+    exact = F.sum("total_sales").try_cast("bigint")
     total = F.coalesce(exact, F.raise_error("A monthly sales total does not fit into 64 bits"))
     return (
         totals.where(~is_set_aside())

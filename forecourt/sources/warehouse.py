@@ -2,9 +2,9 @@
 
 Every change follows write, audit, publish. Rows are first written to a new folder that no table
 points to, may then be checked, and become visible when the catalog is pointed at them. Stored
-files are never overwritten or deleted, so a job that fails or is killed at any moment loses
-nothing, and a table can be replaced by a transformation of itself. Each table is assumed to
-have one writer at a time.
+files are never overwritten, so a job that fails or is killed at any moment loses nothing, and a
+table can be replaced by a transformation of itself. Each table is assumed to have one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -72,6 +72,7 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{at}")
         described = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())
         self.location = described["Location"].rstrip("/")
+        self._own_folders: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -120,9 +121,6 @@ class Warehouse:
     def properties(self, table: Table) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
 
-    def set_properties(self, table: Table, properties: Mapping[str, str]) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {_properties(properties)}")
-
     def append(self, table: Table, rows: DataFrame, load: str) -> int:
         """Add all the rows as one load, or none if any breaks a key or column rule.
 
@@ -151,10 +149,7 @@ class Warehouse:
         stored = self.partitions(table)
         self.publish(staged, *sorted(staged.partitions.keys() - stored))
         for value in sorted(staged.partitions.keys() & stored):
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} {_partition(table, value)} "
-                f"SET LOCATION {_text(staged.partitions[value])}"
-            )
+            self._repoint(table, value, staged.partitions[value])
         return sorted(staged.partitions)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
@@ -212,6 +207,10 @@ class Warehouse:
         partition = _partition(table, load)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {partition}")
 
+    def empty_load(self, table: Table, load: str) -> None:
+        """Take a load's rows out of a table, which goes on remembering that it had the load."""
+        self._repoint(table, load, self._empty_folder(table))
+
     def swap(self, staged: Staged, properties: Mapping[str, str] | None = None) -> None:
         """Make the staged rows, with their column types, the whole content of their table.
 
@@ -259,6 +258,18 @@ class Warehouse:
             unused += sorted(parts - used) if is_needed else [folder]
         return unused
 
+    def discard_own_versions(self, table: Table) -> list[str]:
+        """Delete the unused folders that this very object wrote, and return those that remain."""
+        unused = self.unused_folders(table)
+        for folder in self._own_folders.intersection(unused):
+            system, location = files.resolve(self.spark, folder)
+            system.delete(location, True)
+        return self.unused_folders(table)
+
+    def _repoint(self, table: Table, value: str, folder: str) -> None:
+        name, partition = self.qualified(table), _partition(table, value)
+        self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_text(folder)}")
+
     def _detail(self, table: Table, name: str, partition: str = "") -> str:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} {partition}").collect()
         return next(row.data_type for row in details if row.col_name == name).rstrip("/")
@@ -267,7 +278,9 @@ class Warehouse:
         return f"`{self.database}`.`{table.name}__next`"
 
     def _new_folder(self, table: Table) -> str:
-        return f"{self.folder(table)}/{uuid.uuid4().hex}"
+        folder = f"{self.folder(table)}/{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
 
     def _empty_folder(self, table: Table) -> str:
         folder = self._new_folder(table)

@@ -1,13 +1,15 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.errors import RefreshError
 from forecourt.jobs import marts
+from forecourt.jobs.read_marks import ReadMarks
+from forecourt.plans.sales import monthly_sales, with_prices
 from forecourt.plans.service import yearly_service
-from forecourt.schemas import SALES, SALES_MONTHLY, SERVICE_YEARLY
+from forecourt.schemas import LOAD_ID, SALES, SALES_MONTHLY, SERVICE_YEARLY
 from forecourt.session import small_table
-from forecourt.sources.warehouse import Warehouse
 from tests.helpers import (
     ADDRESS_SCHEMA,
     RAW_CUSTOMER_SCHEMA,
@@ -71,7 +73,7 @@ def test_only_touched_months_are_rewritten(warehouse, sales, monkeypatch):
     marts.refresh_touched_months(warehouse, sales(*old), EARLIER)
     (january,) = [f for f in warehouse.read(marts.SALES_BY_MONTH).inputFiles() if "=2025-01" in f]
 
-    kill_at(monkeypatch, Warehouse, "set_properties")
+    kill_at(monkeypatch, ReadMarks, "save")
     with pytest.raises(Killed):
         marts.refresh_touched_months(warehouse, new, LATER)
     assert marts.refresh_touched_months(warehouse, new, LATER) == ["2025-02", "2025-03"]
@@ -86,6 +88,55 @@ def test_only_touched_months_are_rewritten(warehouse, sales, monkeypatch):
     ]
 
 
+def test_a_total_may_fit_although_a_partial_sum_does_not(sales):
+    rows = sales((1, "A", str(-(2**63))), (1, "A", "-5"), (1, "A", "10")).coalesce(1)
+    assert ordered(monthly_sales(rows, LATER), "total_sales") == [-(2**63) + 5]
+
+
+def test_stored_loads_touch_their_months_whatever_their_times(warehouse, sales):
+    warehouse.create(SALES)
+    times = [datetime(2062, 1, 1), EARLIER, EARLIER, datetime(2020, 1, 1), None]
+    for month, entered in enumerate(times, start=1):
+        load = f"load {month}@100%"
+        rows = with_prices(sales((month, "A", "7", entered))).withColumn(LOAD_ID, F.lit(load))
+        warehouse.publish(warehouse.stage(SALES, rows), load)
+        rebuilt = marts.refresh_touched_months(warehouse, warehouse.read_stored(SALES), LATER)
+        assert rebuilt == [f"2025-0{month}"]
+    whole = monthly_sales(warehouse.read(SALES), LATER)
+    assert ordered(warehouse.read(marts.SALES_BY_MONTH)) == ordered(whole)
+
+
+def test_a_future_or_equal_time_hides_no_later_sale_of_a_plain_table(warehouse, sales):
+    def refresh(rows, as_of):
+        return marts.refresh_touched_months(warehouse, sales(*rows), as_of)
+
+    rows = [(1, "A", "1", datetime(2062, 1, 1)), (2, "A", "1", EARLIER)]
+    refresh(rows, EARLIER)
+    rows += [(3, "A", "1", EARLIER), (4, "A", "1", datetime(2026, 2, 1))]
+    assert refresh(rows, LATER) == ["2025-03", "2025-04"]
+    assert refresh(rows, LATER) == []
+
+
+def test_only_touched_vehicles_are_refreshed_and_only_once(spark, warehouse, monkeypatch):
+    def refresh(as_of, *addresses):
+        visits = [("T", vin, n, "M", date(2025, 1, 1), "TYRE", None) for n, vin in enumerate("AB")]
+        sources = (
+            small_table(spark, visits, VISIT_SCHEMA),
+            small_table(spark, [(n, "Ayu", None, None) for n in (0, 1)], RAW_CUSTOMER_SCHEMA),
+            small_table(spark, addresses, ADDRESS_SCHEMA),
+        )
+        return marts.refresh_touched_vehicles(warehouse, *sources, as_of)
+
+    moved = (1, 1, "NEW", None, None, LATER)
+    assert refresh(EARLIER) == 2
+    kill_at(monkeypatch, ReadMarks, "save")
+    with pytest.raises(Killed):
+        refresh(LATER, moved)
+    assert [refresh(LATER, moved), refresh(datetime(2027, 1, 1), moved)] == [1, 0]
+    stored = ordered(warehouse.read(SERVICE_YEARLY), "vin", "address", "last_updated")
+    assert stored == [("A", None, EARLIER), ("B", "NEW", LATER)]
+
+
 def test_the_service_mart_keeps_the_known_customer_who_came_last(spark, small_hot_keys):
     visits = [
         *[(f"T{n}", "SHARED", 1, date(2025, 1, 1)) for n in range(5)],
