@@ -64,6 +64,11 @@ def clashing_keys(rows: DataFrame, table: Table, stored: DataFrame | None = None
 
     ``already_stored`` tells the second kind. Only key columns are read and shuffled.
     """
+    return counted_clashes(rows, table, stored).drop("incoming_rows")
+
+
+def counted_clashes(rows: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
+    """:func:`clashing_keys`, each with its number of ``incoming_rows``."""
     key = comparison_key(table)
     keyed = rows.dropna(subset=table.key).withColumns(key)
     keys = keyed.select(*key, F.lit(False).alias("stored"))
@@ -73,8 +78,8 @@ def clashing_keys(rows: DataFrame, table: Table, stored: DataFrame | None = None
         keys.groupBy(*key)
         .agg(F.count_if(~F.col("stored")).alias("incoming"), F.bool_or("stored").alias("stored"))
         .where(F.col("incoming") + F.col("stored").cast("int") > 1)
-        .select(*key, "stored")
-        .toDF(*table.key, "already_stored")
+        .select(*key, "stored", "incoming")
+        .toDF(*table.key, "already_stored", "incoming_rows")
     )
 
 

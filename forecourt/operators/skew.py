@@ -46,6 +46,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     }
 
 
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], rows: str) -> HotKeys:
+    """As :func:`hot_keys` and with its bound, for keys whose ``rows`` are counted already."""
+    spark = counts.sparkSession
+    partitions, min_rows = settings.shuffle_partitions(spark), settings.hot_key_min_rows(spark)
+    largest = counts.where(F.col(rows) >= min_rows).orderBy(F.desc(rows)).limit(4 * partitions)
+    found = largest.select(F.xxhash64(*keys), rows).collect()
+    return {key_hash: min(math.ceil(n / min_rows), 2 * partitions) for key_hash, n in found}
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

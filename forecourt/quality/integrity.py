@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import fold
-from forecourt.operators.constraints import Rule, clashing_keys, column_rules, count_violations
+from forecourt.operators.constraints import Rule, column_rules, count_violations, counted_clashes
 from forecourt.operators.conversion import parse_field
 from forecourt.operators.frames import stack_labelled
 from forecourt.operators.keyed import comparison_names, with_comparison_key
-from forecourt.operators.skew import lookup
+from forecourt.operators.skew import hot_keys_by_count, lookup
 from forecourt.plans.sales import current_sales
 from forecourt.schemas import Table
 from forecourt.session import materialize
@@ -25,9 +25,11 @@ def key_violations(rows: DataFrame, table: Table, stored: DataFrame | None = Non
     Offending keys are found from the keys alone, and whole rows are compared only for those.
     """
     key = comparison_names(table)
-    offending = materialize(clashing_keys(rows, table, stored), "offending-keys")
+    offending = materialize(counted_clashes(rows, table, stored), "offending-keys")
+    offending = offending.toDF(*key, "already_stored", "incoming_rows")
+    hot = hot_keys_by_count(offending, key, "incoming_rows")
     return (
-        lookup(with_comparison_key(rows, table), offending.toDF(*key, "already_stored"), key)
+        lookup(with_comparison_key(rows, table), offending, key, hot=hot)
         .groupBy(*key, "already_stored", *table.columns)
         .count()
         .groupBy(*key, "already_stored")

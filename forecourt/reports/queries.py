@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.periods import AS_OF
-from forecourt.reports import customers, sales, workshop
+from forecourt.reports import customers, ownership, sales, workshop
 from forecourt.sources.tables import Tables
 
 
@@ -77,3 +77,9 @@ def sales_address_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Each sale with the address that its buyer had on the invoice date."""
     tables = Tables(spark, source)
     return customers.address_at_sale(tables.sales, tables.addresses)
+
+
+def vehicle_ownership_history(spark: SparkSession, source: str) -> DataFrame:
+    """Who held each vehicle and when, with resales told from one-off loans."""
+    tables = Tables(spark, source)
+    return ownership.ownership_periods(tables.sales, tables.visits)

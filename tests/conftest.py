@@ -7,6 +7,8 @@ from forecourt import settings
 from forecourt.session import build_session, configured
 from forecourt.sources.landing import AddressFeed
 from forecourt.sources.warehouse import Warehouse
+from tests.by_hand import write_tables
+from tests.helpers import ordered
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,12 @@ def feed(tmp_path) -> AddressFeed:
     return AddressFeed(str(tmp_path / "landing"), str(tmp_path / "archive"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """A query's sorted rows over tables that are given as for ``write_tables``."""
+    return lambda query, **tables: ordered(query(spark, write_tables(tmp_path, **tables)))
+
+
 @pytest.fixture
 def small_hot_keys(spark):
     """Treat a key as hot by its share alone, so that a few rows exercise the splitting."""

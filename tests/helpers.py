@@ -38,7 +38,8 @@ def bag(frame, *columns) -> Counter:
 
 def ordered(frame, *columns) -> list:
     """The rows as sorted tuples, nulls first. One column gives plain values."""
-    rows = sorted(bag(frame, *columns).elements(), key=lambda r: [(v is not None, v) for v in r])
+    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    rows = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 

@@ -64,6 +64,10 @@ def test_fold_groups_like_an_accent_insensitive_collation(spark):
     assert matches == evaluate(spark, collated_matches, values)
 
 
+def test_fold_removes_exactly_the_marks_that_unicode_can_split_off(spark):
+    assert_maps(spark, text.fold, {"Ø": "Ø", "ł": "Ł", "Đ": "Đ", "Й": "И"})
+
+
 def test_prices(spark):
     cases = {"1.250.000": 1_250_000, "1250000": 1_250_000, "12.5": 125, "-1.000": -1000}
     cases |= {" +7 ": 7, "9.223.372.036.854.775.807": 2**63 - 1, "0" * 30 + "1": 1}
