@@ -23,8 +23,8 @@ from forecourt.llm.expressions import SPACE, WORD, matches_of, word_count
 from forecourt.session import materialize
 
 LANES_PER_PARTITION = 4
-# Blocks shrink until the average source gets this many, which keeps the rounding error small.
-MIN_BLOCKS_PER_SOURCE = 1024
+# Blocks shrink until the smallest target is this many, so that rounding costs no source much.
+MIN_BLOCKS_PER_SOURCE = 512
 
 
 @dataclass(frozen=True)
@@ -117,10 +117,9 @@ def plan_mix(
 
     sources = _targets(sized, weights, budget_share, max_epochs)
     sources = materialize(sources, "targets")
-    budget, n_sources = sources.agg(F.sum("target"), F.count_if(F.col("target") > 0)).first()
-    budget = round(budget or 0)
-    block_words = budget // (MIN_BLOCKS_PER_SOURCE * max(n_sources, 1))
-    block_words = min(max(block_words, 1), max_block_words)
+    extent = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
+    budget, smallest = (round(words or 0) for words in extent)
+    block_words = min(max(smallest // MIN_BLOCKS_PER_SOURCE, 1), max_block_words)
     votes = sources.select("source", F.col("target").alias("votes"))
     quotas = materialize(apportion(votes, round(budget / block_words), shards), "quotas")
 

@@ -9,7 +9,8 @@ equal anchors. There are three steps over blocks of documents:
    prefixes of neighbours group the equal windows and find the earliest document of each group.
 3. Cut what the buckets report.
 
-Hashes only route the text. Windows around a hot anchor are routed one by one, by their own hash.
+A block sends equal stretches of text once. Windows around a hot anchor are routed one by one, by
+their own hash, so that no bucket gets them all.
 """
 
 from __future__ import annotations

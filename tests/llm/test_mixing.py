@@ -38,6 +38,12 @@ def test_full_sources_pass_their_excess_on(spark):
     assert len(totals) == len(sizes)
 
 
+def test_a_tiny_source_is_not_rounded_away(spark):
+    rows = [(n, "word " * 5000, "large") for n in range(100)] + [(100, "two words", "tiny")]
+    docs = documents(spark, rows, SCHEMA)
+    assert (100, 6) in results(plan_mix(docs, cyclic_weights(docs)).usage, "doc_id", "taken")
+
+
 def test_usage_passages_and_documents_tell_one_story(spark):
     rows = [(n, prose(n, 20 + n % 400), "hot" if n % 3 else f"s{n % 4}") for n in range(900)]
     rows += [(*row, None) for row in odd_rows()] + [(1, "never used", "unweighted")]
