@@ -6,10 +6,14 @@ returns the documents for the next one. The last stage adds ``size``, ``shard``
 Odd rows follow the rules of the operators. In short: null and empty texts end at the first stage,
 identical rows become one at the second, null ids count as last, a null source is a source, other
 columns pass through whatever their names, and an empty table stays empty.
+
+``spark-submit corpus_pipeline.py SOURCE OUTPUT`` writes one folder per shard under ``OUTPUT``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +22,8 @@ from forecourt.llm.documents import read_documents
 from forecourt.llm.mixing import cyclic_weights, plan_mix
 from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.quality_rules import clean_documents
-from forecourt.llm.sharding import assign_shards
-from forecourt.session import materialize
+from forecourt.llm.sharding import assign_shards, write_shards
+from forecourt.session import build_session, materialize
 from forecourt.sources.tables import Tables
 
 SHARDS = 16
@@ -72,3 +76,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("source", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.source), options.output)
