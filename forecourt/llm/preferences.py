@@ -30,7 +30,7 @@ def format_preferences(
     chosen: DataFrame,
     rejected: DataFrame,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_row: int = 4096,
+    turns_per_row: int = 1024,
 ) -> DataFrame:
     """Render each pair as one prompt and two completions with loss masks.
 
@@ -46,12 +46,13 @@ def format_preferences(
       the trained role's turns. They come from lengths, so markers inside a text cannot move them.
     - ``status``: ``identical`` if the sides do not differ, ``no_response`` if a completion lacks a
       trained turn, as when a side is missing, and otherwise ``ok``.
-    - ``part``: the turn number divided by ``turns_per_row``. An endless conversation goes on in
-      further rows instead of filling one task, and its parts concatenate in this order.
+    - ``part``: ``[0]`` for the first ``turns_per_row`` turn numbers, then ``[1]`` and so on.
+      Where repeated numbers overfill a part, two more elements divide it. So an endless
+      conversation goes on in further rows, which concatenate in this order, and fills no task.
 
     A null text is empty and a null role is the template's ``missing_role``. Turns without a number
     come last, and those without a ``conv_id`` are one pair. Identical rows count once. Different
-    rows with one number are all rendered, by role and text. Other columns are ignored.
+    rows with one number are all rendered, in a fixed order. Other columns are ignored.
     """
     if turns_per_row < 1:
         raise ValueError("A row must hold at least one turn")
@@ -71,11 +72,9 @@ def format_preferences(
     turns = turns.withColumn("place", F.coalesce("turn", F.lit(_LAST_TURN)))
     answered = (F.col("last_chosen") >= F.col("fork")) & (F.col("last_rejected") >= F.col("fork"))
     status = F.when(F.isnull("fork"), "identical").when(answered, "ok").otherwise("no_response")
-    number = F.coalesce("turn", "last_turn", F.lit(0))
-    part = F.call_function("div", number, F.lit(turns_per_row))
     parts = (
-        with_group_totals(turns, ["conv_id"], totals, hot)
-        .groupBy("conv_id", part.alias("part"), "fork", status.alias("status"))
+        _with_parts(with_group_totals(turns, ["conv_id"], totals, hot), turns_per_row, bool(hot))
+        .groupBy("conv_id", "part", "fork", status.alias("status"))
         .agg(F.sort_array(F.collect_list(F.struct(place, "role", "text", "sides"))).alias("turns"))
     )
 
@@ -109,6 +108,16 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_row: int, may_be_hot: bool) -> DataFrame:
+    number = F.coalesce("turn", "last_turn", F.lit(0))
+    paged = turns.withColumn("page", F.call_function("div", number, F.lit(turns_per_row)))
+    sizes = {"page_rows": F.count("*")}
+    paged = with_group_totals(paged, ["conv_id", "page"], sizes, None if may_be_hot else {})
+    n_pieces = F.ceil(F.col("page_rows") / (len(SIDES) * turns_per_row))
+    divided = F.array("page", "place", F.pmod(F.xxhash64("role", "text"), n_pieces))
+    return paged.withColumn("part", F.when(n_pieces > 1, divided).otherwise(F.array("page")))
+
+
 def _is_on(sides: Column, side: str) -> Column:
     return sides.bitwiseAND(SIDES[side]) != 0
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -16,6 +17,9 @@ from forecourt.session import materialize
 
 RANGES_PER_PARTITION = 4
 
+# A place in the order: a rank, and the hash that breaks ties within it.
+_Cut = tuple[int, int]
+
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
@@ -52,9 +56,9 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class _Ranges:
-    """Consecutive ranges of ranks, and the bytes and rows before each and in all."""
+    """Consecutive ranges of the order, and the bytes and rows before each and in all."""
 
-    cuts: Sequence[int]
+    cuts: Sequence[_Cut]
     bytes_before: Sequence[int]
     rows_before: Sequence[int]
 
@@ -63,7 +67,12 @@ class _Ranges:
         count = RANGES_PER_PARTITION * settings.shuffle_partitions(sizes.sparkSession)
         shares = F.expr(f"array({','.join(f'{step / count}D' for step in range(1, count))})")
         quantiles = sizes.agg(F.percentile_approx("rank", shares, 10 * count)).first()[0]
-        cuts = sorted(set(quantiles or [0]))
+        # A rank that fills several ranges is cut at equal steps of the hash.
+        cuts = [
+            (rank_, step * 2**64 // steps - 2**63)
+            for rank_, steps in sorted(Counter(quantiles or [0]).items())
+            for step in range(steps)
+        ]
         totals = sizes.groupBy(_range_number(cuts)).agg(F.sum("size"), F.count("*")).collect()
 
         def before(field: int) -> list[int]:
@@ -87,12 +96,14 @@ class _Ranges:
         return rows.withColumn("range", _range_number(self.cuts)).withColumns(places)
 
 
-def _range_number(cuts: Sequence[int]) -> Column:
-    """How many cuts lie at or below the row's rank, by binary search."""
+def _range_number(cuts: Sequence[_Cut]) -> Column:
+    """How many cuts lie at or before the row, by binary search."""
     steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
+    ranks, ties = map(_longs, zip(*cuts))
 
     def advance(found: Column, step: Column) -> Column:
-        fits = F.try_element_at(_longs(cuts), found + step) <= F.col("rank")
+        rank_, tie = F.try_element_at(ranks, found + step), F.try_element_at(ties, found + step)
+        fits = (rank_ < F.col("rank")) | (rank_ == F.col("rank")) & (tie <= F.col("tie"))
         return F.when(fits, found + step).otherwise(found)
 
     return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -49,10 +49,19 @@ def test_an_endless_conversation_goes_on_in_further_rows(spark):
     rejected = [*chosen[:45], (1, 45, "a", "no"), *chosen[46:]]
     (whole,) = formatted(spark, chosen, rejected).collect()
     parts = formatted(spark, chosen, rejected, turns_per_row=10).orderBy("part").collect()
-    assert [(part.part, part.fork_turn) for part in parts] == [(n, 45) for n in range(10)]
+    assert [(part.part, part.fork_turn) for part in parts] == [([n], 45) for n in range(10)]
     for column in ("prompt", "chosen", "rejected"):
         assert "".join(part[column] for part in parts) == whole[column]
 
 
+def test_a_flood_of_rows_with_one_turn_number_is_spread_and_stays_whole(spark):
+    flood = [(1, 1, "a", f"{number:04}") for number in range(1000)]
+    parts = formatted(spark, [*talk(1, "q"), *flood], talk(1, "q", "r"), turns_per_row=10)
+    parts = parts.orderBy("part").collect()
+    assert max(len(part.chosen_mask) for part in parts) < 50 and parts[0].prompt == "<u:q>"
+    answers = [part.chosen[start:end] for part in parts for start, end in part.chosen_mask]
+    assert sorted(answers) == [f"{number:04}>" for number in range(1000)]
+
+
 def test_empty_tables(spark):
     assert formatted(spark, [], []).collect() == []

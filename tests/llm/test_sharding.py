@@ -2,8 +2,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.llm.sharding import assign_shards, write_shards
+from forecourt.session import configured
 from tests.helpers import plan_of
 from tests.llm.corpora import documents, odd_rows, prose, rank, results
 
@@ -27,6 +29,14 @@ def test_shards_are_contiguous_gapless_and_balanced(spark, shards):
     assert all(abs(sizes[shard] - sizes.total() / shards) < largest for shard in range(shards))
 
 
+def test_rows_with_one_id_are_spread_over_tasks(spark):
+    docs = documents(spark, [(None, str(number)) for number in range(2000)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = results(assign_shards(docs, 1), "slot", F.spark_partition_id())
+    assert sorted(slot for slot, _ in placed) == list(range(2000))
+    assert max(Counter(task for _, task in placed).values()) < 700
+
+
 def test_files_hold_their_shard_in_slot_order(spark, tmp_path):
     docs = documents(spark, [(n, "x") for n in range(100)]).select("doc_id", "text")
     write_shards(assign_shards(docs, 4), str(tmp_path / "shards"))
