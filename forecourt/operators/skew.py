@@ -55,27 +55,34 @@ def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], rows: str) -> HotK
     return {key_hash: min(math.ceil(n / min_rows), 2 * partitions) for key_hash, n in found}
 
 
+def pieces_of(key_hash: Column, hot: HotKeys) -> Column:
+    """Into how many pieces the key with this hash is cut."""
+    return F.when(key_hash.isin(*hot), _by_hash(hot)[key_hash]).otherwise(1) if hot else F.lit(1)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
     hot: HotKeys | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Equi-join in which the facts of a hot key are salted and its dimension rows replicated.
 
-    Pass ``hot`` when the keys can be counted on something cheaper than ``facts``.
+    Pass ``hot`` when the keys can be counted on something cheaper than ``facts``, and ``salt_by``
+    when not all columns of the facts should go into the salt.
     """
     keys = list(keys)
     hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(dimension, keys, how)
     # Equal values hash alike only if they have the same type on both sides.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    pieces = F.when(key_hash.isin(*hot), _by_hash(hot)[key_hash]).otherwise(1)
+    typed = [F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys]
+    pieces = pieces_of(F.xxhash64(*typed), hot)
     # Unlike a random salt, this one is the same when a lost task runs again. The partition
     # number keeps identical rows apart.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), pieces)
+    salt = F.pmod(F.hash(*(salt_by or facts.columns), F.spark_partition_id()), pieces)
     replicas = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return facts.withColumn("_salt", salt).join(replicas, [*keys, "_salt"], how).drop("_salt")
 
@@ -103,14 +110,18 @@ def with_group_totals(
     )
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Undo a count: emit each row as often as column ``copies`` says, large counts in chunks."""
+def repeat_rows(rows: DataFrame, copies: str, number: str = "_copy") -> DataFrame:
+    """Undo a count: emit each row as often as column ``copies`` says, large counts in chunks.
+
+    If a column ``number`` is asked for, it counts each row's copies from 0.
+    """
     chunk_starts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK))
     chunk_size = F.least(F.col(copies) - F.col("_start"), F.lit(COPIES_PER_CHUNK))
     chunks = rows.where(F.col(copies) > 0).withColumn("_start", F.explode(chunk_starts))
     return (
         chunks.repartition(*chunks.columns)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
+        .withColumn(number, F.col("_start") + F.col("_copy") - 1)
         .drop(copies, "_start", "_copy")
     )
 

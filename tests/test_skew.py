@@ -99,3 +99,9 @@ def test_repeat_rows_undoes_a_count(spark):
     repeated = skew.repeat_rows(small_table(spark, counts.items(), "name string, n bigint"), "n")
     assert repeated.columns == ["name"]
     assert dict(repeated.groupBy("name").count().collect()) | {"none": 0} == counts
+
+
+def test_repeat_rows_numbers_the_copies_across_chunks(spark):
+    n = 2 * skew.COPIES_PER_CHUNK + 1
+    repeated = skew.repeat_rows(small_table(spark, [(n,)], "n bigint"), "n", number="copy")
+    assert sorted(bag(repeated).elements()) == [(copy,) for copy in range(n)]
