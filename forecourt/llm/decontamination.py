@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from forecourt.llm.documents import (
     carried,
     evaluated_once,
+    join_findings,
     materialize_with_total,
-    never_broadcast,
     restored,
     row_key,
 )
@@ -75,7 +75,7 @@ def find_contamination(
         return F.coalesce(name, F.array().cast(found.schema[name].dataType))
 
     n_words = F.size(matches_of(F.col("text"), TOKEN)).cast("long")
-    rows = carried(docs, key=row_key(), n_words=n_words).join(never_broadcast(found), "key", "left")
+    rows = join_findings(carried(docs, key=row_key(), n_words=n_words), found, "left")
     results = {
         "n_words": F.col("n_words"),
         "n_hit": covered(or_none("spans")),
@@ -91,8 +91,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents, unchanged, in which :func:`find_contamination` finds nothing."""
     hits = shared_windows(docs, benchmark, window_words, gram_words)
-    leaking = never_broadcast(materialize(hits.select("key").distinct(), "leaks"))
-    return restored(carried(docs, key=row_key()).join(leaking, "key", "left_anti"))
+    leaking = materialize(hits.select("key").distinct(), "leaks")
+    return restored(join_findings(carried(docs, key=row_key()), leaking, "left_anti"))
 
 
 def shared_windows(

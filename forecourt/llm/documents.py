@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import settings
+from forecourt.operators.skew import HotKeys, hot_keys, lookup
 from forecourt.session import materialize
 from forecourt.sources.files import resolve
 from forecourt.sources.tables import Tables
@@ -66,6 +67,29 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def hot_rows(rows: DataFrame) -> HotKeys:
+    """The hot values of ``key``, a :func:`row_key`. Texts are read only if an id is hot."""
+    return hot_keys(rows, ["key"]) if hot_keys(rows, ["key.rank"]) else {}
+
+
+def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join documents to what was found for their ``key``, however often one of them repeats."""
+    return lookup(rows, never_broadcast(findings), ["key"], how, hot_rows(rows), salt_by=["key"])
+
+
+def number_copies(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add ``copy``, which differs between the rows of a hot ``key`` and is 0 for all others.
+
+    The numbered rows are stored, so that every scan and every repeated task finds the same numbers.
+    """
+    plain = rows.withColumn("copy", F.lit(0).cast("long"))
+    if not hot:
+        return plain
+    is_hot = F.xxhash64("key").isin(*hot)
+    numbered = rows.where(is_hot).withColumn("copy", F.monotonically_increasing_id())
+    return plain.where(~is_hot).unionByName(materialize(numbered, "numbered-copies"))
+
+
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that filters on it cannot be pushed down and evaluate it again."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.documents import carried, carried_column, never_broadcast, restored, row_key
+from forecourt.llm.documents import carried, carried_column, join_findings, restored, row_key
 from forecourt.llm.expressions import (
     WORD,
     covered,
@@ -46,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set("start").alias("starts"))
     )
-    rows = carried(docs, key=row_key()).join(never_broadcast(cuts), "key", "left")
+    rows = join_findings(carried(docs, key=row_key()), cuts, "left")
     starts = F.coalesce("starts", F.array().cast("array<int>"))
     rows = rows.withColumn("spans", merged_spans(starts, window_lines))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from forecourt import settings
 from forecourt.llm.documents import carried, carried_column, never_broadcast, restored, row_key
 from forecourt.llm.expressions import SPACE, WORD, matches_of, word_count
+from forecourt.operators.skew import HotKeys, hot_keys, lookup, repeat_rows
 from forecourt.session import materialize
 
 LANES_PER_PARTITION = 4
@@ -34,11 +35,13 @@ class Mix:
     ``quotas`` has the ``blocks`` of each ``source`` in each ``shard``. ``usage`` has one row per
     document: ``doc_id``, ``source``, ``size`` in words, the ``source_size`` and ``target`` of its
     source, its ``offset`` in one epoch of the stream, and the words ``taken``, repeats counted.
+    ``hot`` marks the documents that the input repeats so often that their rows are spread out.
     """
 
     block_words: int
     quotas: DataFrame
     usage: DataFrame
+    hot: HotKeys
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned ``docs``, each once per use, in their own columns.
@@ -46,9 +49,9 @@ class Mix:
         Where a source's last block ends inside a document, that use has its text cut there.
         """
         key = F.struct(row_key().alias("key"), "source")
-        uses = self._uses().select(F.struct("key", "source").alias("planned"), "size", "n_words")
+        uses = self._uses().select(_planned(), "size", "n_words", "offset")
         rows = carried(docs, planned=key).dropDuplicates(["planned"])
-        rows = rows.join(never_broadcast(uses), "planned")
+        rows = lookup(never_broadcast(uses), rows, ["planned"], hot=self.hot)
         text = carried_column("text")
         opening = F.slice(matches_of(text, f"{WORD}{SPACE}*"), 1, F.col("n_words").cast("int"))
         is_cut = F.col("n_words") < F.col("size")
@@ -56,8 +59,7 @@ class Mix:
 
     def passages(self) -> DataFrame:
         """What fills each ``shard``: ``n_words`` from ``first_word`` of a document's ``epoch``."""
-        earlier = _earlier_rows(["source"], ["shard"])
-        start = F.coalesce(F.sum("blocks").over(earlier), F.lit(0)) * self.block_words
+        start = _sum_before(F.col("blocks"), ["source"], ["shard"]) * self.block_words
         stretches = (
             self.quotas.where("blocks > 0")
             .withColumn("start", start)
@@ -126,7 +128,8 @@ def plan_mix(
     granted = quotas.groupBy("source").agg((F.sum("blocks") * block_words).alias("granted"))
     used = F.least(F.coalesce("granted", F.lit(0)), max_epochs * F.col("source_size"))
     sources = _join_sources(sources, granted).withColumn("used", used)
-    return Mix(block_words, quotas, _usage(sized, sources))
+    hot = hot_keys(sized.select(_planned()), ["planned"])
+    return Mix(block_words, quotas, _usage(sized, sources, hot), hot)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
@@ -194,27 +197,47 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
     )
 
 
-def _usage(sized: DataFrame, sources: DataFrame) -> DataFrame:
+def _usage(sized: DataFrame, sources: DataFrame, hot: HotKeys) -> DataFrame:
     """Place each document in its source's stream, and count its words within the used part."""
-
-    def words_before(groups: list[str], order: list[str]) -> Column:
-        return F.coalesce(F.sum("size").over(_earlier_rows(groups, order)), F.lit(0))
-
     lanes = sized.groupBy("source", "lane").agg(F.sum("size").alias("size"))
-    lanes = lanes.withColumn("lane_offset", words_before(["source"], ["lane"]))
+    lanes = lanes.withColumn("lane_offset", _sum_before(F.col("size"), ["source"], ["lane"]))
     lanes = _join_sources(lanes, sources).drop("source", "size")
 
     epoch_words = F.greatest("source_size", F.lit(1))
     whole_epochs = F.call_function("div", F.col("used"), epoch_words)
     in_last_epoch = F.greatest(F.col("used") % epoch_words - F.col("offset"), F.lit(0))
     return (
-        sized.join(lanes, "lane")
-        .withColumn("offset", F.col("lane_offset") + words_before(["lane"], ["draw", "key"]))
+        _with_offsets(sized, lanes, hot)
         .withColumn("taken", whole_epochs * F.col("size") + F.least(in_last_epoch, "size"))
         .select("key.doc_id", "source", "size", "source_size", "target", "offset", "taken", "key")
     )
 
 
+def _with_offsets(sized: DataFrame, lanes: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add each document's lane and ``offset``. The rows of a hot one pass their lane as one."""
+
+    def placed(rows: DataFrame, n_words: Column) -> DataFrame:
+        offset = F.col("lane_offset") + _sum_before(n_words, ["lane"], ["draw", "key"])
+        return rows.join(lanes, "lane").withColumn("offset", offset)
+
+    size = F.col("size")
+    if not hot:
+        return placed(sized, size)
+    is_hot = F.xxhash64(_planned()).isin(*hot)
+    counted = sized.where(is_hot).groupBy(*sized.columns).count()
+    rows = sized.where(~is_hot).withColumn("count", F.lit(1)).unionByName(counted)
+    copies = repeat_rows(placed(rows, F.col("count") * size), "count", number="copy")
+    return copies.withColumn("offset", F.col("offset") + F.col("copy") * size)
+
+
+def _planned() -> Column:
+    return F.struct("key", "source").alias("planned")
+
+
+def _sum_before(amount: Column, groups: list[str], order: list[str]) -> Column:
+    return F.coalesce(F.sum(amount).over(_earlier_rows(groups, order)), F.lit(0))
+
+
 def _join_sources(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left join on ``source``, in which null matches null."""
     right = right.withColumnRenamed("source", "same_source")

@@ -29,8 +29,8 @@ from forecourt.llm.arrays import expand, flattened, list_array, offsets_of
 from forecourt.llm.blocks import Blocks, Tally
 from forecourt.llm.documents import (
     carried,
+    join_findings,
     materialize_with_total,
-    never_broadcast,
     restored,
     row_key,
 )
@@ -95,7 +95,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, the earliest, with all its columns."""
     keepers = _with_first_of_group(docs, similarity).where("key = first").select("key")
-    rows = carried(docs, key=row_key()).join(never_broadcast(keepers), "key", "left_semi")
+    rows = join_findings(carried(docs, key=row_key()), keepers, "left_semi")
     return restored(rows.dropDuplicates(["key"]))
 
 
@@ -184,7 +184,7 @@ def _links(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         of_hubs = sets.select(F.col("set_id").alias("hub"), F.col(column).alias("other"))
         return lookup(rows, of_hubs, ["hub"], hot=hot_hubs)
 
-    wanted = texts.join(never_broadcast(entries), "key", "left_semi").dropDuplicates(["key"])
+    wanted = join_findings(texts, entries.select("key"), "left_semi").dropDuplicates(["key"])
     full_sets = materialize(shingle_sets(wanted.drop("key"), similarity.shingle_words), "sets")
 
     own, other = F.col("own"), F.col("other")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import binary_array, bytes_of, flattened, inside, list_array
 from forecourt.llm.blocks import Blocks, block_number
-from forecourt.llm.documents import materialize_with_total, rank
+from forecourt.llm.documents import hot_rows, materialize_with_total, number_copies, row_key
 from forecourt.llm.expressions import digest, or_empty
 from forecourt.operators.skew import with_group_totals
 from forecourt.session import materialize
@@ -42,15 +42,14 @@ class TextBlocks:
     """A corpus in blocks, in which whole copies of an earlier document are marked.
 
     Every window of such a copy is a repeat and none can be a first occurrence, so copies stay
-    out of the search, however many there are.
+    out of the search, however many there are. Rows that are identical, id included, go to
+    different blocks once they are hot.
     """
 
     def __init__(self, docs: DataFrame):
-        rows = docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            rank().alias("rank"),
-            F.xxhash64(rank(), "text").alias("row_hash"),
-            F.col("text").cast("binary").alias("content"),
+        rows = docs.select(row_key().alias("key"), F.col("text").cast("binary").alias("content"))
+        rows = number_copies(rows, hot_rows(rows)).select(
+            "key.doc_id", "key.rank", F.xxhash64("key", "copy").alias("row_hash"), "content"
         )
         content = or_empty(F.col("content").cast("string"))
         digests = rows.select(

@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt import settings
-from forecourt.llm.documents import carried, rank, restored
+from forecourt.llm.documents import carried, hot_rows, number_copies, restored, row_key
 from forecourt.llm.expressions import or_empty
+from forecourt.operators.skew import pieces_of
 from forecourt.session import materialize
 
 RANGES_PER_PARTITION = 4
 
-# A place in the order: a rank, and the hash that breaks ties within it.
-_Cut = tuple[int, int]
+# A place in the order: a rank, the hash that breaks ties within it, and a piece of identical rows.
+_ORDER = ("rank", "tie", "piece")
+_Cut = tuple[int, int, int]
 
 
 def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
@@ -38,8 +40,8 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard")
     size = (F.octet_length(or_empty(F.col("text"))) + 1).cast("long")
-    rows = carried(docs, rank=rank(), tie=F.xxhash64("text"), size=size)
-    sizes = materialize(rows.select("rank", "tie", "size"), "sizes")
+    rows = _with_order(carried(docs, key=row_key(), size=size))
+    sizes = materialize(rows.select(*_ORDER, "size"), "sizes")
     ranges = _Ranges.of(sizes)
 
     firsts = dict(ranges.place(sizes, shards).groupBy("shard").agg(F.min("number")).collect())
@@ -54,6 +56,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _with_order(rows: DataFrame) -> DataFrame:
+    hot = hot_rows(rows)
+    piece = F.pmod(F.xxhash64("copy"), pieces_of(F.xxhash64("key"), hot))
+    order = {"rank": F.col("key.rank"), "tie": F.col("key.text_hash"), "piece": piece}
+    return number_copies(rows, hot).withColumns(order)
+
+
 @dataclass(frozen=True)
 class _Ranges:
     """Consecutive ranges of the order, and the bytes and rows before each and in all."""
@@ -66,13 +75,18 @@ class _Ranges:
     def of(cls, sizes: DataFrame) -> _Ranges:
         count = RANGES_PER_PARTITION * settings.shuffle_partitions(sizes.sparkSession)
         shares = F.expr(f"array({','.join(f'{step / count}D' for step in range(1, count))})")
-        quantiles = sizes.agg(F.percentile_approx("rank", shares, 10 * count)).first()[0]
+        quantiles, hot_pieces = sizes.agg(
+            F.percentile_approx("rank", shares, 10 * count),
+            # All hot rows together have a small multiple of the shuffle partitions as pieces.
+            F.collect_set(F.when(F.col("piece") > 0, F.struct(*_ORDER))),
+        ).first()
         # A rank that fills several ranges is cut at equal steps of the hash.
         cuts = [
-            (rank_, step * 2**64 // steps - 2**63)
+            (rank_, step * 2**64 // steps - 2**63, 0)
             for rank_, steps in sorted(Counter(quantiles or [0]).items())
             for step in range(steps)
         ]
+        cuts = sorted([*cuts, *map(tuple, hot_pieces)])
         totals = sizes.groupBy(_range_number(cuts)).agg(F.sum("size"), F.count("*")).collect()
 
         def before(field: int) -> list[int]:
@@ -84,7 +98,7 @@ class _Ranges:
     def place(self, rows: DataFrame, shards: int) -> DataFrame:
         """Add each row's ``number`` in the whole order, and its ``shard``."""
         own = F.col("range")
-        order = Window.partitionBy(own).orderBy("rank", "tie", "size")
+        order = Window.partitionBy(own).orderBy(*_ORDER, "size")
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         end = _longs(self.bytes_before)[own] + F.sum("size").over(so_far)
         twice_middle = (2 * end - F.col("size")).cast("decimal(20,0)")
@@ -99,11 +113,13 @@ class _Ranges:
 def _range_number(cuts: Sequence[_Cut]) -> Column:
     """How many cuts lie at or before the row, by binary search."""
     steps = [2**power for power in reversed(range(len(cuts).bit_length()))]
-    ranks, ties = map(_longs, zip(*cuts))
+    fields = dict(zip(_ORDER, map(_longs, zip(*cuts))))
 
     def advance(found: Column, step: Column) -> Column:
-        rank_, tie = F.try_element_at(ranks, found + step), F.try_element_at(ties, found + step)
-        fits = (rank_ < F.col("rank")) | (rank_ == F.col("rank")) & (tie <= F.col("tie"))
+        fits = F.lit(True)
+        for name, values in reversed(fields.items()):
+            cut = F.try_element_at(values, found + step)
+            fits = (cut < F.col(name)) | (cut == F.col(name)) & fits
         return F.when(fits, found + step).otherwise(found)
 
     return F.aggregate(F.lit(steps), F.lit(0), advance)
