@@ -1,7 +1,7 @@
 """Asking corpus-wide questions about hundreds of keys per document.
 
 One Spark row per key would outweigh the corpus many times. So documents are grouped into blocks
-of a few megabytes. A block combines its own keys and sends one row of arrays, a parcel, to each
+of some megabytes. A block combines its own keys and sends one row of arrays, a parcel, to each
 bucket of keys. A bucket replies only where it knows something that the block does not, and the
 replies meet their block again in a cogroup. However common a key is, each block sends it once.
 
@@ -24,6 +24,10 @@ from forecourt.llm.arrays import expand, flattened, list_array, mix, offsets_of,
 from forecourt.operators.frames import stack_labelled
 
 BLOCK_BYTES = "spark.forecourt.llm.blockBytes"
+# A task needs about twenty times its block in memory.
+SMALLEST_BLOCK_BYTES, LARGEST_BLOCK_BYTES = 4 * 2**20, 16 * 2**20
+# With this much of a block for each bucket, a parcel's address is small beside its entries.
+BYTES_PER_PARCEL = 2**14
 PARCEL = "bucket int, block int, first int"
 REPLY = "block int, positions array<int>, values array<long>"
 
@@ -38,8 +42,8 @@ class Blocks:
     @classmethod
     def of(cls, rows: DataFrame, row_hash: Column, total_bytes: int) -> Blocks:
         spark = rows.sparkSession
-        needed = math.ceil(total_bytes / int(spark.conf.get(BLOCK_BYTES, str(4 * 2**20))))
-        count = max(needed, spark.sparkContext.defaultParallelism)
+        size = int(spark.conf.get(BLOCK_BYTES, None) or block_bytes(total_bytes))
+        count = max(math.ceil(total_bytes / size), spark.sparkContext.defaultParallelism)
         return cls(rows.withColumn("block", block_number(row_hash, count)), count)
 
     def map(self, step: Callable[..., pa.Table], schema: str, **replies: DataFrame) -> DataFrame:
@@ -56,6 +60,16 @@ class Blocks:
         return self.rows.groupBy("block").cogroup(mail).applyInArrow(with_replies, schema)
 
 
+def block_bytes(total_bytes: int) -> int:
+    """The size of a block, which affects the cost of a job and never its result.
+
+    Every block writes to every bucket. Blocks that grow with the square root of the corpus keep
+    those parcels equally full, until memory sets the limit.
+    """
+    balanced = math.isqrt(total_bytes * BYTES_PER_PARCEL)
+    return min(max(balanced, SMALLEST_BLOCK_BYTES), LARGEST_BLOCK_BYTES)
+
+
 def block_number(row_hash: Column, count: int) -> Column:
     return F.pmod(row_hash, F.lit(count)).cast("int")
 

@@ -84,7 +84,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold.
     ``component_id`` is the earliest id that links lead to, and ``kept`` says that it is the
     document's own. A text without words, or null, has an empty set and is linked with nothing.
-    Rows that share an id are linked only through their texts. Other columns are ignored.
+    Rows that share an id are linked only through their texts. Other columns are ignored, and an
+    empty table gives no rows.
     """
     own, first = F.col("key.doc_id"), F.col("first.doc_id")
     return _with_first_of_group(docs, similarity).select(
