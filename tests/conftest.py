@@ -15,6 +15,9 @@ from tests.helpers import ordered
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
+        # One session runs thousands of queries, and by default keeps the plans of the last 1,000.
+        "spark.driver.memory": "4g",
+        "spark.sql.ui.retainedExecutions": "50",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Nothing may depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
