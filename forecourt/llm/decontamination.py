@@ -5,6 +5,9 @@ fingerprinting" (SIGMOD 2003). Every window of words selects the least hash amon
 The choice depends on nothing outside the window, so a window that a document shares with an item
 selects the same k-gram in both, and joining the two sets of fingerprints cannot miss it. Each hit
 is then extended to the windows around it, whose words are compared exactly.
+
+The search sees each distinct window once. Items are named afterwards, once per document and set of
+holders, so an instruction that opens thousands of items is not multiplied by its occurrences.
 """
 
 from __future__ import annotations
@@ -60,16 +63,19 @@ def find_contamination(
     A null text has no words. An item with a null id causes hits but is not listed. Repeated
     items count once, and repeated documents each get the same result.
     """
-    hits = shared_windows(docs, benchmark, window_words, gram_words)
+    held = materialize(_item_windows(benchmark, window_words).distinct(), "item-windows")
+    wanted = materialize(held.groupBy("window").agg(_set_id("item_id").alias("holders")), "wanted")
+    hits = _occurrences(docs, wanted, window_words, gram_words)
     per_document = hits.groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("windows"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("holders").alias("holders"),
     )
     positions = F.transform(
         "windows", lambda window: F.sequence(window.start, window.start + window["length"] - 1)
     )
     spans = merged_spans(F.array_distinct(F.flatten(positions)), 1)
-    found = materialize(per_document.select("key", spans.alias("spans"), "item_ids"), "leaks")
+    found = materialize(per_document.select("key", spans.alias("spans"), "holders"), "leaks")
+    found = found.drop("holders").join(_item_lists(found, held, wanted), "key")
 
     def or_none(name: str) -> Column:
         return F.coalesce(name, F.array().cast(found.schema[name].dataType))
@@ -90,18 +96,19 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, gram_words: int = 5
 ) -> DataFrame:
     """The documents, unchanged, in which :func:`find_contamination` finds nothing."""
-    hits = shared_windows(docs, benchmark, window_words, gram_words)
+    wanted = _item_windows(benchmark, window_words).select("window").distinct()
+    hits = _occurrences(docs, materialize(wanted, "wanted"), window_words, gram_words)
     leaking = materialize(hits.select("key").distinct(), "leaks")
     return restored(join_findings(carried(docs, key=row_key()), leaking, "left_anti"))
 
 
-def shared_windows(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+def _occurrences(
+    docs: DataFrame, wanted: DataFrame, window_words: int, gram_words: int
 ) -> DataFrame:
-    """Each occurrence of an item's window: document ``key``, ``start``, ``length``, ``item_id``."""
+    """Where each ``window`` occurs: document ``key``, ``start``, ``length`` and its own columns."""
     if not 1 <= gram_words <= window_words:
         raise ValueError("A k-gram must have at least one word and fit in a window")
-    windows = materialize(_item_windows(benchmark, window_words), "item-windows")
+    windows = wanted.select(F.split("window", " ").alias("words"))
 
     # Windows shorter than a k-gram need shorter grams. For each size of gram, winnowing slides
     # over as many words as the shortest window that relies on it.
@@ -116,7 +123,6 @@ def shared_windows(
         )
         for k, span in spans.items()
     )
-    wanted = windows.select(_spelled(F.col("words")).alias("window"), "item_id")
     return lookup(materialize(candidates, "candidate-windows"), wanted, ["window"]).drop("window")
 
 
@@ -163,7 +169,21 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         return F.transform(window_starts(words, width), lambda i: F.slice(words, i + 1, width))
 
     listed = F.explode(let(matches_of(F.col("text"), TOKEN), windows)).alias("words")
-    return benchmark.select("item_id", listed).distinct()
+    window = _spelled(F.col("words")).alias("window")
+    return benchmark.select("item_id", listed).select("item_id", window)
+
+
+def _set_id(member: str) -> Column:
+    """128 bits that stand for a group's set of distinct members, without collecting them."""
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), member)).alias(half) for half in "ab"])
+
+
+def _item_lists(found: DataFrame, held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``item_ids`` behind the sets of ``holders`` that were found for each ``key``."""
+    members = lookup(held, wanted, ["window"]).select("holders", "item_id").distinct()
+    sets = found.select("key", F.explode("holders").alias("holders"))
+    items = lookup(sets, members, ["holders"])
+    return items.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _extensions(windows: DataFrame, gram: int, span: int) -> DataFrame:

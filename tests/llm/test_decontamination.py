@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.llm import decontamination
 from forecourt.llm.decontamination import drop_contaminated, find_contamination
+from forecourt.operators.skew import lookup
 from tests.llm.corpora import ascii_lower, documents, odd_rows, prose, results, spans_of
 
 ITEM_SCHEMA = "item_id long, text string"
@@ -59,6 +60,29 @@ def test_hits_equal_brute_force(spark, monkeypatch, lengths, broadcast):
     assert results(clean, "doc_id") == Counter(r[:1] for r in expected.elements() if not r[-1])
 
 
+def test_an_instruction_in_many_items_is_not_multiplied_by_its_windows(spark, monkeypatch):
+    sizes = []
+
+    def measured(*arguments):
+        joined = lookup(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "lookup", measured)
+    instruction, n_windows = prose("instruction", 49), 40
+    items = [(n, f"{instruction} {prose(f'question {n}', 3)}") for n in range(50)]
+    rows = [(n, f"{prose(n, 5)} {instruction}") for n in range(60)]
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEM_SCHEMA)
+
+    found = find_contamination(docs, benchmark)
+    assert results(found, "n_hit", "item_ids") == {(49, tuple(range(50))): 60}
+    assert max(sizes) <= len(rows) * len(items)
+
+    sizes.clear()
+    assert drop_contaminated(docs, benchmark).isEmpty()
+    assert max(sizes) <= len(rows) * n_windows
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, "a b")]), documents(spark, [(1, "a")], ITEM_SCHEMA)
     assert find_contamination(docs.limit(0), benchmark).collect() == []
