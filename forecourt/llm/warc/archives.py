@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import settings
-from forecourt.llm.documents import never_broadcast
 from forecourt.llm.expressions import or_empty
+from forecourt.llm.sieve import join_sifted
 from forecourt.llm.warc.source import WarcDataSource
 from forecourt.operators.skew import lookup, with_group_totals
 from forecourt.session import materialize
@@ -54,28 +54,32 @@ def archive_pages(
     ``min_revisit_bytes``, that with the smallest id is a response and the others revisit it. A
     page without an id is always a response. A null URL leaves out its header, repeated rows give
     repeated records, and other columns are ignored.
+
+    Payloads are compared by digest. Only those that may be revisits are ever shuffled.
     """
     payload = or_empty(F.col("html")).cast("binary")
-    key = F.struct(F.col("page_id").cast("long").alias("id"), F.sha2(payload, 256).alias("digest"))
+    rank = F.col("page_id").cast("long").alias("rank")
+    key = F.struct(rank, F.sha2(payload, 256).alias("digest"))
     pages = pages.select(key.alias("key"), "url", payload.alias("payload"))
 
-    sizable = pages.where(F.length("payload") >= min_revisit_bytes).where("key.id IS NOT NULL")
+    sizable = pages.where(F.length("payload") >= min_revisit_bytes).where("key.rank IS NOT NULL")
     digests = sizable.select("key", "key.digest", _record_id().alias("record_id"))
-    first = F.min(F.struct("key.id", "record_id"))
-    revisits = (
+    first = F.min(F.struct("key.rank", "record_id"))
+    revisits = materialize(
         with_group_totals(materialize(digests, "payload-digests"), ["digest"], {"first": first})
-        .where("key.id > first.id")
+        .where("key.rank > first.rank")
         .select("key", F.col("first.record_id").alias("refers_to"))
-        .distinct()
+        .distinct(),
+        "revisits",
     )
 
     is_revisit = F.col("refers_to").isNotNull()
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     headers = {
-        PAGE_ID_HEADER: F.col("key.id").cast("string"),
+        PAGE_ID_HEADER: F.col("key.rank").cast("string"),
         "WARC-Profile": F.when(is_revisit, REVISIT_PROFILE),
     }
-    records = pages.join(never_broadcast(revisits), "key", "left").select(
+    records = join_sifted(pages, revisits, "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id().alias("record_id"),
         F.lit(date).alias("date"),

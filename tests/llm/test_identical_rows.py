@@ -13,6 +13,7 @@ from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.substring_dedup import remove_repeated_passages
 from forecourt.llm.suffix_dedup import remove_repeated_bytes
+from forecourt.llm.warc.archives import archive_pages, read_warc
 from forecourt.operators import skew
 from forecourt.session import configured, small_table
 from tests.helpers import ordered
@@ -68,5 +69,15 @@ def test_copies_are_spread_and_the_result_stays(spark, docs, name):
     assert Counter(row[:2] for row in spread.elements()) == together
 
 
+def test_identical_pages_are_archived_by_many_tasks(spark, docs, tmp_path):
+    pages = docs.selectExpr("doc_id AS page_id", "'https://example.org/' AS url", "text AS html")
+    original = pages.where(f"page_id = {CROWD_ID}").distinct().withColumn("page_id", F.lit(-5))
+    with configured(spark, FIXED_TASKS):
+        archive_pages(pages.unionByName(original), str(tmp_path))
+    revisits = read_warc(spark, str(tmp_path), "record_type = 'revisit'", payloads=False)
+    files = results(revisits, "file")
+    assert files.total() == COPIES + 1 and max(files.values()) < 0.6 * COPIES
+
+
 def test_one_copy_survives_near_duplicate_removal(docs):
     assert ordered(drop_near_duplicates(docs), "doc_id") == sorted([*range(-1, 30), 40, CROWD_ID])
