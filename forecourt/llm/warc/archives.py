@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import lru_cache
 
@@ -22,16 +24,23 @@ _DIGEST_LABEL = "sha256:"
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str | None = None,
+    payloads: bool = True,
+    header_columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The records of a file or folder that satisfy ``where``. A damaged archive fails the read.
 
     Conditions on header columns are decided before a record's block is touched. Without
-    ``payloads``, no block is decoded at all.
+    ``payloads``, no block is decoded at all. ``header_columns``, such as
+    ``{"language": "WARC-Identified-Content-Language"}``, makes further headers into such columns.
+    They are null where a record lacks the header.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     options = {"partitionBytes": settings.partition_bytes(spark), "payloads": payloads}
+    options["headerColumns"] = json.dumps(dict(header_columns or {}))
     records = spark.read.format(WarcDataSource.name()).options(**options).load(path)
     # Spark remembers one set of pushed filters per load and would apply it to every later use of
     # this DataFrame. No filter moves past a nondeterministic one, so ``where`` stays the only set.

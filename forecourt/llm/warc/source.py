@@ -6,10 +6,11 @@ Files are opened through PyArrow, so a path may be local or on HDFS, S3 or GCS.
 from __future__ import annotations
 
 import io
+import json
 import operator
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -36,6 +37,7 @@ HEADER_COLUMNS = {
     "payload_digest": "WARC-Payload-Digest",
     "refers_to": "WARC-Refers-To",
 }
+_OWN_HEADERS = {"content-length", *map(str.lower, HEADER_COLUMNS.values())}
 SCHEMA = ", ".join(f"{name} string" for name in HEADER_COLUMNS) + (
     ", content_length long, headers map<string, string>, file string, offset long,"
     " http_head string, payload binary"
@@ -70,8 +72,12 @@ class WarcDataSource(ds.DataSource):
     """One row per record.
 
     Reading takes a file or a folder, with the options ``partitionBytes`` and ``payloads``; if the
-    latter is false, no block is decoded. Writing appends new files to a folder, with the options
-    ``compress``, ``fileBytes`` and ``splitBytes``.
+    latter is false, no block is decoded. ``headerColumns``, a JSON object from column names to
+    header names, adds string columns. Spark pushes no filter on a map's entry down, so this is the
+    way to have the reader decide on any other header.
+
+    Writing appends new files to a folder, with the options ``compress``, ``fileBytes`` and
+    ``splitBytes``.
     """
 
     @classmethod
@@ -79,7 +85,7 @@ class WarcDataSource(ds.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return SCHEMA
+        return ", ".join([SCHEMA, *(f"`{column}` string" for column in self._added_columns())])
 
     def reader(self, schema) -> WarcReader:
         return WarcReader(
@@ -87,6 +93,7 @@ class WarcDataSource(ds.DataSource):
             schema.names,
             int(self.options.get("partitionBytes", 128 * 2**20)),
             self.options.get("payloads", "true").lower() == "true",
+            HEADER_COLUMNS | self._added_columns(),
         )
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
@@ -99,6 +106,13 @@ class WarcDataSource(ds.DataSource):
             int(self.options.get("splitBytes", 2**20)),
         )
 
+    def _added_columns(self) -> dict[str, str]:
+        added = json.loads(self.options.get("headerColumns", "{}"))
+        for column in added:
+            if not column.isidentifier() or column.lower() in _ARROW_SCHEMA.names:
+                raise ValueError(f"{column!r} cannot name a further column")
+        return added
+
 
 class Stretch(NamedTuple):
     """The records of a file that begin in a range of bytes."""
@@ -109,15 +123,24 @@ class Stretch(NamedTuple):
 
 
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, path: str, columns: Sequence[str], partition_bytes: int, payloads: bool):
+    def __init__(
+        self,
+        path: str,
+        columns: Sequence[str],
+        partition_bytes: int,
+        payloads: bool,
+        header_columns: Mapping[str, str] = HEADER_COLUMNS,
+    ):
         self._path, self._columns, self._partition_bytes = path, list(columns), partition_bytes
         self._payloads = payloads and not {"payload", "http_head"}.isdisjoint(columns)
+        self._headers = {column: name.lower() for column, name in header_columns.items()}
         self._filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
         """Take the filters that the headers can decide, and leave the rest to Spark."""
-        self._filters = [found for found in filters if _is_about_headers(found)]
-        return [found for found in filters if not _is_about_headers(found)]
+        known = {*self._headers, "content_length"}
+        self._filters = [found for found in filters if _is_about(found, known)]
+        return [found for found in filters if not _is_about(found, known)]
 
     def partitions(self) -> list[ds.InputPartition]:
         """Cut large files at their listed offsets, and let small ones share a partition."""
@@ -134,7 +157,10 @@ class WarcReader(ds.DataSourceReader):
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         system, _ = _file_system(self._path)
-        schema = pa.schema([_ARROW_SCHEMA.field(name) for name in self._columns])
+        schema = pa.schema(
+            pa.field(name, pa.string()) if name in self._headers else _ARROW_SCHEMA.field(name)
+            for name in self._columns
+        )
         rows, held = [], 0
         for row in chain.from_iterable(self._rows(system, Stretch(*s)) for s in partition.value):
             rows.append(row)
@@ -167,15 +193,16 @@ class WarcReader(ds.DataSourceReader):
         with io.BufferedReader(system.open_input_file(stretch.file), 2**20) as file:
             try:
                 for record in scan_records(file, stretch.start, stretch.end):
-                    others = dict(record.headers)
-                    row = {c: others.pop(name.lower(), None) for c, name in HEADER_COLUMNS.items()}
-                    row["content_length"] = int(others.pop("content-length"))
+                    headers = record.headers
+                    row = {column: headers.get(name) for column, name in self._headers.items()}
+                    row["content_length"] = int(headers["content-length"])
                     if not all(_holds(condition, row) for condition in self._filters):
                         continue
                     if self._payloads and _is_http(row["content_type"]):
                         row["http_head"], row["payload"] = split_http(record.read_block())
                     elif self._payloads:
                         row["payload"] = record.read_block()
+                    others = {n: value for n, value in headers.items() if n not in _OWN_HEADERS}
                     yield row | {"headers": others, "file": stretch.file, "offset": record.offset}
             except WarcError as error:
                 raise WarcError(f"{stretch.file}: {error}") from error
@@ -227,8 +254,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         own = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
         if missing := [n for n in ("WARC-Type", "WARC-Record-ID", "WARC-Date") if own[n] is None]:
             raise WarcError(f"A record needs {' and '.join(missing)}")
-        taken = {"content-length", *map(str.lower, own)}
-        others = {n: value for n, value in row.get("headers") or () if n.lower() not in taken}
+        others = {n: text for n, text in row.get("headers") or () if n.lower() not in _OWN_HEADERS}
         headers = {name: value for name, value in (own | others).items() if value is not None}
         head = row.get("http_head")
         opening = b"" if head is None else head.encode("latin-1") + RECORD_END
@@ -246,11 +272,11 @@ def _is_http(content_type: str | None) -> bool:
     return (content_type or "").lower().startswith("application/http")
 
 
-def _is_about_headers(condition: ds.Filter) -> bool:
+def _is_about(condition: ds.Filter, columns: set[str]) -> bool:
     if isinstance(condition, ds.Not):
-        return _is_about_headers(condition.child)
+        return _is_about(condition.child, columns)
     is_known = isinstance(condition, (*_COMPARISONS, *_OTHER_FILTERS))
-    return is_known and condition.attribute[0] in (*HEADER_COLUMNS, "content_length")
+    return is_known and condition.attribute[0] in columns
 
 
 def _holds(condition: ds.Filter, row: dict) -> bool | None:

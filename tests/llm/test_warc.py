@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.warc.archives import archive_pages, read_warc, restore_pages
 from forecourt.llm.warc.records import WarcError, encode_record, scan_records
-from forecourt.llm.warc.source import WarcReader, WarcWriter
+from forecourt.llm.warc.source import WarcDataSource, WarcReader, WarcWriter
 from tests.helpers import plan_of
 from tests.llm.corpora import documents, prose, results
 
@@ -86,6 +86,24 @@ def test_unwanted_payloads_are_not_inflated():
     assert scanned(bytes(damaged) + record("response", b"sound", True), "response") == [b"sound"]
 
 
+def test_a_filter_on_any_header_skips_payloads(spark, tmp_path):
+    # The unwanted member is corrupted on purpose, so that inflating it would fail the read.
+    damaged = bytearray(record("conversion", prose(1, 40_000).encode(), True, Language="deu"))
+    damaged[20_000:30_000] = b"\xff" * 10_000
+    sound = record("conversion", b"yes", True, Language="eng") + record("conversion", b"none", True)
+    (tmp_path / "a.wet.gz").write_bytes(damaged + sound)
+    where = ~F.col("lang").eqNullSafe("deu")
+    records = read_warc(spark, str(tmp_path), where, header_columns={"lang": "LANGUAGE"})
+    found = results(records, "lang", F.col("headers")["language"], "payload")
+    assert found == {("eng", "eng", b"yes"): 1, (None, None, b"none"): 1}
+
+
+@pytest.mark.parametrize("column", ["Payload", "two words"])
+def test_a_header_column_needs_a_free_and_plain_name(column):
+    with pytest.raises(ValueError):
+        WarcDataSource({"headerColumns": f'{{"{column}": "Language"}}'}).schema()
+
+
 def test_header_values_cannot_forge_headers():
     content = record("response", b"", Note="a\r\nWARC-Type: revisit")
     (found,) = scan_records(io.BytesIO(content), 0, len(content))
