@@ -72,23 +72,49 @@ def monthly_trend(sales: DataFrame) -> DataFrame:
 def subtotals(sales: DataFrame) -> DataFrame:
     """Revenue and buyers for every combination of year, class and model, ``all`` for a subtotal.
 
-    A cube with a distinct count would shuffle every sale eight times. Here a buyer's few cells are
-    brought together first, and all eight of their subtotals are formed in place.
+    A cube with a distinct count would hold every buyer's cells eight times. Here just one of a
+    buyer's cells counts them for each subtotal. Buyers then add up like revenue, and the subtotals
+    are formed from one row per cell.
     """
     dimensions = {
         "periode": year_label(F.year("invoice_date")),
         "class": PRICE_CLASSES.label(F.col("price")),
         "model": F.upper("model"),
     }
-    cells = (
+    per_buyer = (
         counted_sales(sales)
         .withColumns(dimensions)
         .groupBy("customer_id", *dimensions)
         .agg(F.count("*").alias("sale_count"), F.sum("price").alias("total_sales"))
-        .repartition("customer_id")
     )
-    for name in dimensions:
-        cells = cells.withColumn(name, F.explode(F.array(name, F.lit("all"))))
+    per_buyer, marks = _mark_first_cells(per_buyer, *dimensions)
     sums = [F.sum(name).alias(name) for name in ("sale_count", "total_sales")]
-    per_buyer = cells.groupBy("customer_id", *dimensions).agg(*sums)
-    return per_buyer.groupBy(*dimensions).agg(*sums, F.count("customer_id").alias("buyers"))
+    buyers = [F.count_if(F.col(m) & F.isnotnull("customer_id")).alias(m) for m in marks.values()]
+    cells = per_buyer.groupBy(*dimensions).agg(*sums, *buyers)
+
+    def share(kept: tuple[str, ...]) -> Column:
+        labels = [(F.col(n) if n in kept else F.lit("all")).alias(n) for n in dimensions]
+        return F.struct(*labels, "sale_count", "total_sales", F.col(marks[kept]).alias("buyers"))
+
+    shares = cells.select(F.inline(F.array(*map(share, marks))))
+    return shares.groupBy(*dimensions).agg(*sums, F.sum("buyers").alias("buyers"))
+
+
+def _mark_first_cells(
+    cells: DataFrame, first: str, second: str, third: str
+) -> tuple[DataFrame, dict[tuple[str, ...], str]]:
+    """Add a mark per subset of three dimensions, and return the name of each subset's mark.
+
+    A mark is true in exactly one of a customer's cells that agree in its subset. Three sorts are
+    enough, because every subset of one or two dimensions leads one of them.
+    """
+    marks = {(first, second, third): "first_in_cell"}
+    cells = cells.withColumn("first_in_cell", F.lit(True))
+    for order in ((first, second), (second, third), (third, first)):
+        in_order = Window.partitionBy("customer_id").orderBy(*order)
+        outer, inner = (~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order)
+        is_first = {(): F.row_number().over(in_order) == 1, order[:1]: outer, order: outer | inner}
+        new = {kept: "_".join(("first_in", *kept)) for kept in is_first if kept not in marks}
+        cells = cells.withColumns({name: is_first[kept] for kept, name in new.items()})
+        marks |= new
+    return cells, marks

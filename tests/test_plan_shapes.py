@@ -54,6 +54,12 @@ def test_the_sales_mart_reads_three_columns_once(spark, source):
     ]
 
 
+def test_subtotals_multiply_cells_and_not_buyers(spark, source):
+    plan = plan_of(QUERIES["sales_subtotals"](spark, source))
+    _, expanded = re.split(r"^\(\d+\) Generate", plan, maxsplit=1, flags=re.MULTILINE)
+    assert "customer_id" not in expanded
+
+
 def test_upserting_the_service_mart_shuffles_only_the_stored_side(spark, source, warehouse):
     tables = Tables(spark, source)
     fresh = yearly_service(tables.visits, tables.customers, tables.addresses, AS_OF)

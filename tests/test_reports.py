@@ -1,5 +1,8 @@
 """The reports on cases worked out by hand: ties, nulls and boundaries."""
 
+from collections import defaultdict
+from itertools import product
+
 from forecourt.reports import queries
 from tests.by_hand import day, time
 
@@ -48,6 +51,24 @@ def test_sales_subtotals(answer):
     assert answer(queries.sales_subtotals) == []
 
 
+def test_a_buyer_counts_once_in_every_subtotal(answer):
+    prices = {"LOW": 1, "HIGH": 400_000_001}
+    cells = list(product(("2024", "2025"), prices, "AB"))
+    # One buyer for every set of cells, and sales without a buyer in all of them.
+    bought = [(n, cell) for n in range(256) for bit, cell in enumerate(cells) if n >> bit & 1]
+    bought += [(None, cell) for cell in [*cells, ("2023", "LOW", "C")]] + bought[:9]
+    groups = defaultdict(list)
+    for buyer, cell in bought:
+        for key in product(*[(value, "all") for value in cell]):
+            groups[key].append((buyer, prices[cell[1]]))
+    sales = [(n, model, f"{year}-06-01", str(prices[band])) for n, (year, band, model) in bought]
+    found = answer(queries.sales_subtotals, sales=["customer_id model invoice_date price", *sales])
+    assert found == [
+        (*key, len(rows), sum(price for _, price in rows), len(dict(rows).keys() - {None}))
+        for key, rows in sorted(groups.items())
+    ]
+
+
 def test_service_due_list(answer):
     # 2 November 2025 is 180 days before 1 May 2026.
     visits = [("a", 1, "2025-11-02"), ("A", 1, "2026-05-02"), ("B", 1, "2025-11-03")]
