Build the first incremental service mart without a key search

Symptom: service_yearly_incremental scanned visits nine times in its first refresh, which has to build every row anyway.
Evidence: On 0.08 GB the query read 57.3M rows in 93 stages. The first refresh shuffled 171 MB only to find that all keys were touched and to copy all their visits.
Fix: Read the saved positions once. If no visit was read before, count the keys and build the mart straight from the visits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1218 -> 1062 s, shuffle 6.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 5.43 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 352 -> 344 MB; at 6 GB of input CPU 5598 -> 3549 s, shuffle 39.22 -> 29.95 GB, spill 4.23 -> 0.00 GB, read 54.93 -> 32.78 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 1443 -> 1176 s, shuffle 6.68 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 5.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -32,28 +32,43 @@ class ReadMarks:
         self._warehouse = warehouse
         self._next: dict[str, DataFrame] = {}
         warehouse.create(self._table)
+        self._saved = warehouse.read(self._table)
+        # One row per source or load. The digests of single rows stay in the table.
+        self._positions = self._saved.where("kind != 'row'").collect()
+
+    def has_read(self, source: Table) -> bool:
+        """Whether a saved refresh has read the source. If not, all its rows are unread."""
+        return any(position.source == source.name for position in self._positions)
 
     def unread(self, source: Table, rows: DataFrame, as_of: datetime) -> DataFrame:
         """The rows that no saved refresh has read. The first time, these are all."""
-        marks = self._warehouse.read(self._table).where(F.col("source") == source.name)
-        find = _by_load if LOAD_ID in rows.columns else _by_time
-        new, self._next[source.name] = find(rows, marks, as_of)
+        if LOAD_ID in rows.columns:
+            found = _by_load(rows, self._marks(source, "folder"))
+        else:
+            digests = self._saved.where(F.col("source") == source.name)
+            found = _by_time(rows, max(self._marks(source, "time"), default=None), digests, as_of)
+        new, self._next[source.name] = found
         return new
 
     def save(self) -> None:
         self._warehouse.replace(self._table, stack_labelled("source", self._next))
 
+    def _marks(self, source: Table, kind: str) -> set[str]:
+        return {p.mark for p in self._positions if (p.source, p.kind) == (source.name, kind)}
+
 
-def _by_load(rows: DataFrame, marks: DataFrame, _: datetime) -> tuple[DataFrame, DataFrame]:
+def _by_load(rows: DataFrame, read_folders: set[str]) -> tuple[DataFrame, DataFrame]:
     # A load that is rewritten moves to a new folder, and so counts as new again.
     folders = {unquote(file.rpartition("/")[0]) for file in rows.inputFiles()}
-    unread = folders - {mark for (mark,) in marks.where("kind = 'folder'").select("mark").collect()}
+    unread = folders - read_folders
     loads = [unquote(folder.rpartition(f"/{LOAD_ID}=")[2]) for folder in unread]
     lines = [("folder", folder, 1) for folder in folders]
     return rows.where(F.col(LOAD_ID).isin(loads)), small_table(rows.sparkSession, lines, _MARK)
 
 
-def _by_time(rows: DataFrame, marks: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+def _by_time(
+    rows: DataFrame, read_until: str | None, marks: DataFrame, as_of: datetime
+) -> tuple[DataFrame, DataFrame]:
     entered = F.col("created_at")
 
     def digested_since(moment: datetime) -> DataFrame:
@@ -64,8 +79,8 @@ def _by_time(rows: DataFrame, marks: DataFrame, as_of: datetime) -> tuple[DataFr
         return digested.groupBy(F.lit("row"), "mark").count().toDF("kind", "mark", "copies")
 
     new, since = rows, datetime.min
-    if recorded := marks.where("kind = 'time'").first():
-        since = datetime.fromisoformat(recorded["mark"])
+    if read_until:
+        since = datetime.fromisoformat(read_until)
         changed = counted(digested_since(since)).join(marks, ["mark", "copies"], "left_anti")
         new = digested_since(since).join(changed, "mark", "left_semi").drop("mark")
     plausible = rows.where(entered.between(local_time(since), local_time(as_of)))

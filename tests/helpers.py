@@ -50,6 +50,18 @@ def plan_of(frame) -> str:
     return printed.getvalue()
 
 
+def metered(frame):
+    """The same rows, and an accumulator of how many of them all later actions read."""
+    rows_read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema), rows_read
+
+
 def evaluate(spark, function, values, type_="string") -> list:
     """A column function's result for each of the values."""
     rows = small_table(spark, enumerate(values), f"position int, value {type_}")

@@ -8,7 +8,7 @@ from forecourt.jobs import marts
 from forecourt.jobs.read_marks import ReadMarks
 from forecourt.plans.sales import monthly_sales, with_prices
 from forecourt.plans.service import yearly_service
-from forecourt.schemas import LOAD_ID, SALES, SALES_MONTHLY, SERVICE_YEARLY
+from forecourt.schemas import LOAD_ID, SALES, SALES_MONTHLY, SERVICE_YEARLY, VISITS
 from forecourt.session import small_table
 from tests.helpers import (
     ADDRESS_SCHEMA,
@@ -17,6 +17,7 @@ from tests.helpers import (
     VISIT_SCHEMA,
     Killed,
     kill_at,
+    metered,
     ordered,
 )
 
@@ -36,6 +37,32 @@ def sales(spark):
     return build
 
 
+@pytest.fixture
+def odd_sources(spark):
+    def build(*further_visits):
+        """Made-up sources with null keys, repeated rows and a customer who is not known."""
+        day = date(2025, 1, 1)
+        visits = [
+            *[("T1", "Á", 1, day, EARLIER)] * 2,
+            (None, "a", 1, day, None),
+            ("T2", "B", 2, day, None),
+            ("T3", "STRANGER", 99, day, None),
+            ("T4", None, 1, day, None),
+            ("T5", "C", None, day, None),
+            ("T6", "D", 1, None, None),
+            *further_visits,
+        ]
+        visits = [(*visit[:3], "M", visit[3], "TYRE", visit[4]) for visit in visits]
+        customers = [(1, "Ayu"), (1, "Ayu"), (2, "Bayu"), (2, None), (None, "Citra")]
+        return (
+            small_table(spark, visits, VISIT_SCHEMA),
+            small_table(spark, [(*row, None, None) for row in customers], RAW_CUSTOMER_SCHEMA),
+            small_table(spark, [(1, 2, "HOME", None, None, None)], ADDRESS_SCHEMA),
+        )
+
+    return build
+
+
 def test_sales_without_a_key_are_set_aside_and_spellings_are_merged(warehouse, sales):
     keyless = [(1, None, "1"), (None, "X", "1"), (1, "X", "?")]
     rows = sales((1, "Séla", "2"), (1, "SELA", "3"), *keyless)
@@ -137,6 +164,36 @@ def test_only_touched_vehicles_are_refreshed_and_only_once(spark, warehouse, mon
     assert stored == [("A", None, EARLIER), ("B", "NEW", LATER)]
 
 
+def test_a_first_refresh_does_not_search_for_touched_vehicles(warehouse, odd_sources):
+    visits, *people = odd_sources()
+    watched, rows_read = metered(visits)
+    assert marts.refresh_touched_vehicles(warehouse, watched, *people, EARLIER) == 3
+    assert ordered(warehouse.read(SERVICE_YEARLY)) == [
+        ("2025", "B", "Bayu", "HOME", 1, "LOW", EARLIER),
+        ("2025", "a", "Ayu", None, 2, "LOW", EARLIER),
+    ]
+    # Twice for the read marks, twice for the mart and once to count the keys.
+    assert rows_read.value <= 5 * visits.count()
+
+
+def test_stored_visits_are_refreshed_load_by_load_from_an_empty_table(warehouse, odd_sources):
+    visits, *people = odd_sources()
+    visits = visits.withColumn("created_at", F.col("service_date"))
+
+    def refresh(as_of):
+        stored = warehouse.read_stored(VISITS)
+        return marts.refresh_touched_vehicles(warehouse, stored, *people, as_of)
+
+    warehouse.create(VISITS)
+    assert refresh(EARLIER) == 0
+    warehouse.append(VISITS, visits.where("service_ticket = 'T2'"), "first")
+    assert refresh(EARLIER) == 1
+    warehouse.append(VISITS, visits.where("service_ticket = 'T1'").distinct(), "second")
+    assert [refresh(LATER), refresh(LATER)] == [1, 0]
+    stored = ordered(warehouse.read(SERVICE_YEARLY), "vin", "last_updated")
+    assert stored == [("B", EARLIER), ("Á", LATER)]
+
+
 def test_the_service_mart_keeps_the_known_customer_who_came_last(spark, small_hot_keys):
     visits = [
         *[(f"T{n}", "SHARED", 1, date(2025, 1, 1)) for n in range(5)],
