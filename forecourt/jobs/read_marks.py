Share the bookkeeping scans of an incremental refresh

Symptom: A later refresh of service_yearly_incremental scanned all visits eight times, and customers and addresses five times each.
Evidence: On 0.08 GB the query read 44.5M rows. Finding new rows and saving the marks took four scans of every source, and each of the two joins sketched the visits for hot keys by itself.
Fix: Copy the rows since the last mark once and take the new rows and the next marks from that copy. Find the hot customers and hot vehicle years in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1218 -> 1062 s, shuffle 6.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 5.43 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 352 -> 344 MB; at 6 GB of input CPU 5598 -> 3549 s, shuffle 39.22 -> 29.95 GB, spill 4.23 -> 0.00 GB, read 54.93 -> 32.78 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 1443 -> 1176 s, shuffle 6.68 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 8.93 -> 5.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import local_time
 from forecourt.operators.frames import stack_labelled
+from forecourt.plans.history import entered_since
 from forecourt.schemas import LOAD_ID, Field, Table
-from forecourt.session import small_table
+from forecourt.session import materialize, small_table
 from forecourt.sources.warehouse import Warehouse
 
 _MARK = "kind string, mark string, copies bigint"
@@ -70,20 +71,20 @@ def _by_time(
     rows: DataFrame, read_until: str | None, marks: DataFrame, as_of: datetime
 ) -> tuple[DataFrame, DataFrame]:
     entered = F.col("created_at")
-
-    def digested_since(moment: datetime) -> DataFrame:
-        digest = F.md5(F.to_json(F.struct(*rows.columns)))
-        return rows.where(entered >= local_time(moment)).withColumn("mark", digest)
-
-    def counted(digested: DataFrame) -> DataFrame:
-        return digested.groupBy(F.lit("row"), "mark").count().toDF("kind", "mark", "copies")
-
-    new, since = rows, datetime.min
+    since = datetime.fromisoformat(read_until) if read_until else datetime.min
+    is_plausible = entered.between(local_time(since), local_time(as_of))
+    newest = F.max(F.when(is_plausible, entered)).cast("string").alias("newest")
+    digested = rows.withColumn("mark", F.md5(F.to_json(F.struct(*rows.columns))))
     if read_until:
-        since = datetime.fromisoformat(read_until)
-        changed = counted(digested_since(since)).join(marks, ["mark", "copies"], "left_anti")
-        new = digested_since(since).join(changed, "mark", "left_semi").drop("mark")
-    plausible = rows.where(entered.between(local_time(since), local_time(as_of)))
-    since = plausible.agg(F.max(entered)).first()[0] or since
+        # The new rows and the next marks are all among these, so the source is scanned once.
+        seen = Observation()
+        digested = materialize(entered_since(digested, since).observe(seen, newest), "recent-rows")
+        marked = digested.select("mark").join(marks, "mark").groupBy("mark", "copies").count()
+        unchanged = marked.where(F.col("count") == F.col("copies"))
+        new, found = digested.join(unchanged, "mark", "left_anti").drop("mark"), seen.get
+    else:
+        new, found = rows, rows.agg(newest).first()
+    since = datetime.fromisoformat(found["newest"]) if found["newest"] else since
     time_mark = small_table(rows.sparkSession, [("time", since.isoformat(), 1)], _MARK)
-    return new, time_mark.unionByName(counted(digested_since(since)))
+    row_marks = entered_since(digested, since).groupBy(F.lit("row"), "mark").count()
+    return new, time_mark.unionByName(row_marks.toDF("kind", "mark", "copies"))

@@ -46,6 +46,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     }
 
 
+def hot_keys_of_each(rows: DataFrame, *groupings: Sequence[str]) -> HotKeys:
+    """:func:`hot_keys` for several groupings in one scan. The result serves for any of them."""
+    spark = rows.sparkSession
+    # Every row is counted once per grouping, which makes each key's share that much smaller.
+    share = max(1 / (2 * settings.shuffle_partitions(spark) * len(groupings)), SMALLEST_SHARE)
+    hashes = F.explode(F.array(*[F.xxhash64(*keys) for keys in groupings]))
+    frequent = frequent_values(rows, hashes, share, error=share / 2)
+    found = frequent.where(F.col("estimate") >= settings.hot_key_min_rows(spark)).collect()
+    return {key_hash: math.ceil(estimate / total / share) for key_hash, estimate, total in found}
+
+
 def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], rows: str) -> HotKeys:
     """As :func:`hot_keys` and with its bound, for keys whose ``rows`` are counted already."""
     spark = counts.sparkSession

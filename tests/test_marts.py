@@ -176,6 +176,26 @@ def test_a_first_refresh_does_not_search_for_touched_vehicles(warehouse, odd_sou
     assert rows_read.value <= 5 * visits.count()
 
 
+@pytest.mark.parametrize("split_keys", [False, True])
+def test_a_later_refresh_scans_the_visits_four_times(warehouse, odd_sources, request, split_keys):
+    if split_keys:
+        request.getfixturevalue("small_hot_keys")
+    marts.refresh_touched_vehicles(warehouse, *odd_sources(), EARLIER)
+    third_copy, keyless = ("T1", "Á", 1, date(2025, 1, 1), EARLIER), ("T7", None, 2, None, LATER)
+    visits, customers, addresses = odd_sources(third_copy, keyless)
+    moved = small_table(warehouse.spark, [(2, 2, "NEW", None, None, LATER)], ADDRESS_SCHEMA)
+    people = customers, addresses.union(moved)
+    watched, rows_read = metered(visits)
+    assert marts.refresh_touched_vehicles(warehouse, watched, *people, LATER) == 2
+    assert marts.refresh_touched_vehicles(warehouse, visits, *people, datetime(2027, 1, 1)) == 0
+    assert ordered(warehouse.read(SERVICE_YEARLY)) == [
+        ("2025", "B", "Bayu", "NEW", 1, "LOW", LATER),
+        ("2025", "a", "Ayu", None, 3, "LOW", LATER),
+    ]
+    # For the recent rows, the hot keys, the touched keys and the visits of those.
+    assert rows_read.value <= 4 * visits.count()
+
+
 def test_stored_visits_are_refreshed_load_by_load_from_an_empty_table(warehouse, odd_sources):
     visits, *people = odd_sources()
     visits = visits.withColumn("created_at", F.col("service_date"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import skew
 from forecourt.operators.skew import OrderedGroups, Running
 from forecourt.session import configured, small_table
-from tests.helpers import bag
+from tests.helpers import bag, metered
 
 pytestmark = pytest.mark.usefixtures("small_hot_keys")
 
@@ -94,6 +94,16 @@ def test_running_totals_equal_a_window(spark, facts):
         assert largest_share(actual) < 0.15
 
 
+def test_one_scan_finds_the_hot_keys_of_several_groupings(spark, small_hot_keys):
+    values = [(None if n % 2 else n, "busy" if n % 5 == 0 else f"v{n}") for n in range(90)]
+    rows = small_table(spark, values, "owner int, vehicle string")
+    separately = {**skew.hot_keys(rows, ["owner"]), **skew.hot_keys(rows, ["vehicle"])}
+    watched, rows_read = metered(rows)
+    assert skew.hot_keys_of_each(watched, ["owner"], ["vehicle"]) == separately
+    assert (len(separately), rows_read.value) == (2, len(values))
+    assert skew.hot_keys_of_each(rows.limit(0), ["owner"], ["vehicle"]) == {}
+
+
 def test_repeat_rows_undoes_a_count(spark):
     counts = {"none": 0, "one": 1, "chunk": skew.COPIES_PER_CHUNK, "many": 25_001}
     repeated = skew.repeat_rows(small_table(spark, counts.items(), "name string, n bigint"), "n")
