@@ -26,6 +26,7 @@ HotKeys = Mapping[int, int]
 # The finest share that the largest sketch which Spark allows can resolve.
 SMALLEST_SHARE = 1e-5
 COPIES_PER_CHUNK = 10_000
+SCREEN_BUCKETS = 64
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -57,6 +58,23 @@ def hot_keys_of_each(rows: DataFrame, *groupings: Sequence[str]) -> HotKeys:
     return {key_hash: math.ceil(estimate / total / share) for key_hash, estimate, total in found}
 
 
+def may_have_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Aggregate: whether :func:`hot_keys` is worth its scan. Observe it on a pass made anyway.
+
+    Rows are counted in a few buckets by the hash of their key. Small keys fill these evenly,
+    while a hot key lifts its bucket above the mean by its own size. A task reports only the
+    buckets' counts, whatever the size of the table.
+    """
+    spark, total = rows.sparkSession, F.count("*")
+    bucket = F.pmod(F.xxhash64(*keys), SCREEN_BUCKETS)
+    # With a counter for every bucket, the sketch is exact.
+    fullest = F.get(F.call_function("approx_top_k", bucket, F.lit(1), F.lit(SCREEN_BUCKETS)), 0)
+    half_a_partition = total / (2 * settings.shuffle_partitions(spark))
+    least_hot = F.greatest(half_a_partition, F.lit(settings.hot_key_min_rows(spark)))
+    # Asking for only half of that leaves room for chance in how the other keys fall.
+    return (fullest["count"] - total / SCREEN_BUCKETS >= least_hot / 2).eqNullSafe(True)
+
+
 def hot_keys_by_count(counts: DataFrame, keys: Sequence[str], rows: str) -> HotKeys:
     """As :func:`hot_keys` and with its bound, for keys whose ``rows`` are counted already."""
     spark = counts.sparkSession

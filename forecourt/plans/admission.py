@@ -6,7 +6,7 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.operators.constraints import (
@@ -19,7 +19,7 @@ from forecourt.operators.constraints import (
 from forecourt.operators.conversion import FAULT, FIELD_COUNT, UNCLOSED_QUOTE, convert, parse_field
 from forecourt.operators.frames import union_all
 from forecourt.operators.keyed import comparison_key
-from forecourt.operators.skew import hot_keys, lookup, with_group_totals
+from forecourt.operators.skew import hot_keys, lookup, may_have_hot_keys, with_group_totals
 from forecourt.schemas import ADDRESSES, Table
 from forecourt.session import materialize
 
@@ -194,9 +194,13 @@ def classify_export(text_rows: DataFrame, table: Table, stored: DataFrame) -> Da
     key = comparison_key(table)
     typed_key = {name: parse_field(table.field(name)) for name in table.key}
     incoming = text_rows.withColumns({"raw": F.struct(*table.columns), **typed_key})
-    incoming = materialize(incoming.withColumns(key).select(*key, "raw", FAULT), "export")
-    claims = incoming.unionByName(stored.withColumns(key).select(*key), allowMissingColumns=True)
-    hot = hot_keys(claims, list(key))
+    incoming = incoming.withColumns(key).select(*key, "raw", FAULT)
+    seen, is_suspect = Observation(), may_have_hot_keys(incoming, list(key))
+    incoming = materialize(incoming.observe(seen, is_suspect.alias("suspect")), "export")
+    taken = stored.withColumns(key).select(*key)
+    claims = incoming.unionByName(taken, allowMissingColumns=True)
+    # An export's keys are mostly unique, so it seldom needs a scan of its own to find hot ones.
+    hot = hot_keys(claims if seen.get["suspect"] else taken, list(key))
     if not hot:
         # One shuffle by key then serves both the count of copies and the count of claims.
         claims = claims.repartition(*key)

@@ -4,10 +4,12 @@ import pytest
 
 from forecourt.errors import MissingFileError, RejectedDataError
 from forecourt.jobs import first_load
+from forecourt.plans import admission
 from forecourt.schemas import CUSTOMERS, EXPORTS, SALES
+from forecourt.session import materialize, small_table
 from forecourt.sources.warehouse import Warehouse
 from tests.branch import write_exports
-from tests.helpers import Killed, kill_at, ordered, write_csv
+from tests.helpers import Killed, kill_at, metered, ordered, plan_of, write_csv
 
 WHEN = "2024-01-01 9:00:00"
 
@@ -16,6 +18,14 @@ def sizes(warehouse):
     return [warehouse.read(table).count() for table in EXPORTS]
 
 
+def classified(spark, records, stored_ids=()):
+    """The outcomes of made-up customer records of (id, name)."""
+    schema = "id string, name string, dob string, created_at string, fault string"
+    text_rows = small_table(spark, [(*record, None, WHEN, None) for record in records], schema)
+    stored = small_table(spark, [(id_,) for id_ in stored_ids], "id bigint")
+    return admission.classify_export(text_rows, CUSTOMERS, stored)
+
+
 def test_a_sound_folder_loads_once_with_typed_values(warehouse, tmp_path):
     extra = {"customers_raw.2.csv": ["created_at,id,name", f"{WHEN},15,Dewi"], "notes.txt": ["x"]}
     folder = write_exports(tmp_path / "first", extra)
@@ -96,6 +106,36 @@ def test_quarantine_takes_each_bad_row_with_its_first_outcome(warehouse, tmp_pat
     ]
 
 
+def test_a_parsed_export_without_hot_keys_is_read_once(spark, monkeypatch):
+    meters = []
+
+    def metered_copy(rows, label):
+        copy, rows_read = metered(materialize(rows, label))
+        meters.append(rows_read)
+        return copy
+
+    monkeypatch.setattr(admission, "materialize", metered_copy)
+    records = [("1", "Ayu"), (None, "Bayu")] * 2 + [("x", "Citra"), ("2", None), ("3", "Dewi")]
+    assert ordered(classified(spark, records, [3]), "outcome", "raw.id", "copies") == [
+        ("key_conflict", "3", 1),
+        ("loaded", "1", 1),
+        ("missing_value", None, 2),
+        ("missing_value", "2", 1),
+        ("repeat", "1", 1),
+        ("unreadable", "x", 1),
+    ]
+    assert [meter.value for meter in meters] == [len(records)]
+    assert classified(spark, [], [3]).isEmpty()
+
+
+@pytest.mark.parametrize("ids, stored", [(["7"] * 90, []), ([None] * 90, []), (["1"], [7] * 90)])
+def test_a_hot_key_is_split_whether_delivered_or_stored(spark, small_hot_keys, ids, stored):
+    records = [(id_, f"Name {number}") for number, id_ in enumerate(ids)]
+    outcomes = classified(spark, records, stored)
+    assert "BroadcastHashJoin" in plan_of(outcomes)
+    assert sum(ordered(outcomes, "copies")) == len(records)
+
+
 def test_a_second_branch_cannot_take_a_stored_key(warehouse, tmp_path):
     for branch, records in {"a": ["7,Ayu"], "b": ["+007,Bayu", "8,Citra"]}.items():
         lines = [f"{record},{WHEN}" for record in records]

@@ -104,6 +104,19 @@ def test_one_scan_finds_the_hot_keys_of_several_groupings(spark, small_hot_keys)
     assert skew.hot_keys_of_each(rows.limit(0), ["owner"], ["vehicle"]) == {}
 
 
+@pytest.mark.parametrize("busy_key", [None, 7, -1, 2**40])
+def test_the_screen_passes_unique_keys_and_notices_the_smallest_hot_one(spark, busy_key):
+    def is_suspect(size, copies):
+        key = F.when(F.col("id") < copies, F.lit(busy_key)).otherwise(F.col("id"))
+        rows = spark.range(size).select(key.alias("key"))
+        return rows.agg(skew.may_have_hot_keys(rows, ["key"])).first()[0]
+
+    with configured(spark, PLAIN_SHUFFLES):
+        assert is_suspect(640_000, 10_000) is True
+        assert is_suspect(640_000, 0) is False
+        assert is_suspect(0, 0) is False
+
+
 def test_repeat_rows_undoes_a_count(spark):
     counts = {"none": 0, "one": 1, "chunk": skew.COPIES_PER_CHUNK, "many": 25_001}
     repeated = skew.repeat_rows(small_table(spark, counts.items(), "name string, n bigint"), "n")
